@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.operators import cohort as C
+from retainly.operators import ranking as R
+from retainly.operators import segments as S
 from retainly.operators import usage as U
-from retainly.sources.tables import Tables
+from retainly.sources.tables import DIMENSIONS, Tables
 
 
 def _cohort(t: Tables) -> DataFrame:
@@ -98,3 +100,128 @@ def agent_tool_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Average tool calls per run for each cohort agent and tool."""
     t = Tables(spark, folder)
     return U.agent_tool_rates(_cohort(t), t.runs, t.calls)
+
+
+def tool_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    """Total tool calls per tool over the cohort, largest first."""
+    t = Tables(spark, folder)
+    return U.category_taxonomy(U.tool_totals(_cohort(t), t.calls), "call_name", "total_calls", "total_calls")
+
+
+def _tool_means(t: Tables, population: DataFrame) -> DataFrame:
+    totals = U.tool_totals(population, t.calls)
+    rates = U.tool_rates(totals, U.run_counts(population, t.runs))
+    tools = totals.select("call_name").distinct()
+    return U.segment_means(rates, population, "call_name", "avg_per_run", features=tools)
+
+
+def tool_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-run tool rate per segment over all cohort agents, zeros included."""
+    t = Tables(spark, folder)
+    return _tool_means(t, _cohort(t).select("agent_id", "success_segment"))
+
+
+def classified_tool_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-run tool rate per segment over the classified cohort."""
+    t = Tables(spark, folder)
+    return _tool_means(t, S.classified_agents(_cohort(t), t.classifications))
+
+
+def top_tools_by_segment(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
+    """Success and failure mean rates of the k most-called tools."""
+    t = Tables(spark, folder)
+    cohort = _cohort(t).select("agent_id", "success_segment")
+    taxonomy = U.category_taxonomy(U.tool_totals(cohort, t.calls), "call_name", "total_calls", "total_calls")
+    top = R.top_k(taxonomy, k, [F.col("total_calls").desc(), F.col("call_name").asc()])
+    means = _tool_means(t, cohort)
+    return top.join(means, "call_name", "left").select(
+        "rank",
+        "call_name",
+        "total_calls",
+        F.coalesce("success", F.lit(0.0)).alias("mean_success"),
+        F.coalesce("failure", F.lit(0.0)).alias("mean_failure"),
+    )
+
+
+# ---------------------------------------------------------------- classified cohort
+
+
+def _classified(t: Tables) -> DataFrame:
+    return S.classified_cohort(_cohort(t), t.classifications)
+
+
+def classified_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Classified cohort agents with their segment and 14 dimension values."""
+    return _classified(Tables(spark, folder))
+
+
+def classified_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Classified agents per retention segment."""
+    t = Tables(spark, folder)
+    return C.segment_counts(S.classified_agents(_cohort(t), t.classifications))
+
+
+def classified_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment sizes of the classified cohort with the overall success rate."""
+    t = Tables(spark, folder)
+    return S.population_summary(S.classified_agents(_cohort(t), t.classifications))
+
+
+def success_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Binary success label per classified agent with the class-size guard."""
+    t = Tables(spark, folder)
+    return S.success_labels(S.classified_agents(_cohort(t), t.classifications))
+
+
+def _attributes(t: Tables) -> DataFrame:
+    population = S.classified_agents(_cohort(t), t.classifications)
+    return S.agent_attributes(population, t.runs)
+
+
+def agent_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary trigger, primary template and template flags per classified agent."""
+    return _attributes(Tables(spark, folder))
+
+
+def primary_trigger(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent raw trigger of each classified agent."""
+    t = Tables(spark, folder)
+    return S.primary_trigger(t.runs, t.classifications)
+
+
+def primary_template(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent raw template of each classified agent; NULL competes as unknown."""
+    t = Tables(spark, folder)
+    return S.primary_template(t.runs, t.classifications)
+
+
+def template_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs and classified agents per template label, agents split by segment."""
+    t = Tables(spark, folder)
+    population = S.classified_agents(_cohort(t), t.classifications)
+    return S.template_taxonomy(population, t.runs, t.classifications)
+
+
+def primary_trigger_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment counts and success rate per primary trigger."""
+    return S.crosstab(_attributes(Tables(spark, folder)), ["trigger_source"])
+
+
+def primary_template_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment counts and success rate per primary template."""
+    return S.crosstab(_attributes(Tables(spark, folder)), ["template_type"])
+
+
+def dimension_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension value: classified agents by segment and success rate."""
+    return S.dimension_crosstab(_classified(Tables(spark, folder)))
+
+
+def top_values_by_success(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension, the ten values with the highest success percentage."""
+    return S.top_values_by_success(_classified(Tables(spark, folder)))
+
+
+def dimension_one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """dimension=value indicators for every classified agent and dimension."""
+    return S.one_hot(_classified(Tables(spark, folder)), DIMENSIONS)
