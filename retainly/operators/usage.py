@@ -139,3 +139,12 @@ def tool_rates(totals: DataFrame, counts: DataFrame) -> DataFrame:
 
 def agent_tool_rates(population: DataFrame, runs: DataFrame, calls: DataFrame) -> DataFrame:
     return tool_rates(tool_totals(population, calls), run_counts(population, runs))
+
+
+def surface_mix(cohort: DataFrame, runs: DataFrame, cols=("trigger_surface_type", "trigger_surface_subtype")) -> DataFrame:
+    """Cohort runs and distinct agents per combination of surface columns, with the run share."""
+    scoped = unique_runs(runs, *cols).join(cohort.select(AGENT_KEY), AGENT_KEY, "left_semi")
+    per_agent = scoped.groupBy(AGENT_KEY, *cols).agg(F.count(F.lit(1)).alias("n"))
+    mix = per_agent.groupBy(*cols).agg(F.sum("n").alias("total_runs"), F.count(F.lit(1)).alias("agent_count"))
+    total = scoped.select(F.count(F.lit(1))).scalar()
+    return mix.select(*cols, "total_runs", "agent_count", (F.col("total_runs") / total).alias("run_share"))

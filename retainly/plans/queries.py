@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.operators import cohort as C
+from retainly.operators import metrics as M
+from retainly.operators import profile as P
+from retainly.operators import typed as T
 from retainly.operators import ranking as R
 from retainly.operators import segments as S
 from retainly.operators import usage as U
-from retainly.sources.tables import DIMENSIONS, Tables
+from retainly.plans import stages
+from retainly.sources.tables import DIMENSIONS, TABLES, Tables
 
 
 def _cohort(t: Tables) -> DataFrame:
@@ -30,8 +34,8 @@ def retention_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def success_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    """Every agent's retention segment: success, failure, dormant or unknown."""
-    return _cohort(Tables(spark, folder))
+    """Every agent's retention segment, written with its metadata for later stages and read back."""
+    return stages.write_cohort(spark, Tables(spark, folder))[0]
 
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,3 +229,150 @@ def top_values_by_success(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """dimension=value indicators for every classified agent and dimension."""
     return S.one_hot(_classified(Tables(spark, folder)), DIMENSIONS)
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def table_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and schema of every export table."""
+    t = Tables(spark, folder)
+    return P.table_overview({name: getattr(t, name) for name in TABLES})
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact null and distinct counts for every column of runs."""
+    return P.column_profile(Tables(spark, folder).runs)
+
+
+def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum, maximum and mean of every numeric column of agents."""
+    return P.numeric_profile(Tables(spark, folder).agents)
+
+
+def top_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight most frequent values of the categorical run columns."""
+    cols = ["trigger_source", "template_type", "trigger_surface_type", "trigger_surface_subtype", "agent_model", "entitlement_name", "use_type"]
+    return P.top_values(Tables(spark, folder).runs, cols, k=8)
+
+
+def call_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct counts of the call, run, agent and workspace keys of calls."""
+    keys = {"n_calls": "agent_tool_id", "n_runs": "run_id", "n_agents": "agent_id", "n_workspaces": "workspace_id"}
+    return P.key_cardinality(Tables(spark, folder).calls, keys)
+
+
+def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts and approximate distinct counts for every column of calls."""
+    return P.approx_column_profile(Tables(spark, folder).calls)
+
+
+# ---------------------------------------------------------------- typed tables and written stages
+
+
+def typed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, de-duplicated runs, written as a table and read back."""
+    return stages.persist(spark, T.typed_runs(Tables(spark, folder).runs), "typed_runs")
+
+
+def typed_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, de-duplicated calls, written as a table and read back."""
+    return stages.persist(spark, T.typed_calls(Tables(spark, folder).calls), "typed_calls")
+
+
+def typed_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """De-duplicated agents with parsed list columns, written as a table and read back."""
+    return stages.persist(spark, T.typed_agents(Tables(spark, folder).agents), "typed_agents")
+
+
+def segment_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort as headed CSV in one folder per segment, plus a JSON metadata file."""
+    return stages.export_by_segment(spark, Tables(spark, folder))
+
+
+# ---------------------------------------------------------------- declared measures
+
+
+def agent_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Agent measures per workspace."""
+    names = ["agents", "active_agents", "deleted_agents", "avg_tool_count", "avg_schedule_count", "total_doc_assets", "total_task_assets"]
+    return M.metrics(Tables(spark, folder).agents, M.agents_model(), names, by=["workspace_id"]).select("workspace_id", *names)
+
+
+def run_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Run measures per raw trigger."""
+    names = ["runs", "agents", "total_llm_calls", "avg_llm_calls", "total_tool_calls", "total_ai_actions", "runs_with_ai"]
+    return M.metrics(Tables(spark, folder).runs, M.runs_model(), names, by=["trigger_source"]).select("trigger_source", *names)
+
+
+def call_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Call measures per vendor."""
+    names = ["calls", "runs", "agents", "llm_calls", "tool_calls", "billed_calls", "total_cost", "input_tokens", "output_tokens"]
+    return M.metrics(Tables(spark, folder).calls, M.calls_model(), names, by=["vendor"]).select("vendor", *names)
+
+
+def classification_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Classification rows per dimension value, with the table total."""
+    return M.dimension_values(Tables(spark, folder).classifications)
+
+
+def monthly_run_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, active agents and billed cost per calendar month of run start."""
+    runs = Tables(spark, folder).runs.withColumn("month", M.time_grain("run_started_at", "month"))
+    return M.metrics(runs, M.runs_model(), ["runs", "agents", "billed_cost"], by=["month"], where=F.col("month").isNotNull()).select(
+        "month", "runs", "agents", "billed_cost"
+    )
+
+
+def cost_by_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, calls and billed cost per functional archetype of the fact's agent."""
+    t = Tables(spark, folder)
+    archetype = t.classifications.select("agent_id", "functional_archetype").join(
+        t.agents.select("agent_id").distinct(), "agent_id", "left_semi"
+    )
+    runs = M.by_parent_attribute(t.runs, M.runs_model(), ["runs", "billed_cost"], archetype, "agent_id", "functional_archetype")
+    calls = M.by_parent_attribute(t.calls, M.calls_model(), ["calls"], archetype, "agent_id", "functional_archetype")
+    return M.null_safe_outer(runs, calls, "functional_archetype").select(
+        "functional_archetype",
+        F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"),
+        F.coalesce("calls", F.lit(0)).cast("bigint").alias("calls"),
+        F.col("billed_cost").cast("decimal(38,10)").alias("billed_cost"),
+    )
+
+
+def classification_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of agents that have a classification."""
+    t = Tables(spark, folder)
+    return M.coverage(t.agents, t.classifications)
+
+
+def run_cost_duration_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration, cost and credit sums and means per agent model."""
+    names = ["runs", "total_duration_ms", "avg_duration_ms", "total_llm_cost", "avg_llm_cost", "total_billed_cost", "avg_billed_cost", "total_credits"]
+    return M.metrics(Tables(spark, folder).runs, M.runs_model(), names, by=["agent_model"]).select("agent_model", *names)
+
+
+def per_entity_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs per agent and calls per run for each workspace."""
+    t = Tables(spark, folder)
+    runs = M.metrics(t.runs, M.runs_model(), ["runs", "agents"], by=["workspace_id"])
+    calls = M.metrics(t.calls, M.calls_model(), ["calls"], by=["workspace_id"])
+    joined = M.null_safe_outer(runs, calls, "workspace_id")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("runs", "agents", "calls")]
+    return joined.select("workspace_id", *counts).select(
+        "*",
+        F.try_divide(F.col("runs").cast("double"), F.nullif(F.col("agents"), F.lit(0)).cast("double")).alias("runs_per_agent"),
+        F.try_divide(F.col("calls").cast("double"), F.nullif(F.col("runs"), F.lit(0)).cast("double")).alias("calls_per_run"),
+    )
+
+
+def tool_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of successful calls per call type and name, unknown outcomes in the total."""
+    rates = M.metrics(Tables(spark, folder).calls, M.calls_model(), ["calls", "successful"], by=["call_type", "call_name"])
+    return rates.select("call_type", "call_name", "calls", "successful", (F.col("successful") / F.col("calls")).alias("success_rate"))
+
+
+def trigger_surface_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort runs and agents per trigger surface type and subtype."""
+    t = Tables(spark, folder)
+    return U.surface_mix(_cohort(t), t.runs)

@@ -309,6 +309,215 @@ SELECT agent_id, dimension, dimension || '=' || coalesce(value, 'unknown') AS fe
 """
 
 
+
+# ---------------------------------------------------------------- profiles
+
+COLUMN_PROFILE_TEMPLATE = "SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_count FROM runs"
+
+RUN_COLUMNS = (
+    "run_id agent_id workspace_id run_by_user_id run_number run_started_at trigger_source trigger_surface_type "
+    "trigger_surface_subtype template_type agent_model entitlement_name use_type run_duration_ms total_llm_call_count "
+    "native_tool_call_count external_llm_call_count is_missing_tool_call_and_external_call_details ai_actions_consumed "
+    "has_ai_uses_consumed total_external_llm_call_cost customer_billed_cost credits"
+).split()
+
+COLUMN_PROFILE = " UNION ALL ".join(COLUMN_PROFILE_TEMPLATE.format(c=c) for c in RUN_COLUMNS)
+
+AGENT_NUMERIC_COLUMNS = (
+    "agent_user_id workspace_id agent_creator_user_id agent_deleted_user_id schedule_count configured_agent_tool_count "
+    "workspace_assets_doc_count workspace_assets_task_count private_assets_doc_count private_assets_task_count"
+).split()
+
+NUMERIC_PROFILE = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max, "
+    f"avg(CAST({c} AS DOUBLE)) AS mean FROM agents HAVING count({c}) > 0"
+    for c in AGENT_NUMERIC_COLUMNS
+)
+
+TOP_VALUE_COLUMNS = "trigger_source template_type trigger_surface_type trigger_surface_subtype agent_model entitlement_name use_type".split()
+
+TOP_VALUES = "WITH g AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM runs GROUP BY {c}" for c in TOP_VALUE_COLUMNS
+) + """),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value COLLATE "C" ASC NULLS LAST) AS INTEGER) AS rank,
+             count(*) OVER (PARTITION BY column_name) AS n_groups FROM g)
+SELECT column_name, rank, value, n, n_groups FROM r WHERE rank <= 8
+"""
+
+CALL_KEY_CARDINALITY = """
+SELECT count(*) AS n_rows, count(DISTINCT agent_tool_id) AS n_calls, count(DISTINCT run_id) AS n_runs,
+       count(DISTINCT agent_id) AS n_agents, count(DISTINCT workspace_id) AS n_workspaces FROM calls
+"""
+
+# ---------------------------------------------------------------- typed tables
+
+NUM_TEXT = "TRY_CAST(trim(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) AS DECIMAL(38,10))"
+
+
+def _bigint_text(c: str) -> str:
+    d = NUM_TEXT.format(c=c)
+    return f"CASE WHEN {d} = floor({d}) THEN CAST({d} AS BIGINT) END"
+
+
+def _flag_text(c: str) -> str:
+    low = f"lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+    return f"CASE WHEN {low} = 'true' THEN true WHEN {low} = 'false' THEN false END"
+
+
+TYPED_RUNS = f"""
+SELECT run_id, agent_id, workspace_id, run_started_at, trigger_source, trigger_surface_type, trigger_surface_subtype, template_type,
+       {_bigint_text('run_duration_ms')} AS run_duration_ms,
+       {_bigint_text('external_llm_call_count')} AS external_llm_call_count,
+       {NUM_TEXT.format(c='total_external_llm_call_cost')} AS total_external_llm_call_cost,
+       {NUM_TEXT.format(c='customer_billed_cost')} AS customer_billed_cost,
+       {NUM_TEXT.format(c='credits')} AS credits,
+       {_flag_text('is_missing_tool_call_and_external_call_details')} AS is_missing_details
+FROM (SELECT DISTINCT ON (run_id) * FROM runs)
+"""
+
+TYPED_CALLS = f"""
+SELECT agent_tool_id, run_id, agent_id, call_type, call_name, parent_agent_tool_id, invocation_order,
+       CASE WHEN regexp_matches(trim(call_started_at), '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?$')
+            THEN TRY_CAST(trim(call_started_at) AS TIMESTAMP) END AS call_started_at,
+       {_bigint_text('total_duration_ms')} AS total_duration_ms,
+       {_flag_text('is_success')} AS is_success,
+       {NUM_TEXT.format(c='cost')} AS cost,
+       {_bigint_text('input_token_count')} AS input_token_count,
+       {_bigint_text('output_token_count')} AS output_token_count
+FROM (SELECT DISTINCT ON (agent_tool_id) * FROM calls)
+"""
+
+TYPED_AGENTS = """
+SELECT agent_id, current_agent_status, workspace_id, agent_created_at, agent_deleted_at, schedule_count,
+       TRY_CAST(schedule_ids AS VARCHAR[]) AS schedule_ids,
+       TRY_CAST(configured_agent_tool_names AS VARCHAR[]) AS configured_agent_tool_names,
+       agent_deleted_at IS NOT NULL AS is_deleted
+FROM (SELECT DISTINCT ON (agent_id) * FROM agents)
+"""
+
+SEGMENT_PARTITIONED_EXPORT = SEGMENT_COUNTS
+
+# ---------------------------------------------------------------- declared measures
+
+AGENT_MEASURES = """
+SELECT workspace_id, count(*) AS agents,
+       count(*) FILTER (WHERE current_agent_status = 'active') AS agents_active,
+       count(*) FILTER (WHERE agent_deleted_at IS NOT NULL) AS deleted_agents,
+       avg(configured_agent_tool_count) AS avg_tool_count, avg(schedule_count) AS avg_schedule_count,
+       CASE WHEN count(workspace_assets_doc_count) + count(private_assets_doc_count) > 0
+            THEN CAST(coalesce(sum(workspace_assets_doc_count), 0) + coalesce(sum(private_assets_doc_count), 0) AS BIGINT) END AS total_doc_assets,
+       CASE WHEN count(workspace_assets_task_count) + count(private_assets_task_count) > 0
+            THEN CAST(coalesce(sum(workspace_assets_task_count), 0) + coalesce(sum(private_assets_task_count), 0) AS BIGINT) END AS total_task_assets
+FROM (SELECT DISTINCT ON (agent_id) * FROM agents) GROUP BY workspace_id
+""".replace("agents_active", "active_agents")
+
+RUN_MEASURES = """
+SELECT trigger_source, count(*) AS runs, count(DISTINCT agent_id) AS agents,
+       CAST(sum(total_llm_call_count) AS BIGINT) AS total_llm_calls, avg(total_llm_call_count) AS avg_llm_calls,
+       CAST(sum(native_tool_call_count) AS BIGINT) AS total_tool_calls, CAST(sum(ai_actions_consumed) AS BIGINT) AS total_ai_actions,
+       count(*) FILTER (WHERE has_ai_uses_consumed) AS runs_with_ai
+FROM (SELECT DISTINCT ON (run_id) * FROM runs) GROUP BY trigger_source
+"""
+
+CALL_MEASURES = f"""
+SELECT vendor, count(*) AS calls, count(DISTINCT run_id) AS runs, count(DISTINCT agent_id) AS agents,
+       count(*) FILTER (WHERE call_type = 'llm_call') AS llm_calls, count(*) FILTER (WHERE call_type = 'tool') AS tool_calls,
+       count(*) FILTER (WHERE is_call_billed_to_customer) AS billed_calls,
+       CAST(sum({NUM_TEXT.format(c='cost')}) AS DECIMAL(38,10)) AS total_cost,
+       CAST(sum({NUM_TEXT.format(c='input_token_count')}) AS BIGINT) AS input_tokens,
+       CAST(sum({NUM_TEXT.format(c='output_token_count')}) AS BIGINT) AS output_tokens
+FROM (SELECT DISTINCT ON (agent_tool_id) * FROM calls) GROUP BY vendor
+"""
+
+CLASSIFICATION_MEASURES = f"""
+WITH clong AS (
+  SELECT unnest(string_split(replace('{DIMENSION_NAMES}', ' ', ''), ',')) AS dimension, unnest([{DIMENSION_NAMES}]) AS value
+  FROM classifications)
+SELECT dimension, value, count(*) AS agents, (SELECT count(*) FROM classifications) AS total_agents FROM clong GROUP BY 1, 2
+"""
+
+MONTHLY_RUN_MEASURES = f"""
+SELECT CAST(date_trunc('month', run_started_at) AS DATE) AS month, count(*) AS runs, count(DISTINCT agent_id) AS agents,
+       CAST(sum({NUM_TEXT.format(c='customer_billed_cost')}) AS DECIMAL(38,10)) AS billed_cost
+FROM (SELECT DISTINCT ON (run_id) * FROM runs) WHERE run_started_at IS NOT NULL GROUP BY 1
+"""
+
+COST_BY_CLASSIFICATION = f"""
+WITH arch AS (SELECT agent_id, functional_archetype FROM classifications WHERE agent_id IN (SELECT agent_id FROM agents)),
+r AS (SELECT a.functional_archetype, count(*) AS runs, sum({NUM_TEXT.format(c='customer_billed_cost')}) AS billed_cost
+      FROM (SELECT DISTINCT ON (run_id) * FROM runs) x LEFT JOIN arch a USING (agent_id) GROUP BY 1),
+c AS (SELECT a.functional_archetype, count(*) AS calls
+      FROM (SELECT DISTINCT ON (agent_tool_id) * FROM calls) x LEFT JOIN arch a USING (agent_id) GROUP BY 1)
+SELECT coalesce(r.functional_archetype, c.functional_archetype) AS functional_archetype,
+       coalesce(r.runs, 0) AS runs, coalesce(c.calls, 0) AS calls, CAST(r.billed_cost AS DECIMAL(38,10)) AS billed_cost
+FROM r FULL OUTER JOIN c ON r.functional_archetype IS NOT DISTINCT FROM c.functional_archetype
+"""
+
+CLASSIFICATION_COVERAGE = """
+WITH ids AS (SELECT DISTINCT agent_id FROM agents)
+SELECT count(*) AS agents, count(*) FILTER (WHERE agent_id IN (SELECT agent_id FROM classifications)) AS classified_agents,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE agent_id IN (SELECT agent_id FROM classifications)) / count(*) END AS coverage
+FROM ids
+"""
+
+RUN_COST_DURATION_MEASURES = f"""
+SELECT agent_model, count(*) AS runs,
+       CAST(sum({NUM_TEXT.format(c='run_duration_ms')}) AS DECIMAL(38,0)) AS total_duration_ms,
+       CAST(avg({NUM_TEXT.format(c='run_duration_ms')}) AS DOUBLE) AS avg_duration_ms,
+       CAST(sum({NUM_TEXT.format(c='total_external_llm_call_cost')}) AS DECIMAL(38,10)) AS total_llm_cost,
+       CAST(avg({NUM_TEXT.format(c='total_external_llm_call_cost')}) AS DOUBLE) AS avg_llm_cost,
+       CAST(sum({NUM_TEXT.format(c='customer_billed_cost')}) AS DECIMAL(38,10)) AS total_billed_cost,
+       CAST(avg({NUM_TEXT.format(c='customer_billed_cost')}) AS DOUBLE) AS avg_billed_cost,
+       CAST(sum({NUM_TEXT.format(c='credits')}) AS DECIMAL(38,10)) AS total_credits
+FROM (SELECT DISTINCT ON (run_id) * FROM runs) GROUP BY agent_model
+"""
+
+PER_ENTITY_RATIOS = """
+WITH r AS (SELECT workspace_id, count(*) AS runs, count(DISTINCT agent_id) AS agents FROM (SELECT DISTINCT ON (run_id) * FROM runs) GROUP BY 1),
+c AS (SELECT workspace_id, count(*) AS calls FROM (SELECT DISTINCT ON (agent_tool_id) * FROM calls) GROUP BY 1),
+j AS (SELECT coalesce(r.workspace_id, c.workspace_id) AS workspace_id, coalesce(r.runs, 0) AS runs,
+             coalesce(r.agents, 0) AS agents, coalesce(c.calls, 0) AS calls
+      FROM r FULL OUTER JOIN c ON r.workspace_id IS NOT DISTINCT FROM c.workspace_id)
+SELECT *, CASE WHEN agents > 0 THEN runs / agents END AS runs_per_agent, CASE WHEN runs > 0 THEN calls / runs END AS calls_per_run FROM j
+"""
+
+TOOL_SUCCESS_RATE = f"""
+SELECT call_type, call_name, count(*) AS calls,
+       count(*) FILTER (WHERE {_flag_text('is_success')}) AS successful,
+       count(*) FILTER (WHERE {_flag_text('is_success')}) / count(*) AS success_rate
+FROM (SELECT DISTINCT ON (agent_tool_id) * FROM calls) GROUP BY 1, 2
+"""
+
+TRIGGER_SURFACE_MIX = f"""
+WITH {COHORT_CTE}, {URUNS_CTE},
+s AS (SELECT * FROM uruns WHERE agent_id IN (SELECT agent_id FROM cohort))
+SELECT trigger_surface_type, trigger_surface_subtype, count(*) AS total_runs, count(DISTINCT agent_id) AS agent_count,
+       count(*) / (SELECT count(*) FROM s) AS run_share
+FROM s GROUP BY 1, 2
+"""
+
+EXTRA = {
+    "column_profile": COLUMN_PROFILE,
+    "numeric_profile": NUMERIC_PROFILE,
+    "top_values": TOP_VALUES,
+    "call_key_cardinality": CALL_KEY_CARDINALITY,
+    "typed_runs": TYPED_RUNS,
+    "typed_calls": TYPED_CALLS,
+    "typed_agents": TYPED_AGENTS,
+    "segment_partitioned_export": SEGMENT_PARTITIONED_EXPORT,
+    "agent_measures": AGENT_MEASURES,
+    "run_measures": RUN_MEASURES,
+    "call_measures": CALL_MEASURES,
+    "classification_measures": CLASSIFICATION_MEASURES,
+    "monthly_run_measures": MONTHLY_RUN_MEASURES,
+    "cost_by_classification": COST_BY_CLASSIFICATION,
+    "classification_coverage": CLASSIFICATION_COVERAGE,
+    "run_cost_duration_measures": RUN_COST_DURATION_MEASURES,
+    "per_entity_ratios": PER_ENTITY_RATIOS,
+    "tool_success_rate": TOOL_SUCCESS_RATE,
+    "trigger_surface_mix": TRIGGER_SURFACE_MIX,
+}
+
 def reference_sql() -> dict[str, str]:
     """Job name to its SQL statement."""
     return {
@@ -341,4 +550,5 @@ def reference_sql() -> dict[str, str]:
         "dimension_crosstab": DIMENSION_CROSSTAB,
         "top_values_by_success": TOP_VALUES_BY_SUCCESS,
         "dimension_one_hot": DIMENSION_ONE_HOT,
+        **EXTRA,
     }
