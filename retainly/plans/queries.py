@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.operators import cohort as C
+from retainly.operators import features as FE
+from retainly.operators import stats as ST
 from retainly.operators import metrics as M
 from retainly.operators import profile as P
 from retainly.operators import typed as T
@@ -376,3 +378,152 @@ def trigger_surface_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort runs and agents per trigger surface type and subtype."""
     t = Tables(spark, folder)
     return U.surface_mix(_cohort(t), t.runs)
+
+
+# ---------------------------------------------------------------- features
+
+
+# The 11 dimensions the per-value correlation readout covers.
+READOUT_DIMENSIONS = (
+    "functional_archetype",
+    "execution_dataset",
+    "domain_knowledge_depth",
+    "operational_scope",
+    "data_flow_direction",
+    "autonomy_level",
+    "tone_and_persona",
+    "domain_industry_vertical",
+    "external_integration_scope",
+    "use_case_context",
+    "implied_end_date",
+)
+
+
+def _matrix(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """(population, long feature matrix) of the classified cohort."""
+    cohort = _cohort(t)
+    population = S.classified_agents(cohort, t.classifications)
+    return population, FE.full_feature_matrix(cohort, t.runs, t.calls, t.classifications)
+
+
+def full_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Long sparse matrix of prompts, triggers, templates and tools for classified agents."""
+    return _matrix(Tables(spark, folder))[1]
+
+
+def feature_axes(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart axis of every feature."""
+    return FE.feature_axes(FE.vocabulary(_matrix(Tables(spark, folder))[1]))
+
+
+def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-scores of every feature for every classified agent."""
+    population, matrix = _matrix(Tables(spark, folder))
+    return FE.standardize(population, stages.persist(spark, matrix, "feature_matrix"))
+
+
+def _cohort_tool_rates(t: Tables) -> tuple[DataFrame, DataFrame]:
+    cohort = _cohort(t).select("agent_id", "success_segment")
+    rates = U.agent_tool_rates(cohort, t.runs, t.calls).select(
+        "agent_id", F.col("call_name").alias("feature"), F.col("avg_per_run").alias("value")
+    )
+    return cohort, rates
+
+
+def quartile_bin_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents per quartile bin of each tool rate, under both bin rules."""
+    cohort, rates = _cohort_tool_rates(Tables(spark, folder))
+    n = cohort.select(F.count(F.lit(1))).scalar()
+    sizes = rates.select("feature").distinct().select("feature", n.alias("n"))
+    hist = FE.value_histogram(rates, sizes)
+    cuts = FE.quantiles(hist)
+    return FE.quartile_bin_counts(hist, cuts).withColumnRenamed("feature", "call_name")
+
+
+def trigger_rebalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-balanced agents for the trigger model when success is under 20% or over 80%."""
+    mix = U.trigger_mix(_trigger_counts(Tables(spark, folder)))
+    labelled = mix.select("agent_id", "success_segment").distinct().select(
+        "agent_id", F.when(F.col("success_segment") == "success", 1.0).otherwise(0.0).alias("label")
+    )
+    return FE.rebalance(labelled)
+
+
+def explain_sample(spark: SparkSession, folder: str, n: int = 500, seed: int = 42) -> DataFrame:
+    """Seeded sample of classified agents to explain."""
+    t = Tables(spark, folder)
+    return FE.sample_n(S.classified_agents(_cohort(t), t.classifications), n, seed)
+
+
+def tool_rank_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank-sum test per tool of success against failure agents' per-run rates."""
+    cohort, rates = _cohort_tool_rates(Tables(spark, folder))
+    test = ST.mann_whitney(rates, cohort)
+    return test.select(
+        F.col("feature").alias("call_name"),
+        F.col("mean_a").alias("mean_success"),
+        F.col("mean_b").alias("mean_failure"),
+        "u",
+        "z",
+        "p_value",
+    )
+
+
+def tool_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Agent by tool matrix of per-run rates, zero-filled, one column per tool in sorted order."""
+    cohort, rates = _cohort_tool_rates(Tables(spark, folder))
+    tools = sorted(r.feature for r in rates.select("feature").distinct().collect())
+    wide = rates.groupBy("agent_id").pivot("feature", tools).agg(F.first("value"))
+    return cohort.select("agent_id").join(wide, "agent_id", "left").fillna(0.0, subset=tools).select("agent_id", *tools)
+
+
+# ---------------------------------------------------------------- correlations
+
+
+def _correlations(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(correlations, vocabulary, matrix), with the matrix and correlations written once."""
+    population, matrix = _matrix(t)
+    matrix = stages.persist(spark, matrix, "feature_matrix")
+    corr = stages.persist(spark, ST.correlation_matrix(population, matrix), "correlations")
+    return corr, FE.vocabulary(matrix), matrix
+
+
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r of every ordered pair of features over classified agents."""
+    return _correlations(spark, Tables(spark, folder))[0]
+
+
+def correlation_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations tagged with the feature groups' block, written one folder per block."""
+    corr, vocab, _ = _correlations(spark, Tables(spark, folder))
+    return stages.write_slices(spark, ST.tag_groups(corr, vocab), ["block"], "correlation_blocks")
+
+
+def correlation_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations tagged with chart axes, one written slice per axis pair plus a manifest."""
+    corr, vocab, _ = _correlations(spark, Tables(spark, folder))
+    tagged = ST.tag_axes(corr, FE.feature_axes(vocab))
+    return stages.write_slices(spark, tagged, ["row_axis", "col_axis"], "correlation_grid", manifest=True)
+
+
+def _top_dimension(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    corr, vocab, _ = _correlations(spark, t)
+    return ST.top_dimension_correlations(ST.tag_groups(corr, vocab), vocab), corr, vocab
+
+
+def top_dimension_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension, the ten strongest positive and negative external correlations."""
+    return _top_dimension(spark, Tables(spark, folder))[0]
+
+
+def top_tools_per_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension value and sign, up to six correlated tools from the top lists."""
+    top, _, vocab = _top_dimension(spark, Tables(spark, folder))
+    tools = vocab.where(F.col("feature_group") == "tools")
+    return ST.top_tools_per_value(top, tools, READOUT_DIMENSIONS)
+
+
+def top_prompts_per_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension value and sign, up to six correlated values of other dimensions."""
+    corr, vocab, _ = _correlations(spark, Tables(spark, folder))
+    return ST.top_prompts_per_value(corr, vocab, READOUT_DIMENSIONS)

@@ -518,6 +518,153 @@ EXTRA = {
     "trigger_surface_mix": TRIGGER_SURFACE_MIX,
 }
 
+
+# ---------------------------------------------------------------- feature matrix and correlations
+
+FEATURE_MATRIX_CTE = f"""
+{COHORT_CTE}, {URUNS_CTE}, {PRIMARY_CTE}, {UTOOLS_CTE}, {CLASSIFIED_CTE},
+pop AS (SELECT agent_id, success_segment FROM classified),
+{TOOL_RATES_CTE},
+clong_all AS (
+  SELECT agent_id, unnest(string_split(replace('{DIMENSION_NAMES}', ' ', ''), ',')) AS dimension,
+         unnest([{DIMENSION_NAMES}]) AS value
+  FROM classified),
+fm AS (
+  SELECT agent_id, 'prompts' AS feature_group, dimension, dimension || '=' || coalesce(value, 'unknown') AS feature, 1.0::DOUBLE AS value FROM clong_all
+  UNION ALL SELECT agent_id, 'triggers', NULL, 'trigger=' || trigger_source, 1.0 FROM attrs
+  UNION ALL SELECT agent_id, 'templates', NULL, 'template=' || template_type, 1.0 FROM attrs
+  UNION ALL SELECT agent_id, 'templates', NULL, 'template_is_custom', 1.0 FROM attrs WHERE template_type = 'custom'
+  UNION ALL SELECT agent_id, 'templates', NULL, 'template_is_templated', 1.0 FROM attrs WHERE template_type NOT IN ('custom', 'unknown')
+  UNION ALL SELECT agent_id, 'tools', NULL, call_name, CAST(avg_per_run AS DOUBLE) FROM rates WHERE avg_per_run > 0),
+vocab AS (SELECT DISTINCT feature_group, dimension, feature FROM fm),
+dense AS (
+  SELECT p.agent_id, v.feature, coalesce(f.value, 0.0) AS x
+  FROM pop p CROSS JOIN (SELECT DISTINCT feature FROM fm) v
+  LEFT JOIN fm f ON f.agent_id = p.agent_id AND f.feature = v.feature),
+fstats AS (SELECT feature, avg(x) AS m, stddev_pop(x) AS sd, min(x) = max(x) AS constant FROM dense GROUP BY feature),
+corr_raw AS (
+  SELECT a.feature AS feature_a, b.feature AS feature_b, corr(a.x, b.x) AS r
+  FROM dense a JOIN dense b USING (agent_id) GROUP BY 1, 2),
+corrs AS (
+  SELECT c.feature_a, c.feature_b,
+         CASE WHEN sa.constant OR sb.constant THEN NULL WHEN c.feature_a = c.feature_b THEN 1.0
+              ELSE round(greatest(-1.0, least(1.0, c.r)), 12) END AS correlation
+  FROM corr_raw c JOIN fstats sa ON sa.feature = c.feature_a JOIN fstats sb ON sb.feature = c.feature_b),
+axes AS (
+  SELECT feature, feature_group,
+         CASE WHEN feature_group = 'prompts' THEN dimension
+              WHEN feature_group = 'tools' THEN 'tools_g' || CAST((row_number() OVER (PARTITION BY feature_group ORDER BY feature COLLATE "C") - 1) // 6 + 1 AS VARCHAR)
+              ELSE feature_group END AS axis
+  FROM vocab),
+blocks AS (
+  SELECT ga.feature_group || '_vs_' || gb.feature_group AS block, ga.feature_group AS group_a, gb.feature_group AS group_b,
+         c.feature_a, c.feature_b, c.correlation
+  FROM corrs c JOIN vocab ga ON ga.feature = c.feature_a JOIN vocab gb ON gb.feature = c.feature_b),
+topdim AS (
+  SELECT * FROM (
+    SELECT v.dimension, CASE WHEN b.correlation > 0 THEN 'positive' ELSE 'negative' END AS sign,
+           b.feature_a AS classification_feature, b.feature_b AS external_feature, b.correlation,
+           CAST(row_number() OVER (PARTITION BY v.dimension, b.correlation > 0
+                ORDER BY CASE WHEN b.correlation > 0 THEN -b.correlation ELSE b.correlation END,
+                         b.feature_a COLLATE "C", b.feature_b COLLATE "C") AS INTEGER) AS rank
+    FROM blocks b JOIN vocab v ON v.feature = b.feature_a
+    WHERE b.group_a = 'prompts'
+      AND (b.group_b IN ('triggers', 'tools') OR (b.group_b = 'templates' AND b.feature_b LIKE 'template=%'))
+      AND b.correlation IS NOT NULL AND NOT isnan(b.correlation) AND b.correlation <> 0)
+  WHERE rank <= 10)
+"""
+
+READOUT_DIMS_SQL = (
+    "'functional_archetype', 'execution_dataset', 'domain_knowledge_depth', 'operational_scope', 'data_flow_direction', "
+    "'autonomy_level', 'tone_and_persona', 'domain_industry_vertical', 'external_integration_scope', 'use_case_context', 'implied_end_date'"
+)
+
+FULL_FEATURE_MATRIX = f"WITH {FEATURE_MATRIX_CTE} SELECT agent_id, feature_group, dimension, feature, value FROM fm"
+
+FEATURE_AXES = f"""
+WITH {FEATURE_MATRIX_CTE}
+SELECT axis, feature_group, feature, CAST(row_number() OVER (PARTITION BY axis ORDER BY feature COLLATE "C") AS INTEGER) AS position FROM axes
+"""
+
+STANDARDIZED_FEATURES = f"""
+WITH {FEATURE_MATRIX_CTE}
+SELECT d.agent_id, d.feature, CASE WHEN s.constant OR s.sd = 0 THEN 0.0 ELSE (d.x - s.m) / s.sd END AS z
+FROM dense d JOIN fstats s USING (feature)
+"""
+
+FEATURE_CORRELATIONS = f"WITH {FEATURE_MATRIX_CTE} SELECT feature_a, feature_b, correlation FROM corrs"
+
+CORRELATION_BLOCKS = f"WITH {FEATURE_MATRIX_CTE} SELECT * FROM blocks"
+
+CORRELATION_GRID = f"""
+WITH {FEATURE_MATRIX_CTE}
+SELECT ra.axis AS row_axis, ca.axis AS col_axis, c.feature_a, c.feature_b, c.correlation
+FROM corrs c JOIN axes ra ON ra.feature = c.feature_a JOIN axes ca ON ca.feature = c.feature_b
+"""
+
+TOP_DIMENSION_CORRELATIONS = f"""
+WITH {FEATURE_MATRIX_CTE}
+SELECT dimension, sign, rank, classification_feature, external_feature, correlation FROM topdim
+"""
+
+TOP_TOOLS_PER_VALUE = f"""
+WITH {FEATURE_MATRIX_CTE},
+picked AS (
+  SELECT t.*, CAST(row_number() OVER (PARTITION BY classification_feature, sign ORDER BY abs(correlation) DESC, external_feature COLLATE "C") AS INTEGER) AS r2
+  FROM topdim t JOIN vocab v ON v.feature = t.external_feature AND v.feature_group = 'tools'
+  WHERE t.dimension IN ({READOUT_DIMS_SQL}) AND abs(t.correlation) >= 0.05)
+SELECT dimension, classification_feature, sign, r2 AS rank, external_feature AS tool, correlation FROM picked WHERE r2 <= 6
+"""
+
+TOP_PROMPTS_PER_VALUE = f"""
+WITH {FEATURE_MATRIX_CTE},
+pv AS (SELECT feature, dimension FROM vocab WHERE feature_group = 'prompts'),
+pairs AS (
+  SELECT a.dimension, c.feature_a AS classification_feature, CASE WHEN c.correlation > 0 THEN 'positive' ELSE 'negative' END AS sign,
+         c.feature_b AS other_feature, c.correlation
+  FROM corrs c JOIN pv a ON a.feature = c.feature_a JOIN pv b ON b.feature = c.feature_b
+  WHERE a.dimension IN ({READOUT_DIMS_SQL}) AND a.dimension <> b.dimension
+    AND c.correlation IS NOT NULL AND NOT isnan(c.correlation) AND abs(c.correlation) >= 0.05),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY classification_feature, sign ORDER BY abs(correlation) DESC, other_feature COLLATE "C") AS INTEGER) AS rank
+  FROM pairs)
+SELECT dimension, classification_feature, sign, rank, other_feature, correlation FROM ranked WHERE rank <= 6
+UNION ALL
+SELECT dimension, feature, NULL, NULL, NULL, NULL FROM pv
+WHERE dimension IN ({READOUT_DIMS_SQL}) AND feature NOT IN (SELECT classification_feature FROM ranked)
+"""
+
+QUARTILE_BIN_COUNTS = f"""
+WITH {COHORT_CTE}, {UTOOLS_CTE}, pop AS (SELECT agent_id, success_segment FROM cohort), {TOOL_RATES_CTE},
+vals AS (
+  SELECT t.call_name, p.agent_id, coalesce(r.avg_per_run, 0.0) AS x
+  FROM pop p CROSS JOIN tools t LEFT JOIN rates r ON r.agent_id = p.agent_id AND r.call_name = t.call_name),
+q AS (SELECT call_name, min(x) AS lo, max(x) AS hi, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
+             quantile_cont(x, 0.75) AS q75 FROM vals GROUP BY 1),
+binned AS (
+  SELECT v.call_name, 'disjoint' AS mode,
+         CASE WHEN x <= q25 THEN 'q1' WHEN x <= q50 THEN 'q2' WHEN x <= q75 THEN 'q3' ELSE 'q4' END AS value_bin
+  FROM vals v JOIN q USING (call_name)
+  UNION ALL SELECT v.call_name, 'overlapping', 'q1' FROM vals v JOIN q USING (call_name) WHERE x >= lo AND x <= q25
+  UNION ALL SELECT v.call_name, 'overlapping', 'q2' FROM vals v JOIN q USING (call_name) WHERE x >= q25 AND x <= q50
+  UNION ALL SELECT v.call_name, 'overlapping', 'q3' FROM vals v JOIN q USING (call_name) WHERE x >= q50 AND x <= q75
+  UNION ALL SELECT v.call_name, 'overlapping', 'q4' FROM vals v JOIN q USING (call_name) WHERE x >= q75 AND x <= hi)
+SELECT call_name, mode, value_bin, count(*) AS n_agents FROM binned GROUP BY 1, 2, 3
+"""
+
+FEATURES = {
+    "full_feature_matrix": FULL_FEATURE_MATRIX,
+    "feature_axes": FEATURE_AXES,
+    "standardized_features": STANDARDIZED_FEATURES,
+    "feature_correlations": FEATURE_CORRELATIONS,
+    "correlation_blocks": CORRELATION_BLOCKS,
+    "correlation_grid": CORRELATION_GRID,
+    "top_dimension_correlations": TOP_DIMENSION_CORRELATIONS,
+    "top_tools_per_value": TOP_TOOLS_PER_VALUE,
+    "top_prompts_per_value": TOP_PROMPTS_PER_VALUE,
+    "quartile_bin_counts": QUARTILE_BIN_COUNTS,
+}
+
 def reference_sql() -> dict[str, str]:
     """Job name to its SQL statement."""
     return {
@@ -551,4 +698,5 @@ def reference_sql() -> dict[str, str]:
         "top_values_by_success": TOP_VALUES_BY_SUCCESS,
         "dimension_one_hot": DIMENSION_ONE_HOT,
         **EXTRA,
+        **FEATURES,
     }
