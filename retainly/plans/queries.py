@@ -6,10 +6,14 @@ folder it is given and composes the operators of retainly.operators into one laz
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.operators import cohort as C
+from retainly.operators import explain as X
+from retainly.operators import models as MD
 from retainly.operators import features as FE
 from retainly.operators import stats as ST
 from retainly.operators import metrics as M
@@ -18,6 +22,7 @@ from retainly.operators import typed as T
 from retainly.operators import ranking as R
 from retainly.operators import segments as S
 from retainly.operators import usage as U
+from retainly.plans import analysis as A
 from retainly.plans import stages
 from retainly.sources.tables import DIMENSIONS, TABLES, Tables
 
@@ -527,3 +532,130 @@ def top_prompts_per_value(spark: SparkSession, folder: str) -> DataFrame:
     """Per dimension value and sign, up to six correlated values of other dimensions."""
     corr, vocab, _ = _correlations(spark, Tables(spark, folder))
     return ST.top_prompts_per_value(corr, vocab, READOUT_DIMENSIONS)
+
+
+# ---------------------------------------------------------------- models and attributions
+
+
+def _fit(spark: SparkSession, folder: str, name: str, explain: bool = True):
+    md = A.build_model_data(spark, Tables(spark, folder), A.FEATURE_SETS[name])
+    return A.fit_and_explain(spark, md, explain=explain)
+
+
+def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Impurity importance of each prompt feature in a forest predicting success."""
+    fitted = _fit(spark, folder, "prompts", explain=False)
+    return fitted.importance if fitted else MD.empty(spark, "feature string, importance double")
+
+
+def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of a nearly unpenalized logistic regression on standardized prompt features."""
+    fitted = _fit(spark, folder, "prompts", explain=False)
+    return fitted.coefficients if fitted else MD.empty(spark, "feature string, coefficient double")
+
+
+def driver_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Prompt-feature importance with the coefficient's sign and a strong-coefficient flag."""
+    fitted = _fit(spark, folder, "prompts", explain=False)
+    if fitted is None:
+        return MD.empty(spark, "rank int, feature string, importance double, coefficient double, direction string, strong_coefficient boolean")
+    return MD.driver_table(fitted.importance, fitted.coefficients)
+
+
+SHAP_SCHEMA = "agent_id string, feature string, value double, shap double"
+
+
+def shap_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-agent, per-feature tree attributions of the full-feature forest on 500 sampled agents."""
+    fitted = _fit(spark, folder, "full")
+    return fitted.shap if fitted else MD.empty(spark, SHAP_SCHEMA)
+
+
+def shap_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed and absolute mean attribution per feature of the full-feature forest."""
+    fitted = _fit(spark, folder, "full")
+    if fitted is None:
+        return MD.empty(spark, "feature string, mean_shap double, mean_abs_shap double")
+    return X.shap_direction(fitted.shap)
+
+
+def shap_by_binary_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attribution per binary feature at value 0 and 1 (full-feature forest)."""
+    fitted = _fit(spark, folder, "full")
+    if fitted is None:
+        return MD.empty(spark, "feature string, value double, mean_shap double, n_agents bigint")
+    return X.shap_by_binary_value(fitted.shap)
+
+
+def shap_by_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attribution per disjoint quartile bin of each tool rate in the tool model's sample."""
+    fitted = _fit(spark, folder, "tools")
+    if fitted is None:
+        return MD.empty(spark, "feature string, value_bin string, mean_shap double, n_agents bigint")
+    return A.shap_by_quartile(fitted.shap, "disjoint")
+
+
+def top_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Rankings of the full-feature models and the tool rank test."""
+    fitted = _fit(spark, folder, "full")
+    parts = []
+    if fitted is not None:
+        direction = X.shap_direction(fitted.shap)
+        at_one = X.shap_by_binary_value(fitted.shap).where(F.col("value") == 1.0)
+        parts += [
+            MD.rank_scores(fitted.importance, "importance", 15, False, "importance"),
+            MD.rank_scores(fitted.coefficients, "coefficient", 10, False, "abs_coefficient", by_abs=True),
+            MD.rank_scores(direction, "mean_abs_shap", 25, False, "mean_abs_shap"),
+            MD.rank_scores(at_one, "mean_shap", 15, False, "abs_mean_shap_at_1", by_abs=True),
+        ]
+    test = tool_rank_test(spark, folder).withColumnRenamed("call_name", "feature")
+    parts.append(MD.rank_scores(test, "p_value", 10, True, "rank_test_p_value"))
+    return A.stack_results(parts, spark)
+
+
+def trigger_driver_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole trigger job: percentages, rebalance, forest, attributions, quartiles, logistic."""
+    return A.run_feature_set(spark, folder, "triggers")
+
+
+def tool_driver_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole tool job: rates, rank tests, forest, attributions, quartiles, logistic."""
+    return A.run_feature_set(spark, folder, "tools")
+
+
+def prompts_driver_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole prompts-only job: one-hots, forest, attributions of all agents, logistic."""
+    return A.run_feature_set(spark, folder, "prompts")
+
+
+def templates_driver_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole templates-only job: template flags and one-hots, forest, attributions, logistic."""
+    return A.run_feature_set(spark, folder, "templates")
+
+
+def classification_driver_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole classification job: prompts, primary trigger, template features, models, attributions."""
+    return A.run_feature_set(spark, folder, "classification")
+
+
+def full_feature_driver_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole full-feature job: all four groups, models, attributions and correlations."""
+    return A.run_feature_set(spark, folder, "full")
+
+
+def retention_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The main run: cohort, then the trigger, tool and classification analyses, stacked."""
+    t = Tables(spark, folder)
+    cohort, meta = stages.write_cohort(spark, t)
+    parts = [
+        C.segment_counts(cohort).select(
+            F.lit("cohort").alias("analysis"),
+            F.lit("segment_count").alias("result"),
+            F.col("success_segment").alias("feature"),
+            F.lit(None).cast("string").alias("key"),
+            F.col("agent_count").cast("double").alias("value"),
+        )
+    ]
+    for name in ("triggers", "tools", "prompts", "templates", "classification"):
+        parts.append(A.run_feature_set(spark, folder, name).select(F.lit(name).alias("analysis"), "*"))
+    return reduce(DataFrame.unionByName, parts)
