@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.operators import cohort as C
+from retainly.operators import chains as G
 from retainly.operators import explain as X
 from retainly.operators import models as MD
 from retainly.operators import features as FE
@@ -24,7 +25,9 @@ from retainly.operators import segments as S
 from retainly.operators import usage as U
 from retainly.plans import analysis as A
 from retainly.plans import stages
-from retainly.sources.tables import DIMENSIONS, TABLES, Tables
+from retainly.session import scratch_dir
+from retainly.sources.tables import DIMENSIONS, TABLES, Tables, table_path
+from retainly.streaming import runs_stream as RS
 
 
 def _cohort(t: Tables) -> DataFrame:
@@ -659,3 +662,32 @@ def retention_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     for name in ("triggers", "tools", "prompts", "templates", "classification"):
         parts.append(A.run_feature_set(spark, folder, name).select(F.lit(name).alias("analysis"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def runs_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs export streamed in arrival order and merged by run_id into a runs table."""
+    source = table_path(folder, "runs")
+    schema = spark.read.parquet(source).schema
+    base = scratch_dir(spark, "runs_upsert")
+    query = RS.start_runs_upsert(RS.runs_stream(spark, folder, schema, pattern="runs.parquet", files_per_batch=1), f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return RS.latest_by_key(spark, f"{base}/table", "run_id", schema.fieldNames())
+
+
+def streaming_retention_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-agent usage state kept from the runs stream, joined with the static agents."""
+    source = table_path(folder, "runs")
+    schema = spark.read.parquet(source).schema
+    base = scratch_dir(spark, "agent_usage")
+    query = RS.start_agent_usage(RS.runs_stream(spark, folder, schema, pattern="runs.parquet", files_per_batch=1), f"{base}/state", f"{base}/checkpoint")
+    query.awaitTermination()
+    usage = RS.latest_by_key(spark, f"{base}/state", "agent_id", ["agent_id", "first_run_at", "last_run_at", "run_count"])
+    return RS.usage_flags(Tables(spark, folder).agents, usage)
+
+
+def call_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Root call, depth and chain size of every call, following parent pointers."""
+    return G.call_chain_roots(Tables(spark, folder).calls)

@@ -665,6 +665,43 @@ FEATURES = {
     "quartile_bin_counts": QUARTILE_BIN_COUNTS,
 }
 
+
+# ---------------------------------------------------------------- streams and chains
+
+RUNS_UPSERT = "SELECT DISTINCT ON (run_id) * FROM runs"
+
+STREAMING_RETENTION_FLAGS = """
+WITH a AS (SELECT DISTINCT ON (agent_id) agent_id, agent_created_at FROM agents),
+u AS (SELECT agent_id, min(run_started_at) AS first_run_at, max(run_started_at) AS last_run_at, count(DISTINCT run_id) AS run_count
+      FROM runs WHERE agent_id IS NOT NULL GROUP BY agent_id)
+SELECT a.agent_id, u.first_run_at, u.last_run_at, coalesce(u.run_count, 0) AS run_count,
+       CAST(CASE WHEN u.last_run_at >= a.agent_created_at + INTERVAL 7 DAY THEN 1 ELSE 0 END AS INTEGER) AS has_usage_after_7d
+FROM a LEFT JOIN u USING (agent_id)
+"""
+
+CALL_CHAIN_ROOTS = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT ON (agent_tool_id) agent_tool_id, parent_agent_tool_id FROM calls),
+lnk AS (
+  SELECT n.agent_tool_id,
+         CASE WHEN n.parent_agent_tool_id IN (SELECT agent_tool_id FROM nodes) THEN n.parent_agent_tool_id END AS parent
+  FROM nodes n),
+walk(start, cur, depth) AS (
+  SELECT agent_tool_id, agent_tool_id, 0 FROM lnk
+  UNION ALL
+  SELECT w.start, l.parent, w.depth + 1 FROM walk w JOIN lnk l ON l.agent_tool_id = w.cur
+  WHERE l.parent IS NOT NULL AND w.depth < 200),
+roots AS (SELECT w.start, w.cur AS root, w.depth FROM walk w JOIN lnk l ON l.agent_tool_id = w.cur WHERE l.parent IS NULL),
+sized AS (SELECT root, count(*) AS chain_size FROM roots GROUP BY root)
+SELECT n.agent_tool_id, r.root AS root_agent_tool_id, CAST(r.depth AS INTEGER) AS depth, s.chain_size
+FROM nodes n LEFT JOIN roots r ON r.start = n.agent_tool_id LEFT JOIN sized s ON s.root = r.root
+"""
+
+STREAMS = {
+    "runs_upsert": RUNS_UPSERT,
+    "streaming_retention_flags": STREAMING_RETENTION_FLAGS,
+    "call_chain_roots": CALL_CHAIN_ROOTS,
+}
+
 def reference_sql() -> dict[str, str]:
     """Job name to its SQL statement."""
     return {
@@ -699,4 +736,5 @@ def reference_sql() -> dict[str, str]:
         "dimension_one_hot": DIMENSION_ONE_HOT,
         **EXTRA,
         **FEATURES,
+        **STREAMS,
     }
