@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 # Timestamps are written and read with microseconds so that a CSV round trip is exact.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# The CSV dialect of the exports: a double quote both quotes and escapes, cells may span lines.
+# The CSV dialect of the exports: a double quote both quotes and escapes, cells may span lines,
+# and spaces around a cell are part of its value.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -19,6 +20,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "maxCharsPerColumn": str(2 * 1024 * 1024),
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

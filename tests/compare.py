@@ -60,10 +60,19 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same(spark_df, con, sql, label=""):
-    got = normalized(spark_rows(spark_df))
+def _blank_to_none(rows):
+    return [tuple(None if v == "" else v for v in r) for r in rows]
+
+
+def assert_same(spark_df, con, sql, label="", empty_is_null=False):
+    """Same columns and the same multiset of rows; floats within a relative 1e-6."""
+    got_rows = spark_rows(spark_df)
     rel = con.sql(sql)
-    want = normalized(rel.fetchall())
+    want_rows = rel.fetchall()
+    if empty_is_null:
+        got_rows, want_rows = _blank_to_none(got_rows), _blank_to_none(want_rows)
+    got = normalized(got_rows)
+    want = normalized(want_rows)
     assert spark_df.columns == list(rel.columns), f"{label}: columns {spark_df.columns} != {rel.columns}"
     if not close(got, want):
         missing = [r for r in want if r not in got][:5]
