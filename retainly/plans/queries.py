@@ -21,6 +21,7 @@ from retainly.operators import metrics as M
 from retainly.operators import profile as P
 from retainly.operators import typed as T
 from retainly.operators import ranking as R
+from retainly.operators import readout as RO
 from retainly.operators import segments as S
 from retainly.operators import usage as U
 from retainly.plans import analysis as A
@@ -537,6 +538,30 @@ def top_prompts_per_value(spark: SparkSession, folder: str) -> DataFrame:
     return ST.top_prompts_per_value(corr, vocab, READOUT_DIMENSIONS)
 
 
+def _correlation_labels(spark: SparkSession, t: Tables) -> DataFrame:
+    top, corr, vocab = _top_dimension(spark, t)
+    tools = ST.top_tools_per_value(top, vocab.where(F.col("feature_group") == "tools"), READOUT_DIMENSIONS)
+    prompts = ST.top_prompts_per_value(corr, vocab, READOUT_DIMENSIONS)
+    values = vocab.where((F.col("feature_group") == "prompts") & F.col("dimension").isin(*READOUT_DIMENSIONS)).select(
+        "dimension", F.col("feature").alias("classification_feature")
+    )
+    return RO.correlation_labels(values, tools, prompts)
+
+
+def correlation_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readout dimension value, text labels of its top correlated tools (by tool group)
+    and of other dimensions' values, for each sign."""
+    return _correlation_labels(spark, Tables(spark, folder))
+
+
+def dimension_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One readout row per dimension value: glossary description, segments, success rate and
+    the four correlation labels."""
+    t = Tables(spark, folder)
+    labels = _correlation_labels(spark, t)
+    return RO.dimension_report(S.dimension_crosstab(_classified(t)), t.dimension_glossary, labels, READOUT_DIMENSIONS)
+
+
 # ---------------------------------------------------------------- models and attributions
 
 
