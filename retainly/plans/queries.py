@@ -482,8 +482,13 @@ def tool_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Agent by tool matrix of per-run rates, zero-filled, one column per tool in sorted order."""
     cohort, rates = _cohort_tool_rates(Tables(spark, folder))
     tools = sorted(r.feature for r in rates.select("feature").distinct().collect())
-    wide = rates.groupBy("agent_id").pivot("feature", tools).agg(F.first("value"))
-    return cohort.select("agent_id").join(wide, "agent_id", "left").fillna(0.0, subset=tools).select("agent_id", *tools)
+    # Tools may differ only in case, which Spark's column lookup cannot tell apart, so the
+    # pivot runs on each tool's position in the sorted list and names are given at the end.
+    index = spark.createDataFrame(list(enumerate(tools)), "pos int, feature string")
+    positions = list(range(len(tools)))
+    wide = rates.join(F.broadcast(index), "feature").groupBy("agent_id").pivot("pos", positions).agg(F.first("value"))
+    joined = cohort.select("agent_id").join(wide, "agent_id", "left")
+    return joined.select("agent_id", *[F.coalesce(F.col(f"`{i}`"), F.lit(0.0)).alias(t) for i, t in enumerate(tools)])
 
 
 # ---------------------------------------------------------------- correlations
