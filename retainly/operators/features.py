@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +90,23 @@ def full_feature_matrix(cohort: DataFrame, runs: DataFrame, calls: DataFrame, cl
     return feature_matrix(parts)
 
 
+def agent_vectors(rows: DataFrame, matrix: DataFrame, features: list[str], value: str = "value") -> DataFrame:
+    """rows plus a dense `features` vector in `features` order from the long matrix, absent = 0.
+
+    Each agent's entries are gathered into a map bounded by the vocabulary, then read out in
+    vocabulary order.
+    """
+    idx = rows.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, idx int")
+    entries = (
+        matrix.join(F.broadcast(idx), "feature")
+        .groupBy(AGENT_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("idx", F.col(value).cast("double")))).alias("__m"))
+    )
+    positions = F.sequence(F.lit(0), F.lit(len(features) - 1))
+    dense = F.transform(positions, lambda i: F.coalesce(F.try_element_at(F.col("__m"), i), F.lit(0.0)))
+    return rows.join(entries, AGENT_KEY, "left").select(*rows.columns, array_to_vector(dense).alias("features"))
+
+
 def vocabulary(matrix: DataFrame) -> DataFrame:
     """(feature_group, dimension, feature): the distinct features of a matrix."""
     return matrix.select("feature_group", "dimension", "feature").distinct()

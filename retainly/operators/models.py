@@ -6,12 +6,16 @@ gathered (bounded by the vocabulary) into one dense vector in vocabulary order.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retainly.operators.features import agent_vectors
+
 AGENT_KEY = "agent_id"
 
 # Forest settings: 100 trees, depth at most 10, square-root feature subsets, seed 42.
@@ -32,22 +36,43 @@ def class_guard(labels: DataFrame, min_class: int = 10) -> bool:
     return min(row["pos"], row["neg"]) >= min_class
 
 
-def feature_index(spark: SparkSession, features: list[str]) -> DataFrame:
-    return spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, idx int")
-
-
 def assemble(labels: DataFrame, matrix: DataFrame, features: list[str], value: str = "value") -> DataFrame:
     """(agent_id, label, features vector): dense vectors in `features` order, absent = 0."""
-    spark = labels.sparkSession
-    idx = feature_index(spark, features)
-    entries = (
-        matrix.join(F.broadcast(idx), "feature")
-        .groupBy(AGENT_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("idx", F.col(value).cast("double")))).alias("m"))
-    )
-    positions = F.sequence(F.lit(0), F.lit(len(features) - 1))
-    dense = F.transform(positions, lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
-    return labels.join(entries, AGENT_KEY, "left").select(AGENT_KEY, "label", array_to_vector(dense).alias("features"))
+    return agent_vectors(labels.select(AGENT_KEY, "label"), matrix, features, value)
+
+
+# Dense model inputs are cut into partitions of about this many doubles (16 MB): small inputs
+# stay in one partition, so each optimizer pass is one task, and large ones spread out.
+CELLS_PER_PARTITION = 2_000_000
+
+
+def model_partitions(rows: int, width: int, cells: int = CELLS_PER_PARTITION) -> int:
+    """Partitions for rows x width dense doubles."""
+    return max(1, math.ceil(rows * max(width, 1) / cells))
+
+
+def standardize_vectors(data: DataFrame, stats: DataFrame, features: list[str]) -> DataFrame:
+    """data's feature vectors as z-scores from per-feature (feature, mean, deviation, constant).
+
+    The statistics hold one row per feature, so they are collected and inlined as arrays in
+    vocabulary order; features without statistics, constant ones and those with zero
+    deviation become 0.
+    """
+    by_name = {r["feature"]: r for r in stats.select("feature", "mean", "deviation", "constant").collect()}
+    means, devs = [], []
+    for f in features:
+        r = by_name.get(f)
+        flat = r is None or r["constant"] or not r["deviation"]
+        means.append(0.0 if flat else float(r["mean"]))
+        devs.append(0.0 if flat else float(r["deviation"]))
+    mean_arr = F.array(*[F.lit(v) for v in means])
+    dev_arr = F.array(*[F.lit(v) for v in devs])
+
+    def z(x, i):
+        dev = F.element_at(dev_arr, i + 1)
+        return F.when(dev == 0, F.lit(0.0)).otherwise((x - F.element_at(mean_arr, i + 1)) / dev)
+
+    return data.select(AGENT_KEY, "label", array_to_vector(F.transform(vector_to_array("features"), z)).alias("features"))
 
 
 def sorted_features(matrix: DataFrame) -> list[str]:

@@ -1,18 +1,19 @@
 """Rank-sum tests and Pearson correlations over long, zero-omitted features.
 
-Both are compositions of aggregates: the rank test works on a histogram of distinct values
-per feature (zeros added from the population size), and correlations on sparse co-moments
-summed per feature pair. Neither collects agents' values into one task.
+The rank test is a composition of aggregates over a histogram of distinct values per feature
+(zeros added from the population size); correlations tree-aggregate per-agent vectors with
+MLlib. Neither collects agents' values into one task.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainly.operators.features import feature_stats
+from retainly.operators.features import agent_vectors, feature_stats
 
 AGENT_KEY = "agent_id"
 
@@ -81,42 +82,35 @@ def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b
 def correlation_matrix(population: DataFrame, matrix: DataFrame) -> DataFrame:
     """(feature_a, feature_b, correlation): Pearson r of every ordered pair over the population.
 
-    Co-moments come from each agent's non-zero entries only (collected per agent, bounded by
-    the vocabulary), summed per pair with map-side combining. Pairs that never co-occur have
-    a co-moment of 0 and still get a row. Constant features give NULL, diagonal included.
-    r is rounded to 12 decimals, so features that are equal on every agent tie exactly in
-    rankings however their sums were ordered.
+    Each population agent becomes one vector over the vocabulary (absent entries 0), and
+    MLlib's Correlation tree-aggregates their co-moments into one vocabulary-square matrix;
+    no per-pair rows are ever produced. Constant features (smallest and largest value equal,
+    zeros counted) give NULL, diagonal included; the rest are clamped to [-1, 1] and rounded to
+    12 decimals, so features that are equal on every agent tie exactly in rankings.
     """
-    n = population.select(F.count(F.lit(1)).cast("double")).scalar()
+    spark = population.sparkSession
+    n = float(population.select(F.count(F.lit(1))).first()[0])
     scoped = matrix.join(population.select(AGENT_KEY), AGENT_KEY, "left_semi").select(AGENT_KEY, "feature", "value")
-    stats = feature_stats(scoped, n).select("feature", F.col("mean"), F.col("deviation"), "constant")
-    per_agent = scoped.groupBy(AGENT_KEY).agg(F.collect_list(F.struct("feature", "value")).alias("fs"))
-    pairs = per_agent.select(
-        F.inline(
-            F.flatten(
-                F.transform(
-                    "fs",
-                    lambda x: F.transform(
-                        "fs", lambda y: F.struct(x["feature"].alias("feature_a"), y["feature"].alias("feature_b"), (x["value"] * y["value"]).alias("xy"))
-                    ),
-                )
-            )
-        )
-    )
-    comoments = pairs.groupBy("feature_a", "feature_b").agg(F.sum("xy").alias("sxy"))
-    vocab = sorted(r.feature for r in stats.select("feature").collect())
-    sa = stats.select(F.col("feature").alias("feature_a"), F.col("mean").alias("ma"), F.col("deviation").alias("da"), F.col("constant").alias("ca"))
-    sb = stats.select(F.col("feature").alias("feature_b"), F.col("mean").alias("mb"), F.col("deviation").alias("db"), F.col("constant").alias("cb"))
-    grid = sa.select("*", F.explode(F.array(*[F.lit(f) for f in vocab])).alias("feature_b")).join(F.broadcast(sb), "feature_b")
-    joined = grid.join(comoments, ["feature_a", "feature_b"], "left")
-    cov = F.coalesce(F.col("sxy"), F.lit(0.0)) / n - F.col("ma") * F.col("mb")
-    raw = cov / (F.col("da") * F.col("db"))
-    r = (
-        F.when(F.col("ca") | F.col("cb") | (F.col("da") == 0) | (F.col("db") == 0), F.lit(None).cast("double"))
-        .when(F.col("feature_a") == F.col("feature_b"), F.lit(1.0))
-        .otherwise(F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)), 12))
-    )
-    return joined.select("feature_a", "feature_b", r.alias("correlation"))
+    stats = {r["feature"]: r for r in feature_stats(scoped, n).select("feature", "deviation", "constant").collect()}
+    vocab = sorted(stats)
+    schema = "feature_a string, feature_b string, correlation double"
+    if not vocab or n < 2:
+        return spark.createDataFrame([(a, b, None) for a in vocab for b in vocab], schema)
+    vectors = agent_vectors(population.select(AGENT_KEY).distinct(), scoped, vocab)
+    r = Correlation.corr(vectors, "features", "pearson").head()[0].toArray()
+    flat = [stats[f]["constant"] or not stats[f]["deviation"] for f in vocab]
+    rows = []
+    for i, a in enumerate(vocab):
+        for j, b in enumerate(vocab):
+            v = float(r[i, j])
+            if flat[i] or flat[j] or math.isnan(v):
+                value = None
+            elif i == j:
+                value = 1.0
+            else:
+                value = round(max(-1.0, min(1.0, v)), 12)
+            rows.append((a, b, value))
+    return spark.createDataFrame(rows, schema)
 
 
 def tag_groups(corr: DataFrame, vocab: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ every result stacked into one long table (result, feature, key, value).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,6 +40,9 @@ from retainly.sources.tables import Tables
 AGENT_KEY = "agent_id"
 RESULT_SCHEMA = "result string, feature string, key string, value double"
 
+# Rows handed to one attribution task.
+EXPLAIN_ROWS_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -147,19 +151,24 @@ def fit_and_explain(spark: SparkSession, md: ModelData, explain: bool = True) ->
         return None
     if not md.features:
         return None
+    n = md.labels.count()
+    parts = MD.model_partitions(n, len(md.features))
+    # Each optimizer pass is one Spark job, so model inputs use as few partitions as their size allows.
     scoped = md.matrix.join(md.labels.select(AGENT_KEY), AGENT_KEY, "left_semi")
-    data = stages.persist(spark, MD.assemble(md.labels, scoped, md.features), f"{spec.name}_vectors")
+    data = stages.persist(spark, MD.assemble(md.labels, scoped, md.features).repartition(parts), f"{spec.name}_vectors")
     forest = MD.fit_forest(data)
     importance = MD.importance_table(spark, forest, md.features)
-    z_long = FE.standardize(md.labels.select(AGENT_KEY), scoped).withColumnRenamed("z", "value")
-    z_data = MD.assemble(md.labels, z_long, md.features)
-    n = md.labels.count()
+    # Population z-scores (zeros included, divide by n) applied to the written vectors.
+    z_data = MD.standardize_vectors(data, FE.feature_stats(scoped, float(n)), md.features)
+    z_data = stages.persist(spark, z_data.repartition(parts), f"{spec.name}_z_vectors")
     logistic = MD.fit_logistic(z_data, n, max_iter=spec.max_iter)
     coefficients = MD.coefficient_table(spark, logistic, md.features)
     shap = None
     if explain:
         rows = data if spec.explain_all else FE.sample_n(data, spec.sample, 42)
-        rows = stages.persist(spark, rows, f"{spec.name}_explained")
+        n_rows = n if spec.explain_all else min(n, spec.sample)
+        # The kernel's cost per row is high, so explained rows are spread thin over tasks.
+        rows = stages.persist(spark, rows.repartition(max(1, math.ceil(n_rows / EXPLAIN_ROWS_PER_TASK))), f"{spec.name}_explained")
         pool = data if spec.explain_all else rows
         background_rows = FE.sample_n(pool, spec.background, 7)
         background = np.array([r["v"] for r in background_rows.select(vector_to_array("features").alias("v")).collect()], dtype=np.float64)
