@@ -3,7 +3,9 @@
 Pointer jumping: every unresolved call points at an ancestor and, in each round, jumps to
 its ancestor's ancestor, so chains of length L resolve in about log2(L) rounds of one join
 each. A round in which nothing resolves proves the remaining calls sit on or lead into a
-loop. Lineage is cut every round with a reliable checkpoint in the shared folder.
+loop. Resolved calls are written once to a table in the shared checkpoint folder; only the
+calls still open are carried (and checkpointed) from round to round, so each round writes
+in proportion to what is left, not to the whole table.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainly.session import checkpoint_dir
+from retainly.session import checkpoint_dir, scratch_dir
 
 
 def call_chain_roots(calls: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -20,7 +22,9 @@ def call_chain_roots(calls: DataFrame, max_rounds: int = 64) -> DataFrame:
     A call whose parent is NULL or names no call is a root (depth 0). Calls in or leading
     into a loop get NULL root, depth and chain size.
     """
-    checkpoint_dir(calls.sparkSession)
+    spark = calls.sparkSession
+    checkpoint_dir(spark)
+    resolved_path = scratch_dir(spark, "chain_roots")
     nodes = calls.select("agent_tool_id", "parent_agent_tool_id").dropDuplicates(["agent_tool_id"])
     ids = nodes.select(F.col("agent_tool_id").alias("parent_agent_tool_id"))
     linked = nodes.join(ids, "parent_agent_tool_id", "left_semi").select("agent_tool_id", F.col("parent_agent_tool_id").alias("ptr"))
@@ -34,29 +38,40 @@ def call_chain_roots(calls: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         .checkpoint()
     )
-    pending = state.where(~F.col("done")).count()
+    cols = ["agent_tool_id", "ptr", "depth"]
+    state.where(F.col("done")).select(*cols).write.mode("append").parquet(resolved_path)
+    open_rows = state.where(~F.col("done")).checkpoint()
+    pending = open_rows.count()
     for _ in range(max_rounds):
         if pending == 0:
             break
-        hop = state.select(
+        resolved = spark.read.parquet(resolved_path).withColumn("done", F.lit(True))
+        current = resolved.unionByName(open_rows)
+        hop = current.select(
             F.col("agent_tool_id").alias("ptr"), F.col("ptr").alias("next_ptr"), F.col("depth").alias("next_depth"), F.col("done").alias("next_done")
         )
-        open_rows = state.where(~F.col("done")).join(hop, "ptr", "left")
-        advanced = open_rows.select(
-            "agent_tool_id",
-            F.col("next_ptr").alias("ptr"),
-            (F.col("depth") + F.col("next_depth")).alias("depth"),
-            F.col("next_done").alias("done"),
+        advanced = (
+            open_rows.join(hop, "ptr", "left")
+            .select(
+                "agent_tool_id",
+                F.col("next_ptr").alias("ptr"),
+                (F.col("depth") + F.col("next_depth")).alias("depth"),
+                F.col("next_done").alias("done"),
+            )
+            .checkpoint()
         )
-        state = state.where(F.col("done")).unionByName(advanced).checkpoint()
-        still = state.where(~F.col("done")).count()
+        advanced.where(F.col("done")).select(*cols).write.mode("append").parquet(resolved_path)
+        open_rows = advanced.where(~F.col("done"))
+        still = open_rows.count()
         if still == pending:
             break
         pending = still
-    resolved = state.select(
-        "agent_tool_id",
-        F.when(F.col("done"), F.col("ptr")).alias("root_agent_tool_id"),
-        F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
+    done = spark.read.parquet(resolved_path).select(
+        "agent_tool_id", F.col("ptr").alias("root_agent_tool_id"), F.col("depth").cast("int").alias("depth")
+    )
+    looped = open_rows.select(
+        "agent_tool_id", F.lit(None).cast("string").alias("root_agent_tool_id"), F.lit(None).cast("int").alias("depth")
     )
-    sizes = resolved.where(F.col("root_agent_tool_id").isNotNull()).groupBy("root_agent_tool_id").agg(F.count(F.lit(1)).alias("chain_size"))
-    return resolved.join(sizes, "root_agent_tool_id", "left").select("agent_tool_id", "root_agent_tool_id", "depth", "chain_size")
+    result = done.unionByName(looped)
+    sizes = done.groupBy("root_agent_tool_id").agg(F.count(F.lit(1)).alias("chain_size"))
+    return result.join(sizes, "root_agent_tool_id", "left").select("agent_tool_id", "root_agent_tool_id", "depth", "chain_size")
