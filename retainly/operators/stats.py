@@ -19,8 +19,10 @@ AGENT_KEY = "agent_id"
 
 
 def erfc(x: Column) -> Column:
-    """Complementary error function, evaluated in the JVM by Apache Commons Math."""
-    return F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), x.cast("double")).cast("double")
+    """Complementary error function, evaluated in the JVM by Apache Commons Math; NULL stays
+    NULL (the reflected method takes a primitive double and rejects NULL)."""
+    x = x.cast("double")
+    return F.when(x.isNotNull(), F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), x).cast("double"))
 
 
 def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b: str = "failure", feature: str = "feature", value: str = "value") -> DataFrame:
@@ -75,7 +77,7 @@ def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b
             F.when(enough, F.col("u")).alias("u"),
             z.alias("z"),
         )
-        .withColumn("p_value", F.least(F.lit(1.0), erfc(F.abs(F.col("z")) / math.sqrt(2.0))))
+        .withColumn("p_value", F.when(F.col("z").isNotNull(), F.least(F.lit(1.0), erfc(F.abs(F.col("z")) / math.sqrt(2.0)))))
     )
 
 
