@@ -40,8 +40,9 @@ from retainly.sources.tables import Tables
 AGENT_KEY = "agent_id"
 RESULT_SCHEMA = "result string, feature string, key string, value double"
 
-# Rows handed to one attribution task.
-EXPLAIN_ROWS_PER_TASK = 64
+# Rows handed to one attribution task. The kernel's cost per task grows mostly with the
+# forest's leaves, so tasks take many rows and small sets are spread by tree groups instead.
+EXPLAIN_ROWS_PER_TASK = 512
 
 
 @dataclass(frozen=True)
@@ -141,10 +142,11 @@ class Fitted:
     data: ModelData
 
 
-def fit_and_explain(spark: SparkSession, md: ModelData, explain: bool = True) -> Fitted | None:
+def fit_and_explain(spark: SparkSession, md: ModelData, explain: bool = True, forest: bool = True, logistic: bool = True) -> Fitted | None:
     """Forest importance, logistic coefficients and tree attributions for one feature set.
 
-    Returns None when the class-size guard applies and fails.
+    Only the requested models are fitted (attributions need the forest); the others are left
+    as None. Returns None when the class-size guard applies and fails.
     """
     spec = md.spec
     if spec.guarded and not MD.class_guard(md.labels):
@@ -156,26 +158,28 @@ def fit_and_explain(spark: SparkSession, md: ModelData, explain: bool = True) ->
     # Each optimizer pass is one Spark job, so model inputs use as few partitions as their size allows.
     scoped = md.matrix.join(md.labels.select(AGENT_KEY), AGENT_KEY, "left_semi")
     data = stages.persist(spark, MD.assemble(md.labels, scoped, md.features).repartition(parts), f"{spec.name}_vectors")
-    forest = MD.fit_forest(data)
-    importance = MD.importance_table(spark, forest, md.features)
-    # Population z-scores (zeros included, divide by n) applied to the written vectors.
-    z_data = MD.standardize_vectors(data, FE.feature_stats(scoped, float(n)), md.features)
-    z_data = stages.persist(spark, z_data.repartition(parts), f"{spec.name}_z_vectors")
-    logistic = MD.fit_logistic(z_data, n, max_iter=spec.max_iter)
-    coefficients = MD.coefficient_table(spark, logistic, md.features)
-    shap = None
+    importance = coefficients = shap = None
+    model = None
+    if forest or explain:
+        model = MD.fit_forest(data)
+        importance = MD.importance_table(spark, model, md.features)
+    if logistic:
+        # Population z-scores (zeros included, divide by n) applied to the written vectors.
+        z_data = MD.standardize_vectors(data, FE.feature_stats(scoped, float(n)), md.features)
+        z_data = stages.persist(spark, z_data.repartition(parts), f"{spec.name}_z_vectors")
+        coefficients = MD.coefficient_table(spark, MD.fit_logistic(z_data, n, max_iter=spec.max_iter), md.features)
     if explain:
         rows = data if spec.explain_all else FE.sample_n(data, spec.sample, 42)
         n_rows = n if spec.explain_all else min(n, spec.sample)
-        # The kernel's cost per row is high, so explained rows are spread thin over tasks.
         rows = stages.persist(spark, rows.repartition(max(1, math.ceil(n_rows / EXPLAIN_ROWS_PER_TASK))), f"{spec.name}_explained")
         pool = data if spec.explain_all else rows
         background_rows = FE.sample_n(pool, spec.background, 7)
         background = np.array([r["v"] for r in background_rows.select(vector_to_array("features").alias("v")).collect()], dtype=np.float64)
         if background.size == 0:
             background = np.zeros((1, len(md.features)))
-        leaves = X.forest_leaves(spark, forest, len(md.features))
-        shap = X.shap_values(rows, background, leaves, forest.getNumTrees, md.features)
+        leaves = X.forest_leaves(spark, model, len(md.features))
+        groups = X.tree_groups(n_rows, EXPLAIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism, model.getNumTrees)
+        shap = X.shap_values(rows, background, leaves, model.getNumTrees, md.features, groups=groups)
         shap = stages.persist(spark, shap, f"{spec.name}_shap")
     return Fitted(importance, coefficients, shap, md)
 

@@ -570,20 +570,20 @@ def dimension_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- models and attributions
 
 
-def _fit(spark: SparkSession, folder: str, name: str, explain: bool = True):
+def _fit(spark: SparkSession, folder: str, name: str, explain: bool = True, forest: bool = True, logistic: bool = True):
     md = A.build_model_data(spark, Tables(spark, folder), A.FEATURE_SETS[name])
-    return A.fit_and_explain(spark, md, explain=explain)
+    return A.fit_and_explain(spark, md, explain=explain, forest=forest, logistic=logistic)
 
 
 def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importance of each prompt feature in a forest predicting success."""
-    fitted = _fit(spark, folder, "prompts", explain=False)
+    fitted = _fit(spark, folder, "prompts", explain=False, logistic=False)
     return fitted.importance if fitted else MD.empty(spark, "feature string, importance double")
 
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of a nearly unpenalized logistic regression on standardized prompt features."""
-    fitted = _fit(spark, folder, "prompts", explain=False)
+    fitted = _fit(spark, folder, "prompts", explain=False, forest=False)
     return fitted.coefficients if fitted else MD.empty(spark, "feature string, coefficient double")
 
 
@@ -600,13 +600,13 @@ SHAP_SCHEMA = "agent_id string, feature string, value double, shap double"
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per-agent, per-feature tree attributions of the full-feature forest on 500 sampled agents."""
-    fitted = _fit(spark, folder, "full")
+    fitted = _fit(spark, folder, "full", logistic=False)
     return fitted.shap if fitted else MD.empty(spark, SHAP_SCHEMA)
 
 
 def shap_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Signed and absolute mean attribution per feature of the full-feature forest."""
-    fitted = _fit(spark, folder, "full")
+    fitted = _fit(spark, folder, "full", logistic=False)
     if fitted is None:
         return MD.empty(spark, "feature string, mean_shap double, mean_abs_shap double")
     return X.shap_direction(fitted.shap)
@@ -614,7 +614,7 @@ def shap_direction(spark: SparkSession, folder: str) -> DataFrame:
 
 def shap_by_binary_value(spark: SparkSession, folder: str) -> DataFrame:
     """Mean attribution per binary feature at value 0 and 1 (full-feature forest)."""
-    fitted = _fit(spark, folder, "full")
+    fitted = _fit(spark, folder, "full", logistic=False)
     if fitted is None:
         return MD.empty(spark, "feature string, value double, mean_shap double, n_agents bigint")
     return X.shap_by_binary_value(fitted.shap)
@@ -622,7 +622,7 @@ def shap_by_binary_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def shap_by_quartile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean attribution per disjoint quartile bin of each tool rate in the tool model's sample."""
-    fitted = _fit(spark, folder, "tools")
+    fitted = _fit(spark, folder, "tools", logistic=False)
     if fitted is None:
         return MD.empty(spark, "feature string, value_bin string, mean_shap double, n_agents bigint")
     return A.shap_by_quartile(fitted.shap, "disjoint")

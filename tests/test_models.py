@@ -125,9 +125,11 @@ def test_tree_attributions_match_exact_shapley(spark, small_forest):
     rows = spark.createDataFrame(
         [(f"r{i}", Vectors.dense(r)) for i, r in enumerate(explained)], _schema(("agent_id", "string"), ("features", "vector"))
     )
-    got = shap_values(rows, background, leaves, model.getNumTrees, names).toPandas()
-    table = got.pivot(index="agent_id", columns="feature", values="shap").loc[[f"r{i}" for i in range(len(explained))], names]
-    np.testing.assert_allclose(table.to_numpy(), expected, atol=1e-9)
+    for groups in (1, 3):
+        got = shap_values(rows.repartition(2), background, leaves, model.getNumTrees, names, groups=groups).toPandas()
+        assert len(got) == len(explained) * k
+        table = got.pivot(index="agent_id", columns="feature", values="shap").loc[[f"r{i}" for i in range(len(explained))], names]
+        np.testing.assert_allclose(table.to_numpy(), expected, atol=1e-9)
 
     # Attributions add up to the prediction minus the mean background prediction.
     base = base_value(background, leaves, model.getNumTrees)
