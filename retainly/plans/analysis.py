@@ -80,7 +80,8 @@ class ModelData:
 
 def build_model_data(spark: SparkSession, t: Tables, spec: FeatureSet) -> ModelData:
     """Population, long features and labels of one feature set, written once and read back."""
-    cohort = C.success_cohort(t.agents, t.runs)
+    # The cohort and the population feed every feature part, so they are written first.
+    cohort = stages.persist(spark, C.success_cohort(t.agents, t.runs), f"{spec.name}_cohort")
     if spec.population == "classified":
         population = S.classified_agents(cohort, t.classifications)
     elif spec.population == "with_runs":
@@ -88,6 +89,7 @@ def build_model_data(spark: SparkSession, t: Tables, spec: FeatureSet) -> ModelD
         population = U.trigger_mix(counts).select(AGENT_KEY, "success_segment").distinct()
     else:
         population = cohort.select(AGENT_KEY, "success_segment")
+    population = stages.persist(spark, population, f"{spec.name}_population")
     parts = []
     if "trigger_mix" in spec.groups:
         mix = U.trigger_mix(U.trigger_counts(cohort, t.runs))
@@ -113,7 +115,6 @@ def build_model_data(spark: SparkSession, t: Tables, spec: FeatureSet) -> ModelD
             parts.append(FE.template_features(attrs))
         if "tools" in spec.groups:
             parts.append(FE.tool_features(U.agent_tool_rates(population, t.runs, t.calls)))
-    population = stages.persist(spark, population, f"{spec.name}_population")
     matrix = stages.persist(spark, FE.feature_matrix(parts).where(F.col(AGENT_KEY).isNotNull()), f"{spec.name}_matrix")
     labels = MD.labelled(population)
     if spec.rebalance:

@@ -497,6 +497,8 @@ def tool_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def _correlations(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(correlations, vocabulary, matrix), with the matrix and correlations written once."""
     population, matrix = _matrix(t)
+    # Both are read by several jobs (counts, statistics, vectors), so they are written once.
+    population = stages.persist(spark, population, "classified_population")
     matrix = stages.persist(spark, matrix, "feature_matrix")
     corr = stages.persist(spark, ST.correlation_matrix(population, matrix), "correlations")
     return corr, FE.vocabulary(matrix), matrix
