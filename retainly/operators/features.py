@@ -196,8 +196,38 @@ def value_histogram(values: DataFrame, population_size: DataFrame, feature: str
         feature, F.lit(0.0).alias(value), (F.col("n") - F.coalesce(F.col("nnz"), F.lit(0))).alias("count")
     )
     hist = nonzero.unionByName(zeros).where(F.col("count") > 0)
-    w = Window.partitionBy(feature).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return hist.withColumn("below", F.coalesce(F.sum("count").over(w), F.lit(0)))
+    return sum_below(hist, feature, value, "count", "below")
+
+
+def sum_below(df: DataFrame, part: str, order: str, col: str, out: str, ranges: int = 64) -> DataFrame:
+    """df plus `out`: the sum of `col` over the rows of the same `part` with a smaller `order`.
+
+    `order` must be distinct within a part (a histogram). A plain running-sum window would send
+    each part whole to one task, so a part that holds a third of all rows would stall; here
+    each part's values are cut into about `ranges` ranges at approximate quantiles (equal
+    values always fall in the same range, so the result is exact), range totals are summed in
+    order, and the running sum inside each range adds the rest. The cut points and the range
+    offsets hold at most (number of parts) x `ranges` rows, so both are broadcast.
+    """
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        cuts = df.groupBy(part).agg(F.percentile_approx(order, probs).alias("__cuts"))
+        tagged = df.join(F.broadcast(cuts), part).withColumn("__r", F.size(F.filter("__cuts", lambda c: c < F.col(order)))).drop("__cuts")
+    else:
+        tagged = df.withColumn("__r", F.lit(0))
+    before = Window.partitionBy(part).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy(part, "__r")
+        .agg(F.sum(col).alias("__t"))
+        .select(part, "__r", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
+    )
+    inside = Window.partitionBy(part, "__r").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        tagged.withColumn("__in", F.coalesce(F.sum(col).over(inside), F.lit(0)))
+        .join(F.broadcast(offsets), [part, "__r"])
+        .withColumn(out, F.col("__off") + F.col("__in"))
+        .drop("__r", "__off", "__in")
+    )
 
 
 def quantiles(hist: DataFrame, probs=(0.25, 0.5, 0.75), feature: str = "feature", value: str = "value") -> DataFrame:

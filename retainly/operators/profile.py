@@ -96,16 +96,25 @@ def numeric_profile(df: DataFrame) -> DataFrame:
     return stats.select(F.inline(rows)).where(F.col("n") > 0).select("column_name", "min", "max", "mean")
 
 
+# Hash buckets per column in the first round of top_values.
+TOP_VALUE_BUCKETS = 256
+
+
 def top_values(df: DataFrame, cols, k: int = 8) -> DataFrame:
     """(column_name, rank, value, n, n_groups): the k largest groups per column, NULL a group.
 
-    Ties go to the smaller value, NULL last. The rank filter lets Spark keep only k groups
-    per column in each task before the final ranking.
+    Ties go to the smaller value, NULL last. A column with many distinct values is not ranked
+    in one task: groups are first ranked within hash buckets of their value, keeping k per
+    bucket (the overall top k is among them), and only those survivors are ranked per column.
     """
     groups = _as_text_rows(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     n_groups = groups.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_groups"))
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
-    top = groups.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = (F.col("n").desc(), F.col("value").asc_nulls_last())
+    bucket = F.pmod(F.xxhash64("value"), F.lit(TOP_VALUE_BUCKETS))
+    in_bucket = Window.partitionBy("column_name", "__bucket").orderBy(*order)
+    survivors = groups.withColumn("__bucket", bucket).withColumn("__r", F.row_number().over(in_bucket)).where(F.col("__r") <= k)
+    w = Window.partitionBy("column_name").orderBy(*order)
+    top = survivors.drop("__bucket", "__r").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(n_groups, "column_name", "inner").select(
         "column_name", F.col("rank").cast("int"), "value", "n", "n_groups"
     )

@@ -13,7 +13,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainly.operators.features import agent_vectors, feature_stats
+from retainly.operators.features import agent_vectors, feature_stats, sum_below
 
 AGENT_KEY = "agent_id"
 
@@ -55,8 +55,7 @@ def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b
     )
     zeros = per_feature.select(feature, F.lit(0.0).alias(value), (n1 - F.col("nza")).alias("ca"), (n2 - F.col("nzb")).alias("cb"))
     hist = nonzero.unionByName(zeros).where((F.col("ca") > 0) | (F.col("cb") > 0))
-    below = Window.partitionBy(feature).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("cb_below", F.coalesce(F.sum("cb").over(below), F.lit(0.0)))
+    hist = sum_below(hist, feature, value, "cb", "cb_below")
     t = F.col("ca") + F.col("cb")
     sums = hist.groupBy(feature).agg(
         F.sum(F.col("ca") * (F.col("cb_below") + F.col("cb") / 2)).alias("u"),
