@@ -214,3 +214,21 @@ def test_rebalance_only_outside_the_bounds(spark):
     assert out.select("agent_id").distinct().count() == 400
     even = spark.createDataFrame([(f"a{i}", 1.0 if i < 300 else 0.0) for i in range(1000)], "agent_id string, label double")
     assert rebalance(even).count() == 1000
+
+
+def test_forest_predicts_held_out_agents(spark):
+    rng = np.random.default_rng(21)
+    n = 600
+    x = rng.integers(0, 2, size=(n, 6)).astype(float)
+    # Made-up label: success when two of the first three indicators are set, 5% flipped.
+    label = ((x[:, 0] + x[:, 1] + x[:, 2]) >= 2).astype(float)
+    flip = rng.random(n) < 0.05
+    label[flip] = 1 - label[flip]
+    rows = [(f"a{i}", float(label[i]), Vectors.dense(x[i])) for i in range(n)]
+    train = spark.createDataFrame(rows[:400], LABELLED)
+    test = spark.createDataFrame(rows[400:], LABELLED)
+    model = fit_forest(train, numTrees=30, maxDepth=5)
+    scored = model.transform(test).select(((F.col("prediction") >= 0.5).cast("double") == F.col("label")).alias("hit"))
+    accuracy = scored.select(F.avg(F.col("hit").cast("double"))).first()[0]
+    # The noise caps accuracy near 0.95; a forest that learned the rule clears 0.85.
+    assert accuracy > 0.85
