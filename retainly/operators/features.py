@@ -188,7 +188,8 @@ def value_histogram(values: DataFrame, population_size: DataFrame, feature: str
     """(feature, value, count, below) with the implicit zeros of each feature added.
 
     values holds only non-zero entries; population_size is (feature, n). The running count
-    `below` is a window over the distinct values of one feature, not over agents.
+    `below` runs over the distinct values of one feature, not over agents, and is split into
+    value ranges by sum_below so that no feature is counted whole in one task.
     """
     nonzero = values.where(F.col(value) != 0).groupBy(feature, value).agg(F.count(F.lit(1)).alias("count"))
     nnz = nonzero.groupBy(feature).agg(F.sum("count").alias("nnz"))
