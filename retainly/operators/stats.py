@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainly.operators.features import agent_vectors, feature_stats, sum_below
+from retainly.session import checkpoint_dir
 
 AGENT_KEY = "agent_id"
 
@@ -55,7 +56,10 @@ def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b
     )
     zeros = per_feature.select(feature, F.lit(0.0).alias(value), (n1 - F.col("nza")).alias("ca"), (n2 - F.col("nzb")).alias("cb"))
     hist = nonzero.unionByName(zeros).where((F.col("ca") > 0) | (F.col("cb") > 0))
-    hist = sum_below(hist, feature, value, "cb", "cb_below")
+    # The histogram (distinct values per feature) is read several times below; checkpointing
+    # it to the shared folder keeps the cohort and rates from being recomputed for each read.
+    checkpoint_dir(hist.sparkSession)
+    hist = sum_below(hist.checkpoint(), feature, value, "cb", "cb_below")
     t = F.col("ca") + F.col("cb")
     sums = hist.groupBy(feature).agg(
         F.sum(F.col("ca") * (F.col("cb_below") + F.col("cb") / 2)).alias("u"),
