@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,13 +34,15 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster in spark.checkpoint.dir.
 
-    Only when the session names none (local tests) is a fresh folder made and set, so that
-    checkpoint() can cut lineage and survive the loss of an executor.
+    A local session that names none gets a fresh folder, so that checkpoint() can cut lineage.
+    On a cluster the executors could not see such a folder, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
+        return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if master.startswith("local-cluster") or not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="retainly-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -48,17 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint folder for tables a job writes between stages."""
-    base = checkpoint_dir(spark)
-    if base.startswith("/") or base.startswith("file:"):
-        path = tempfile.mkdtemp(prefix=f"{name}-", dir=base.removeprefix("file:"))
-        return path
-    import uuid
+    """A new folder name under the checkpoint folder for tables a job writes between stages.
 
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def ensure_dir(path: str) -> str:
-    if not path.startswith(("s3", "gs:", "hdfs:", "abfs")):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    Only a name is made: the folder appears when Spark writes to it, on whatever store it is.
+    """
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
