@@ -1,0 +1,20 @@
+"""Tables that a job writes between its steps, in the checkpoint folder all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from retainly.session import scratch_dir
+from retainly.sources.io import write_parquet
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """df as a Parquet table read back: computed once, and safe from the loss of an executor."""
+    path = scratch_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def split_by_input(df: DataFrame, per_core: int = 1) -> int:
+    """Partitions for a shuffle that is asked for by number: as many as the session's own shuffles have."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), per_core)
