@@ -14,7 +14,3 @@ def written(df: DataFrame, name: str) -> DataFrame:
     write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-def split_by_input(df: DataFrame, per_core: int = 1) -> int:
-    """Partitions for a shuffle that is asked for by number: as many as the session's own shuffles have."""
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), per_core)

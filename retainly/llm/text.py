@@ -25,9 +25,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _spaces() -> np.ndarray:
-    table = np.zeros(256, bool)
-    table[[0x20, *range(0x09, 0x0E)]] = True
+def byte_classes(*groups: bytes, rest: int = 0) -> np.ndarray:
+    """Class of every byte: 1 for the first group, 2 for the second and so on, `rest` for all others."""
+    table = np.full(256, rest, np.uint8)
+    for number, group in enumerate(groups, 1):
+        table[np.frombuffer(group, np.uint8)] = number
     return table
 
 
@@ -35,12 +37,13 @@ def _byte_values(fold_case: bool) -> np.ndarray:
     codes = np.arange(256, dtype=np.uint64)
     if fold_case:
         codes[65:91] += np.uint64(32)
-    values = mix((codes + np.uint64(1)) * np.uint64(_BASE)) | np.uint64(1)
-    values[SPACE] = 0
-    return values
+    return mix((codes + np.uint64(1)) * np.uint64(_BASE)) | np.uint64(1)
 
 
-SPACE = _spaces()
+_SPACES = bytes([0x20, *range(0x09, 0x0E)])
+SPACE = byte_classes(_SPACES).astype(bool)
+#: Bytes that are part of words; class 0 separates them.
+WORDS = byte_classes(bytes(set(range(256)) - set(_SPACES)))
 _VALUES = {True: _byte_values(True), False: _byte_values(False)}
 
 
@@ -79,23 +82,24 @@ def _chunk_end(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
     return stop
 
 
-def word_hashes(texts, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts, fold_case: bool = True, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and where each text's words begin in them.
 
-    The second array has one entry more than there are texts. fold_case maps A-Z to a-z.
+    The second array has one entry more than there are texts. fold_case maps A-Z to a-z. With
+    other classes a word is a run of bytes of one class, and class 0 belongs to no word.
     """
     offsets, data = utf8_buffers(texts)
-    values, hashes, starts, begin = _VALUES[fold_case], [], [], 0
+    values, hashes, starts, begin = np.where(classes > 0, _VALUES[fold_case], 0), [], [], 0
     while begin < len(data):
         end = _chunk_end(data, offsets, begin + CHUNK_BYTES)
         part = data[begin:end]
-        after_space = np.empty(len(part), bool)
-        after_space[0] = True
-        space = SPACE[part]
-        after_space[1:] = space[:-1]
+        kinds = classes[part]
+        changed = np.empty(len(part), bool)
+        changed[0] = True
+        np.not_equal(kinds[1:], kinds[:-1], out=changed[1:])
         first, last = np.searchsorted(offsets, (begin, end))
-        after_space[offsets[first:last] - begin] = True
-        at = np.flatnonzero(after_space & ~space)
+        changed[offsets[first:last] - begin] = True
+        at = np.flatnonzero(changed & (kinds > 0))
         if len(at):
             lengths = np.diff(at, append=len(part))
             place = np.arange(at[0], len(part)) - np.repeat(at, lengths)
