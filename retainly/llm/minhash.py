@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from retainly.llm.text import mix, pair_hashes, word_hashes
 BANDS, ROWS = 25, 5
 CHUNK = 512
 PARTNERS = 6
+#: Places of the bitmap that picks the texts to check.
+BITMAP = 1 << 22
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64(0xFFFFFFFF)
 SALTS = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * GOLDEN
@@ -118,41 +121,42 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa
 
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of each chunk: the best partners of every member, and a forest of best links.
+    """Candidate pairs of each chunk: a tree of its likeliest links, and the best partners of every member.
 
-    The forest joins the whole chunk along its likeliest links, so members that are alike only
-    through a third one are joined through it.
+    The tree joins the whole chunk, so members that are alike only through a third one are
+    joined through it. Pairs that are in no chunk's tree are needed only where that is not enough.
     """
-    firsts, seconds = [], []
+    found: list[tuple[int, int, bool]] = []
     for group in groups_of(batches, ["band", "chunk"]):
         n = group.num_rows
         if n < 2:
             continue
         ids = group.column("doc_id").to_numpy()
         signs = np.frombuffer(b"".join(group.column("sign").to_pylist()), np.uint8).reshape(n, -1)
-        alike = np.empty((n, n), np.int16)
-        for i in range(n):
-            alike[i] = (signs == signs[i]).sum(1)
+        alike = np.stack([(signs == sign).sum(1) for sign in signs]).astype(np.int16)
         np.fill_diagonal(alike, -1)
-        pairs = set()
-        for i, j in zip(np.repeat(np.arange(n), min(PARTNERS, n)), np.argsort(-alike, 1, kind="stable")[:, :PARTNERS].ravel()):
-            pairs.add((i, j))
+        pairs = {}
         best, via, outside = alike[0].copy(), np.zeros(n, np.int64), np.ones(n, bool)
         outside[0] = False
         for _ in range(n - 1):
             j = int(np.where(outside, best, -2).argmax())
-            pairs.add((int(via[j]), j))
+            pairs[min(via[j], j), max(via[j], j)] = True
             outside[j] = False
             nearer = alike[j] > best
             best[nearer], via[nearer] = alike[j][nearer], j
-        for i, j in pairs:
-            if alike[i, j] >= LIKELY * signs.shape[1]:
-                firsts.append(min(ids[i], ids[j]))
-                seconds.append(max(ids[i], ids[j]))
-        if len(firsts) > 50_000:
-            yield pa.RecordBatch.from_arrays([pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64())], ["a", "b"])
-            firsts, seconds = [], []
-    yield pa.RecordBatch.from_arrays([pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64())], ["a", "b"])
+        for i, row in enumerate(np.argsort(-alike, 1, kind="stable")[:, :PARTNERS]):
+            for j in row[row != i]:
+                pairs.setdefault((min(i, j), max(i, j)), False)
+        found += [(min(ids[i], ids[j]), max(ids[i], ids[j]), tree) for (i, j), tree in pairs.items() if alike[i, j] >= LIKELY * signs.shape[1]]
+        if len(found) > 50_000:
+            yield _pair_batch(found)
+            found = []
+    yield _pair_batch(found)
+
+
+def _pair_batch(found: list[tuple[int, int, bool]]) -> pa.RecordBatch:
+    a, b, tree = zip(*found) if found else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(tree, pa.bool_())], ["a", "b", "tree"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +171,31 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of texts whose doc_id is in ids, without a shuffle of all other texts.
+
+    The hashes of the ids fill a bitmap of fixed size, which lets few other rows through while
+    it is sparse. The join after it decides; a full bitmap would only leave it more work.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP)).cast("int")
+    hit = np.zeros(BITMAP, bool)
+    hit[ids.select(place.alias("place")).distinct().toArrow().column(0).to_numpy()] = True
+    packed = np.packbits(hit)
+
+    @F.pandas_udf("boolean")
+    def wanted(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((packed[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return texts.where(wanted(place)).join(ids, "doc_id", "left_semi")
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The candidate pairs whose full shingle sets are alike enough."""
+    both = pairs.join(sets.selectExpr("doc_id AS a", "elements AS x"), "a").join(sets.selectExpr("doc_id AS b", "elements AS y"), "b")
+    return both.select("a", "b", "x", "y").mapInArrow(_confirmed, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of docs (doc_id, text, ...).
 
@@ -176,20 +205,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = written(texts.mapInArrow(_signed, "doc_id long, n_shingles long, set_key long, sign binary, bands array<long>"), "signatures")
     filled = signed.where("n_shingles > 0")
-    classes = written(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies")), "classes")
+    classes = written(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("class_id")), "classes")
 
     bands = filled.join(classes.selectExpr("class_id AS doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     chunk = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("members") / CHUNK))
     members = bands.join(shared, "band").select("doc_id", "band", chunk.alias("chunk"))
     members = members.join(filled.select("doc_id", "sign"), "doc_id").repartition("band", "chunk").sortWithinPartitions("band", "chunk", "doc_id")
-    pairs = written(members.mapInArrow(_partners, "a long, b long").distinct(), "candidates")
+    pairs = members.mapInArrow(_partners, "a long, b long, tree boolean").groupBy("a", "b").agg(F.max("tree").alias("tree"))
+    pairs = written(pairs, "candidates")
 
     ends = pairs.selectExpr("a AS doc_id").union(pairs.selectExpr("b AS doc_id")).distinct()
-    sets = written(texts.join(ends, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, elements binary"), "shingle_sets")
-    both = pairs.join(sets.selectExpr("doc_id AS a", "elements AS x"), "a").join(sets.selectExpr("doc_id AS b", "elements AS y"), "b")
-    links = both.select("a", "b", "x", "y").mapInArrow(_confirmed, "a long, b long")
-    found = components(links)
+    sets = written(_texts_of(texts, ends).mapInArrow(_sets, "doc_id long, elements binary"), "shingle_sets")
+    links = written(_links(pairs.where("tree"), sets), "tree_links")
+    joined = components(links)
+    apart = pairs.where("NOT tree").select("a", "b")
+    for end in "ab":
+        apart = apart.join(joined.selectExpr(f"node AS {end}", f"component AS of_{end}"), end, "left")
+    apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    found = components(links.union(_links(apart, sets)))
 
     groups = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select("set_key", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "set_key").join(groups, ["set_key", "n_shingles"], "left")
