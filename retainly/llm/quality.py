@@ -147,19 +147,19 @@ def train(docs: DataFrame, labels: DataFrame, where: Column | None = None, rows:
     return fit(np.concatenate([*parts, np.zeros(0, np.uint16)]).astype(np.int64), starts, sample.column("label").to_numpy())
 
 
-def with_quality(docs: DataFrame, model: QualityModel, keep: list[str] | None = None) -> DataFrame:
-    """docs, or its columns in `keep`, with quality_score: the probability of label 1.
+def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """docs with quality_score: the probability of label 1.
 
     Null and empty texts get the score of a text without words. A column quality_score of docs
     is replaced. An empty table gives an empty result.
     """
-    return with_scores(docs, lambda texts: {"quality_score": model.scores(texts)}, ["quality_score"], keep)
+    return with_scores(docs, lambda texts: {"quality_score": model.scores(texts)}, ["quality_score"])
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document; a fixed third of the ids is kept out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    scored = with_quality(docs, train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~held_out), keep=["doc_id"])
+    scored = with_quality(docs, train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~held_out))
     score = F.col("quality_score")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +22,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, w
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
 
 
-def with_scores(docs: DataFrame, scores: Callable[[pa.Array], dict[str, np.ndarray]], names: list[str], keep: list[str] | None = None) -> DataFrame:
-    """docs (or its columns in `keep`) with double columns computed from whole texts.
+def with_scores(docs: DataFrame, scores: Callable[[pa.Array], dict[str, np.ndarray]], names: list[str]) -> DataFrame:
+    """docs with double columns computed from whole texts; columns that have these names are replaced.
 
-    Columns of docs that have one of the new names are replaced. No row is dropped or added.
+    Only the texts go to Python. No row is dropped or added.
     """
-    taken = {name.lower() for name in names}
-    kept = [name for name in keep or docs.columns if name.lower() not in taken]
-    rows = docs.select(*kept, F.col("text").cast("string").alias("_text"))
+    kind = T.StructType([T.StructField(name, T.DoubleType()) for name in names])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = scores(batch.column(len(kept)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(found[name], pa.float64()) for name in names)], [*kept, *names])
+    @F.arrow_udf(kind)
+    def scored(texts: pa.Array) -> pa.Array:
+        found = scores(texts)
+        return pa.StructArray.from_arrays([pa.array(found[name], pa.float64()) for name in names], names)
 
-    fields = [T.StructField(name, T.DoubleType()) for name in names]
-    return rows.mapInArrow(scored, T.StructType([*rows.schema.fields[:-1], *fields]))
+    taken = {name.lower() for name in names}
+    kept = [f"`{name}`" for name in docs.columns if name.lower() not in taken]
+    found = docs.select(*kept, scored(F.col("text").cast("string")).alias("_scores"))
+    return found.select(*kept, *(F.col(f"_scores.{name}").alias(name) for name in names))

@@ -129,17 +129,17 @@ def train(docs: DataFrame, labels: DataFrame, where: Column | None = None, rows:
     return fit(places, starts, grades)
 
 
-def with_toxicity(docs: DataFrame, model: SeverityModel, keep: list[str] | None = None) -> DataFrame:
-    """docs, or its columns in `keep`, with toxicity (probability of any grade above 0) and severity (expected grade).
+def with_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """docs with toxicity (probability of any grade above 0) and severity (expected grade).
 
     Null and empty texts get the values of a text without words. Columns of docs with these
     names are replaced. An empty table gives an empty result.
     """
-    return with_scores(docs, model.scores, ["toxicity", "severity"], keep)
+    return with_scores(docs, model.scores, ["toxicity", "severity"])
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity, expected severity and verdict of every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    scored = with_toxicity(docs, train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), keep=["doc_id"])
+    scored = with_toxicity(docs, train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return scored.select("doc_id", "toxicity", "severity", (F.col("toxicity") >= 0.5).alias("toxic"))
