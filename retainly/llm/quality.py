@@ -36,8 +36,15 @@ _RUNS = byte_classes(
 
 
 def runs(texts) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every run of every text, and where each text's runs begin."""
+    """Bucket of every run of every text, and where each text's runs begin.
+
+    A run that repeats one of the three before it counts as a repetition, whatever it says.
+    """
     hashes, starts = word_hashes(texts, fold_case=False, classes=_RUNS)
+    repeated = np.zeros(len(hashes), bool)
+    for back in (1, 2, 3):
+        repeated[back:] |= hashes[back:] == hashes[:-back]
+    hashes[repeated] = 0
     return (hashes % np.uint64(BUCKETS)).astype(np.int64), starts
 
 
