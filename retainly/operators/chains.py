@@ -3,75 +3,92 @@
 Pointer jumping: every unresolved call points at an ancestor and, in each round, jumps to
 its ancestor's ancestor, so chains of length L resolve in about log2(L) rounds of one join
 each. A round in which nothing resolves proves the remaining calls sit on or lead into a
-loop. Resolved calls are written once to a table in the shared checkpoint folder; only the
-calls still open are carried (and checkpointed) from round to round, so each round writes
-in proportion to what is left, not to the whole table.
+loop. Only calls that some other call names as its parent can be jumped to, so each round
+joins the calls still open with those few, not with the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainly.session import checkpoint_dir, scratch_dir
+from retainly.session import scratch_dir
+from retainly.sources.io import write_parquet
+from retainly.sources.tables import unique_rows
+
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def call_chain_roots(calls: DataFrame, max_rounds: int = 64) -> DataFrame:
+
+def call_chain_roots(calls: DataFrame) -> DataFrame:
     """(agent_tool_id, root_agent_tool_id, depth, chain_size) for every distinct call.
 
     A call whose parent is NULL or names no call is a root (depth 0). Calls in or leading
     into a loop get NULL root, depth and chain size.
     """
-    spark = calls.sparkSession
-    checkpoint_dir(spark)
-    resolved_path = scratch_dir(spark, "chain_roots")
-    nodes = calls.select("agent_tool_id", "parent_agent_tool_id").dropDuplicates(["agent_tool_id"])
-    ids = nodes.select(F.col("agent_tool_id").alias("parent_agent_tool_id"))
-    linked = nodes.join(ids, "parent_agent_tool_id", "left_semi").select("agent_tool_id", F.col("parent_agent_tool_id").alias("ptr"))
-    state = (
-        nodes.join(linked, "agent_tool_id", "left")
-        .select(
+    nodes = unique_rows(calls, "agent_tool_id", "parent_agent_tool_id")
+    named = nodes.where("parent_agent_tool_id IS NOT NULL").select(F.col("parent_agent_tool_id").alias("id")).distinct()
+    ids = named.join(nodes.select(F.col("agent_tool_id").alias("id")), "id", "left_semi")
+    parents = ids.select(F.col("id").alias("parent_agent_tool_id"), F.lit(True).alias("linked"))
+    state = nodes.join(parents, "parent_agent_tool_id", "left").join(ids.select(F.col("id").alias("agent_tool_id"), F.lit(True).alias("is_parent")), "agent_tool_id", "left")
+    linked = F.coalesce("linked", F.lit(False))
+    state = _written(
+        state.select(
             "agent_tool_id",
-            F.coalesce(F.col("ptr"), F.col("agent_tool_id")).alias("ptr"),
-            F.when(F.col("ptr").isNull(), 0).otherwise(1).alias("depth"),
-            F.col("ptr").isNull().alias("done"),
-        )
-        .checkpoint()
+            F.when(linked, F.col("parent_agent_tool_id")).otherwise(F.col("agent_tool_id")).alias("ptr"),
+            linked.cast("int").alias("depth"),
+            (~linked).alias("done"),
+            F.coalesce("is_parent", F.lit(False)).alias("is_parent"),
+        ),
+        "chain_links",
     )
-    cols = ["agent_tool_id", "ptr", "depth"]
-    state.where(F.col("done")).select(*cols).write.mode("append").parquet(resolved_path)
-    open_rows = state.where(~F.col("done")).checkpoint()
+    resolved, open_rows, targets = [state.where("done")], state.where("NOT done"), state.where("is_parent")
     pending = open_rows.count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
-        resolved = spark.read.parquet(resolved_path).withColumn("done", F.lit(True))
-        current = resolved.unionByName(open_rows)
-        hop = current.select(
-            F.col("agent_tool_id").alias("ptr"), F.col("ptr").alias("next_ptr"), F.col("depth").alias("next_depth"), F.col("done").alias("next_done")
-        )
-        advanced = (
-            open_rows.join(hop, "ptr", "left")
-            .select(
-                "agent_tool_id",
-                F.col("next_ptr").alias("ptr"),
-                (F.col("depth") + F.col("next_depth")).alias("depth"),
-                F.col("next_done").alias("done"),
-            )
-            .checkpoint()
+    while pending:
+        hop = targets.select(F.col("agent_tool_id").alias("ptr"), F.col("ptr").alias("next_ptr"), F.col("depth").alias("next_depth"), F.col("done").alias("next_done"))
+        advanced = open_rows.join(hop, "ptr").select(
+            "agent_tool_id", F.col("next_ptr").alias("ptr"), (F.col("depth") + F.col("next_depth")).alias("depth"), F.col("next_done").alias("done"), "is_parent"
         )
-        advanced.where(F.col("done")).select(*cols).write.mode("append").parquet(resolved_path)
-        open_rows = advanced.where(~F.col("done"))
+        advanced = _written(advanced, "chain_jumps")
+        resolved.append(advanced.where("done"))
+        open_rows = advanced.where("NOT done")
+        targets = _written(targets.where("done").unionByName(advanced.where("is_parent")), "chain_targets")
         still = open_rows.count()
         if still == pending:
             break
         pending = still
-    done = spark.read.parquet(resolved_path).select(
-        "agent_tool_id", F.col("ptr").alias("root_agent_tool_id"), F.col("depth").cast("int").alias("depth")
-    )
-    looped = open_rows.select(
-        "agent_tool_id", F.lit(None).cast("string").alias("root_agent_tool_id"), F.lit(None).cast("int").alias("depth")
-    )
-    result = done.unionByName(looped)
+    done = reduce(DataFrame.unionByName, resolved).select("agent_tool_id", F.col("ptr").alias("root_agent_tool_id"), "depth")
+    looped = open_rows.select("agent_tool_id", F.lit(None).cast("string").alias("root_agent_tool_id"), F.lit(None).cast("int").alias("depth"))
     sizes = done.groupBy("root_agent_tool_id").agg(F.count(F.lit(1)).alias("chain_size"))
-    return result.join(sizes, "root_agent_tool_id", "left").select("agent_tool_id", "root_agent_tool_id", "depth", "chain_size")
+    return done.unionByName(looped).join(sizes, "root_agent_tool_id", "left").select("agent_tool_id", "root_agent_tool_id", "depth", "chain_size")
+
+
+def depth_profile(cohort: DataFrame, calls: DataFrame, chains: DataFrame) -> DataFrame:
+    """Calls per segment, chain depth and attempt number, with their agents and share of the segment."""
+    own = unique_rows(calls, "agent_tool_id", "agent_id", "call_attempt_number").join(chains.select("agent_tool_id", "depth"), "agent_tool_id")
+    keys = ["depth", "call_attempt_number"]
+    per_agent = own.groupBy("agent_id", *keys).agg(F.count(F.lit(1)).alias("n")).join(cohort.select("agent_id", "success_segment"), "agent_id")
+    counts = per_agent.groupBy("success_segment", *keys).agg(F.sum("n").alias("calls"), F.count(F.lit(1)).alias("agents"))
+    total = F.sum("calls").over(Window.partitionBy("success_segment"))
+    return counts.select("success_segment", *keys, "calls", "agents", (F.col("calls") / total).alias("call_share"))
+
+
+def chain_success(cohort: DataFrame, calls: DataFrame, chains: DataFrame) -> DataFrame:
+    """Per tool and segment, the share of root calls whose chain ends in a successful call.
+
+    The last call is the deepest one; ties go to the later invocation, then to the higher id.
+    """
+    linked = chains.where("root_agent_tool_id IS NOT NULL").select("agent_tool_id", "root_agent_tool_id", "depth")
+    success = F.coalesce(F.lower(F.trim("is_success")) == "true", F.lit(False)).alias("success")
+    outcomes = unique_rows(calls, "agent_tool_id", "invocation_order", "is_success").join(linked, "agent_tool_id")
+    last = outcomes.groupBy(F.col("root_agent_tool_id").alias("agent_tool_id")).agg(F.max(F.struct("depth", "invocation_order", "agent_tool_id", success)).alias("last"))
+    roots = unique_rows(calls, "agent_tool_id", "agent_id", "call_type", "call_name").where("call_type = 'tool' AND trim(call_name) != ''")
+    per_agent = roots.join(last, "agent_tool_id").groupBy("agent_id", "call_name").agg(F.count(F.lit(1)).alias("n"), F.count_if("last.success").alias("good"))
+    counts = per_agent.join(cohort.select("agent_id", "success_segment"), "agent_id").groupBy("call_name", "success_segment")
+    out = counts.agg(F.sum("n").alias("root_calls"), F.sum("good").alias("successful_chains"))
+    return out.withColumn("success_share", F.col("successful_chains") / F.col("root_calls"))

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainly.sources.tables import SEGMENTS
+from retainly.sources.tables import SEGMENTS, unique_rows
 
 AGENT_KEY = "agent_id"
 
 
 def agent_rows(agents: DataFrame, *cols: str) -> DataFrame:
     """One row per agent_id; repeated export rows are exact copies."""
-    return agents.select(AGENT_KEY, *cols).dropDuplicates([AGENT_KEY])
+    return unique_rows(agents, AGENT_KEY, *cols)
 
 
 def run_activity(runs: DataFrame) -> DataFrame:

@@ -137,7 +137,8 @@ def feature_stats(matrix: DataFrame, n: Column) -> DataFrame:
     per = matrix.groupBy("feature").agg(
         F.count(F.lit(1)).alias("nnz"),
         F.sum("value").alias("sx"),
-        F.sum(F.col("value") * F.col("value")).alias("sxx"),
+        F.avg("value").alias("own_mean"),
+        F.var_pop("value").alias("own_var"),
         F.min("value").alias("vmin"),
         F.max("value").alias("vmax"),
     )
@@ -145,7 +146,10 @@ def feature_stats(matrix: DataFrame, n: Column) -> DataFrame:
     lo = F.when(has_zero, F.least(F.col("vmin"), F.lit(0.0))).otherwise(F.col("vmin"))
     hi = F.when(has_zero, F.greatest(F.col("vmax"), F.lit(0.0))).otherwise(F.col("vmax"))
     mean = F.col("sx") / n
-    var = F.greatest(F.col("sxx") / n - mean * mean, F.lit(0.0))
+    # Spread of the stored values, of their mean and of the zeros around the mean of all; no
+    # large numbers are subtracted from each other.
+    own = F.col("nnz") * (F.col("own_var") + (F.col("own_mean") - mean) * (F.col("own_mean") - mean))
+    var = (own + (n - F.col("nnz")) * mean * mean) / n
     return per.select(
         "feature",
         F.col("nnz"),

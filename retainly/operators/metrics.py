@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainly.operators.typed import text_decimal, text_flag
-from retainly.sources.tables import DIMENSIONS
+from retainly.sources.tables import DIMENSIONS, unique_rows
+
+
+@dataclass(frozen=True)
+class Measure:
+    """An aggregate, the columns it reads, and whether its values over parts add up to the whole."""
+
+    value: Column
+    columns: tuple[str, ...] = ()
+    additive: bool = True
 
 
 @dataclass(frozen=True)
@@ -22,44 +31,53 @@ class Model:
     """A fact table: its unique key and its named measures."""
 
     key: str
-    measures: dict[str, Column] = field(default_factory=dict)
-
-    def rows(self, df: DataFrame) -> DataFrame:
-        """The fact table with repeated export rows removed."""
-        return df.dropDuplicates([self.key])
+    measures: dict[str, Measure] = field(default_factory=dict)
 
 
 def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def _count_if(cond: Column) -> Column:
-    return F.count_if(cond)
+def _sum(col: str) -> Measure:
+    return Measure(F.sum(col), (col,))
+
+
+def _avg(col: str) -> Measure:
+    return Measure(F.avg(col).cast("double"), (col,), additive=False)
 
 
-def _sum_decimal(col: str) -> Column:
-    return F.sum(text_decimal(col))
+def _distinct(col: str) -> Measure:
+    return Measure(F.count_distinct(col), (col,), additive=False)
 
 
-def _avg_decimal(col: str) -> Column:
-    return F.avg(text_decimal(col)).cast("double")
+def _count_if(cond: Column, col: str) -> Measure:
+    return Measure(F.count_if(cond), (col,))
 
 
-def _sum_both(a: str, b: str) -> Column:
+def _sum_decimal(col: str, kind: str | None = None) -> Measure:
+    total = F.sum(text_decimal(col))
+    return Measure(total.cast(kind) if kind else total, (col,))
+
+
+def _avg_decimal(col: str) -> Measure:
+    return Measure(F.avg(text_decimal(col)).cast("double"), (col,), additive=False)
+
+
+def _sum_both(a: str, b: str) -> Measure:
     """Sum of the present values of two columns; NULL when neither has any."""
     present = F.count(a) + F.count(b)
-    return F.when(present > 0, F.coalesce(F.sum(a), F.lit(0)) + F.coalesce(F.sum(b), F.lit(0)))
+    return Measure(F.when(present > 0, F.coalesce(F.sum(a), F.lit(0)) + F.coalesce(F.sum(b), F.lit(0))), (a, b))
 
 
 def agents_model() -> Model:
     return Model(
         key="agent_id",
         measures={
-            "agents": _count(),
-            "active_agents": _count_if(F.col("current_agent_status") == "active"),
-            "deleted_agents": _count_if(F.col("agent_deleted_at").isNotNull()),
-            "avg_tool_count": F.avg("configured_agent_tool_count").cast("double"),
-            "avg_schedule_count": F.avg("schedule_count").cast("double"),
+            "agents": Measure(_count()),
+            "active_agents": _count_if(F.col("current_agent_status") == "active", "current_agent_status"),
+            "deleted_agents": _count_if(F.col("agent_deleted_at").isNotNull(), "agent_deleted_at"),
+            "avg_tool_count": _avg("configured_agent_tool_count"),
+            "avg_schedule_count": _avg("schedule_count"),
             "total_doc_assets": _sum_both("workspace_assets_doc_count", "private_assets_doc_count"),
             "total_task_assets": _sum_both("workspace_assets_task_count", "private_assets_task_count"),
         },
@@ -70,16 +88,15 @@ def runs_model() -> Model:
     return Model(
         key="run_id",
         measures={
-            "runs": _count(),
-            "agents": F.count_distinct("agent_id"),
-            "total_llm_calls": F.sum("total_llm_call_count"),
-            "avg_llm_calls": F.avg("total_llm_call_count").cast("double"),
-            "total_tool_calls": F.sum("native_tool_call_count"),
-            "total_ai_actions": F.sum("ai_actions_consumed"),
-            "runs_with_ai": _count_if(F.col("has_ai_uses_consumed")),
+            "runs": Measure(_count()),
+            "agents": _distinct("agent_id"),
+            "total_llm_calls": _sum("total_llm_call_count"),
+            "avg_llm_calls": _avg("total_llm_call_count"),
+            "total_tool_calls": _sum("native_tool_call_count"),
+            "total_ai_actions": _sum("ai_actions_consumed"),
+            "runs_with_ai": _count_if(F.col("has_ai_uses_consumed"), "has_ai_uses_consumed"),
             "billed_cost": _sum_decimal("customer_billed_cost"),
-            "present_duration": F.count(text_decimal("run_duration_ms")),
-            "total_duration_ms": F.sum(text_decimal("run_duration_ms")).cast("decimal(38,0)"),
+            "total_duration_ms": _sum_decimal("run_duration_ms", "decimal(38,0)"),
             "avg_duration_ms": _avg_decimal("run_duration_ms"),
             "total_llm_cost": _sum_decimal("total_external_llm_call_cost"),
             "avg_llm_cost": _avg_decimal("total_external_llm_call_cost"),
@@ -94,28 +111,34 @@ def calls_model() -> Model:
     return Model(
         key="agent_tool_id",
         measures={
-            "calls": _count(),
-            "runs": F.count_distinct("run_id"),
-            "agents": F.count_distinct("agent_id"),
-            "llm_calls": _count_if(F.col("call_type") == "llm_call"),
-            "tool_calls": _count_if(F.col("call_type") == "tool"),
-            "billed_calls": _count_if(F.col("is_call_billed_to_customer")),
+            "calls": Measure(_count()),
+            "runs": _distinct("run_id"),
+            "agents": _distinct("agent_id"),
+            "llm_calls": _count_if(F.col("call_type") == "llm_call", "call_type"),
+            "tool_calls": _count_if(F.col("call_type") == "tool", "call_type"),
+            "billed_calls": _count_if(F.col("is_call_billed_to_customer"), "is_call_billed_to_customer"),
+            "total_duration_ms": _sum_decimal("total_duration_ms", "decimal(38,0)"),
+            "avg_duration_ms": _avg_decimal("total_duration_ms"),
             "total_cost": _sum_decimal("cost"),
-            "input_tokens": _sum_decimal("input_token_count").cast("bigint"),
-            "output_tokens": _sum_decimal("output_token_count").cast("bigint"),
-            "successful": _count_if(text_flag("is_success")),
+            "avg_cost": _avg_decimal("cost"),
+            "input_tokens": _sum_decimal("input_token_count", "bigint"),
+            "output_tokens": _sum_decimal("output_token_count", "bigint"),
+            "successful": _count_if(text_flag("is_success"), "is_success"),
         },
     )
 
 
 def metrics(df: DataFrame, model: Model, names, by=(), where: Column | None = None) -> DataFrame:
-    """The named measures of a model per slice `by`, over de-duplicated facts (optionally filtered)."""
-    facts = model.rows(df)
+    """The named measures of a model per slice `by`, over de-duplicated facts.
+
+    Only the key, the slice and the columns that the measures read are taken from df; `where`
+    may use these.
+    """
+    chosen = {name: model.measures[name] for name in names}
+    facts = unique_rows(df, model.key, *by, *(column for measure in chosen.values() for column in measure.columns))
     if where is not None:
         facts = facts.where(where)
-    aggs = [model.measures[n].alias(n) for n in names]
-    grouped = facts.groupBy(*by) if by else facts
-    return grouped.agg(*aggs)
+    return facts.groupBy(*by).agg(*(measure.value.alias(name) for name, measure in chosen.items()))
 
 
 def time_grain(col: str, grain: str) -> Column:
@@ -149,9 +172,12 @@ def by_parent_attribute(facts: DataFrame, model: Model, names, attribute: DataFr
     """Measures of a fact sliced by an attribute of its parent, joined along an N:1 edge.
 
     The fact is first reduced to parent-key grain (partial aggregates absorb a very busy
-    parent), then matched with the attribute, then rolled up. Only additive measures
-    (counts and sums) are allowed here.
+    parent), then matched with the attribute, then rolled up. That is right for counts and
+    sums only, so other measures are refused.
     """
+    refused = [name for name in names if not model.measures[name].additive]
+    if refused:
+        raise ValueError(f"these measures cannot be added up over parents: {', '.join(refused)}")
     per_parent = metrics(facts, model, names, by=[key])
     joined = per_parent.join(attribute.select(key, attr), key, "left")
     return joined.groupBy(attr).agg(*[F.sum(n).alias(n) for n in names])
@@ -162,3 +188,41 @@ def null_safe_outer(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     r = right.withColumnRenamed(on, "__r_key")
     joined = left.join(r, left[on].eqNullSafe(r["__r_key"]), "full")
     return joined.withColumn(on, F.coalesce(F.col(on), F.col("__r_key"))).drop("__r_key")
+
+
+GRAINS = ("year", "quarter", "month", "week", "day", "hour")
+
+
+def by_time_grain(facts: DataFrame, key: str, time: Column, cost: str | None) -> DataFrame:
+    """(grain, period_start, items, agents, cost) of one fact table at every grain.
+
+    Facts are summed per agent and hour before they are repeated for the grains.
+    """
+    names = [key, "agent_id", "at", *([cost] if cost else [])]
+    rows = unique_rows(facts.withColumn("at", time), *names).where(F.col("at").isNotNull())
+    amount = F.sum(text_decimal(cost)) if cost else F.lit(None).cast("decimal(38,10)")
+    hourly = rows.groupBy("agent_id", F.date_trunc("hour", "at").alias("at")).agg(_count().alias("items"), amount.alias("cost"))
+    starts = F.explode(F.array(*[F.struct(F.lit(grain).alias("grain"), F.date_trunc(grain, "at").cast("timestamp_ntz").alias("period_start")) for grain in GRAINS]))
+    long = hourly.select("agent_id", "items", "cost", starts.alias("p")).groupBy("p.grain", "p.period_start", "agent_id").agg(F.sum("items").alias("items"), F.sum("cost").alias("cost"))
+    return long.groupBy("grain", "period_start").agg(F.sum("items").alias("items"), F.count("agent_id").alias("agents"), F.sum("cost").cast("decimal(38,10)").alias("cost"))
+
+
+def calls_by_run_attribute(calls: DataFrame, runs: DataFrame, attribute: str = "trigger_source") -> DataFrame:
+    """Calls, their runs, duration and cost per call type and attribute of the run they belong to.
+
+    Calls are summed per run before they meet the runs; a call without a run keeps a NULL attribute.
+    """
+    duration, cost = text_decimal("total_duration_ms"), text_decimal("cost")
+    per_run = unique_rows(calls, "agent_tool_id", "run_id", "call_type", "total_duration_ms", "cost").groupBy("run_id", "call_type").agg(
+        _count().alias("n"), F.sum(duration).alias("duration"), F.count(duration).alias("timed"), F.sum(cost).alias("cost"), F.count(cost).alias("priced")
+    )
+    joined = per_run.join(unique_rows(runs, "run_id", attribute), "run_id", "left")
+    mean = lambda total, number: F.try_divide(F.sum(total).cast("double"), F.sum(number).cast("double"))
+    return joined.groupBy(attribute, "call_type").agg(
+        F.sum("n").alias("calls"),
+        F.count("run_id").alias("runs"),
+        F.sum("duration").cast("decimal(38,0)").alias("total_duration_ms"),
+        mean("duration", "timed").alias("avg_duration_ms"),
+        F.sum("cost").cast("decimal(38,10)").alias("total_cost"),
+        mean("cost", "priced").alias("avg_cost"),
+    )

@@ -125,38 +125,17 @@ def key_cardinality(df: DataFrame, keys, prefix: str = "n_") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_distinct(F.col(c)).alias(name) for name, c in keys.items()])
 
 
-def approx_column_profile(df: DataFrame, cols=None, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """(column_name, non_null, nulls, approx_distinct) with HyperLogLog++ distinct estimates.
+def approx_column_profile(df: DataFrame, cols=None) -> DataFrame:
+    """(column_name, non_null, nulls, approx_distinct) with sketched distinct counts, in one pass.
 
-    One pass estimates every column. Columns whose estimate is small are then counted
-    exactly by grouping their values, which shuffles at most a few rows per task; large
-    columns keep the estimate. Only the per-column estimates reach the driver.
+    The sketch counts a few hundred distinct values exactly and stays well within 5 % beyond.
     """
     cols = list(cols or df.columns)
+    texts = {c: F.col(c).cast("string") for c in cols}
     stats = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count(F.col(c)).alias(f"{c}__n") for c in cols],
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"{c}__d") for c in cols],
+        F.count(F.lit(1)).alias("rows"),
+        *[F.struct(F.lit(c).alias("column_name"), F.count(F.col(c)).alias("non_null"), F.hll_sketch_estimate(F.hll_sketch_agg(texts[c], 14)).alias("approx_distinct")).alias(f"c{i}") for i, c in enumerate(cols)],
     )
-    estimates = stats.first().asDict()
-    small = [c for c in cols if estimates[f"{c}__d"] <= exact_below]
-    rows = [(c, estimates[f"{c}__n"], estimates["__rows"] - estimates[f"{c}__n"], estimates[f"{c}__d"]) for c in cols]
-    schema = "column_name string, non_null bigint, nulls bigint, approx_distinct bigint"
-    profile = df.sparkSession.createDataFrame(rows, schema)
-    if not small:
-        return profile
-    exact = (
-        _as_text_rows(df, small)
-        .where(F.col("value").isNotNull())
-        .dropDuplicates(["column_name", "value"])
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return profile.join(exact, "column_name", "left").select(
-        "column_name",
-        "non_null",
-        "nulls",
-        F.coalesce(F.col("exact"), F.when(F.col("column_name").isin(*small), F.lit(0)), F.col("approx_distinct"))
-        .cast("bigint")
-        .alias("approx_distinct"),
+    return stats.select("rows", F.explode(F.array(*[f"c{i}" for i in range(len(cols))])).alias("c")).select(
+        "c.column_name", "c.non_null", (F.col("rows") - F.col("c.non_null")).alias("nulls"), F.coalesce("c.approx_distinct", F.lit(0)).alias("approx_distinct")
     )

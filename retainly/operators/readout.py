@@ -7,34 +7,10 @@ leaves the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tool name -> readout group, in the order the groups are presented. Tools not listed
-# fall into OTHER_GROUP, which always sorts last.
-TOOL_GROUPS = (
-    ("todo_write", "Task & list work"),
-    ("retrieve_tasks_by_filters", "Task & list work"),
-    ("retrieve_activity", "Task & list work"),
-    ("update_task", "Task & list work"),
-    ("read_memory", "Task & list work"),
-    ("post_reply", "Chat & messaging"),
-    ("post_chat_message", "Chat & messaging"),
-    ("post_slack_message", "Chat & messaging"),
-    ("generate_image", "Media & creation"),
-    ("edit_image", "Media & creation"),
-    ("load_assets", "Docs & context"),
-    ("load_custom_fields", "Docs & context"),
-    ("create_document", "Docs & context"),
-    ("search_public_web", "Web research"),
-    ("load_web_pages", "Web research"),
-    ("search_google_calendar", "Calendar"),
-    ("create_google_calendar_event", "Calendar"),
-    ("check_calendar_availability", "Calendar"),
-    ("retrieve_personal_priorities", "Calendar & priorities"),
-    ("gmail_create_draft", "Email"),
-    ("view_tools_catalog", "Email & catalog"),
-)
+# Group of the tools that the reader put in none; it always sorts last.
 OTHER_GROUP = "Other actions"
 
 # Text of an empty label cell.
@@ -43,11 +19,6 @@ NONE_LABEL = "—"
 SIGNS = ("positive", "negative")
 
 
-def tool_groups(spark: SparkSession) -> DataFrame:
-    """(tool, tool_group): the fixed readout grouping as a small frame for a broadcast join."""
-    return spark.createDataFrame(list(TOOL_GROUPS), "tool string, tool_group string")
-
-
 def _signed(c: str) -> F.Column:
     """A correlation as signed text with two decimals, e.g. +0.12."""
     return F.format_string("%+.2f", F.col(c))
@@ -58,14 +29,13 @@ def _ordered_join(items: F.Column, sep: str) -> F.Column:
     return F.array_join(F.transform(F.array_sort(items), lambda s: s["text"]), sep)
 
 
-def tool_labels(top_tools: DataFrame) -> DataFrame:
-    """(classification_feature, sign, label) from ranked (classification_feature, sign, rank, tool,
+def tool_labels(top_tools: DataFrame, groups: DataFrame) -> DataFrame:
+    """(classification_feature, sign, label), with the reader's (tool_name, tool_group) table, from ranked (classification_feature, sign, rank, tool,
     correlation) rows: 'Group: tool (+r), tool (+r); Group: ...', groups by name with the other
     group last, tools within a group in rank order."""
-    spark = top_tools.sparkSession
     grouped = (
         top_tools.where(F.col("sign").isNotNull())
-        .join(F.broadcast(tool_groups(spark)), "tool", "left")
+        .join(groups.select(F.col("tool_name").alias("tool"), "tool_group"), "tool", "left")
         .withColumn("tool_group", F.coalesce("tool_group", F.lit(OTHER_GROUP)))
         .groupBy("classification_feature", "sign", "tool_group")
         .agg(
@@ -105,10 +75,10 @@ def _by_sign(labels: DataFrame, prefix: str) -> DataFrame:
 LABEL_COLUMNS = ("tools_positive", "tools_negative", "prompts_positive", "prompts_negative")
 
 
-def correlation_labels(values: DataFrame, top_tools: DataFrame, top_prompts: DataFrame) -> DataFrame:
+def correlation_labels(values: DataFrame, top_tools: DataFrame, top_prompts: DataFrame, groups: DataFrame) -> DataFrame:
     """(dimension, value, classification_feature, four label columns) for every prompt value in
     `values` (dimension, classification_feature); a value with nothing to list shows NONE_LABEL."""
-    tools = _by_sign(tool_labels(top_tools), "tools")
+    tools = _by_sign(tool_labels(top_tools, groups), "tools")
     prompts = _by_sign(prompt_labels(top_prompts), "prompts")
     joined = values.join(tools, "classification_feature", "left").join(prompts, "classification_feature", "left")
     value = F.expr("substring(classification_feature, length(dimension) + 2)")

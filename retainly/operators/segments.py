@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retainly.functions.categories import UNKNOWN, normalize_category
 from retainly.operators.usage import unique_runs
-from retainly.sources.tables import DIMENSIONS, SEGMENTS
+from retainly.sources.tables import DIMENSIONS, SEGMENTS, unique_rows
 
 AGENT_KEY = "agent_id"
 
@@ -21,7 +21,7 @@ def classified_cohort(cohort: DataFrame, classifications: DataFrame, dims=DIMENS
 
     Classification rows naming no cohort agent drop out; values are copied unchanged.
     """
-    labels = classifications.select(AGENT_KEY, *dims).dropDuplicates([AGENT_KEY])
+    labels = unique_rows(classifications, AGENT_KEY, *dims)
     return cohort.select(AGENT_KEY, "success_segment").join(labels, AGENT_KEY, "inner")
 
 
@@ -65,9 +65,9 @@ def primary_category(
     out = out or column
     counts = (
         unique_runs(runs, column)
-        .join(scope.select(AGENT_KEY).distinct(), AGENT_KEY, "left_semi")
         .groupBy(AGENT_KEY, column)
         .agg(F.count(F.lit(1)).alias("run_count"))
+        .join(scope.select(AGENT_KEY).distinct(), AGENT_KEY)
         .withColumn("label", normalize_category(F.col(column), fill_null=True, whitespace=whitespace))
     )
     best = counts.groupBy(AGENT_KEY).agg(F.min(F.struct((-F.col("run_count")).alias("neg"), F.col("label"))).alias("best"))

@@ -1,19 +1,18 @@
 """Rank-sum tests and Pearson correlations over long, zero-omitted features.
 
 The rank test is a composition of aggregates over a histogram of distinct values per feature
-(zeros added from the population size); correlations tree-aggregate per-agent vectors with
-MLlib. Neither collects agents' values into one task.
+(zeros added from the population size); correlations sum products per pair of features. Neither
+collects agents' values into one task.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainly.operators.features import agent_vectors, feature_stats, sum_below
+from retainly.operators.features import feature_stats, sum_below
 from retainly.session import checkpoint_dir
 
 AGENT_KEY = "agent_id"
@@ -33,7 +32,7 @@ def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b
     (agent_id, success_segment). Per feature and distinct value, ca and cb count agents of
     each group (the zero value gets each group's size minus its non-zero agents). Then
     U = sum(ca * (cb_below + cb / 2)) with average ranks for ties,
-    sigma^2 = n1 n2 / 12 * (n + 1 - sum(t^3 - t) / (n (n - 1))) and
+    sigma^2 = n1 n2 / 12 * sum(t (n - t) (n + t)) / (n (n - 1)) and
     z = sign(U - n1 n2 / 2) * (|U - n1 n2 / 2| - 0.5) / sigma, p = erfc(|z| / sqrt 2).
     u, z and p are NULL when a group has under 2 agents; z and p when sigma is 0.
     """
@@ -60,14 +59,14 @@ def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b
     # it to the shared folder keeps the cohort and rates from being recomputed for each read.
     checkpoint_dir(hist.sparkSession)
     hist = sum_below(hist.checkpoint(), feature, value, "cb", "cb_below")
-    t = F.col("ca") + F.col("cb")
+    t, n = F.col("ca") + F.col("cb"), n1 + n2
     sums = hist.groupBy(feature).agg(
         F.sum(F.col("ca") * (F.col("cb_below") + F.col("cb") / 2)).alias("u"),
-        F.sum(t * t * t - t).alias("ties"),
+        # No term is negative, so the sum is 0 exactly when all agents share one value.
+        F.sum(t * (n - t) * (n + t)).alias("spread"),
     )
-    n = n1 + n2
     mu = n1 * n2 / 2
-    sigma = F.sqrt(n1 * n2 / 12 * ((n + 1) - F.col("ties") / (n * (n - 1))))
+    sigma = F.sqrt(n1 * n2 / 12 * F.try_divide(F.col("spread"), n * (n - 1)))
     enough = (n1 >= 2) & (n2 >= 2)
     diff = F.col("u") - mu
     z = F.when(enough & (sigma > 0), F.signum(diff) * (F.abs(diff) - 0.5) / sigma)
@@ -87,42 +86,32 @@ def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b
 def correlation_matrix(population: DataFrame, matrix: DataFrame) -> DataFrame:
     """(feature_a, feature_b, correlation): Pearson r of every ordered pair over the population.
 
-    Each population agent becomes one vector over the vocabulary (absent entries 0), and
-    MLlib's Correlation tree-aggregates their co-moments into one vocabulary-square matrix;
-    no per-pair rows are ever produced. Constant features (smallest and largest value equal,
-    zeros counted) give NULL, diagonal included; the rest are clamped to [-1, 1] and rounded to
-    12 decimals, so features that are equal on every agent tie exactly in rankings.
+    Products are summed per pair over the agents that have both features, which are few beside
+    the vocabulary; all other agents add 0. Every pair gets a row, also one that no agent has.
+    Constant features (smallest and largest value equal, zeros counted) give NULL, diagonal
+    included; the rest are clamped to [-1, 1] and rounded to 12 decimals, so features that are
+    equal on every agent tie exactly in rankings.
     """
-    spark = population.sparkSession
-    n = float(population.select(F.count(F.lit(1))).first()[0])
-    scoped = matrix.join(population.select(AGENT_KEY), AGENT_KEY, "left_semi").select(AGENT_KEY, "feature", "value")
-    stats = {r["feature"]: r for r in feature_stats(scoped, n).select("feature", "deviation", "constant").collect()}
-    vocab = sorted(stats)
-    schema = "feature_a string, feature_b string, correlation double"
-    if not vocab or n < 2:
-        return spark.createDataFrame([(a, b, None) for a in vocab for b in vocab], schema)
-    vectors = agent_vectors(population.select(AGENT_KEY).distinct(), scoped, vocab)
-    r = Correlation.corr(vectors, "features", "pearson").head()[0].toArray()
-    flat = [stats[f]["constant"] or not stats[f]["deviation"] for f in vocab]
-    rows = []
-    for i, a in enumerate(vocab):
-        for j, b in enumerate(vocab):
-            v = float(r[i, j])
-            if flat[i] or flat[j] or math.isnan(v):
-                value = None
-            elif i == j:
-                value = 1.0
-            else:
-                value = round(max(-1.0, min(1.0, v)), 12)
-            rows.append((a, b, value))
-    return spark.createDataFrame(rows, schema)
+    n = population.select(F.count(F.lit(1)).cast("double")).scalar()
+    scoped = matrix.join(population.select(AGENT_KEY).distinct(), AGENT_KEY).select(AGENT_KEY, "feature", "value")
+    stats = feature_stats(scoped, n).select("feature", "mean", F.when(~F.col("constant") & (F.col("deviation") > 0), F.col("deviation")).alias("deviation"))
+    one, other = (scoped.select(AGENT_KEY, F.col("feature").alias(f"feature_{x}"), F.col("value").alias(f"value_{x}")) for x in "ab")
+    products = one.join(other, AGENT_KEY).where("feature_a <= feature_b").groupBy("feature_a", "feature_b").agg(F.sum(F.col("value_a") * F.col("value_b")).alias("product"))
+    left, right = (stats.select(*[F.col(c).alias(f"{c}_{x}") for c in stats.columns]) for x in "ab")
+    pairs = left.join(right, F.col("feature_a") <= F.col("feature_b")).join(products, ["feature_a", "feature_b"], "left")
+    r = (F.coalesce("product", F.lit(0.0)) / n - F.col("mean_a") * F.col("mean_b")) / (F.col("deviation_a") * F.col("deviation_b"))
+    same = F.col("feature_a") == F.col("feature_b")
+    value = F.when(same & r.isNotNull(), 1.0).when(r.isNotNull(), F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)), 12))
+    both = F.array(F.struct("feature_a", "feature_b"), F.struct(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b")))
+    order = F.explode(F.when(same, F.slice(both, 1, 1)).otherwise(both))
+    return pairs.select(value.alias("correlation"), order.alias("pair")).select("pair.feature_a", "pair.feature_b", "correlation")
 
 
 def tag_groups(corr: DataFrame, vocab: DataFrame) -> DataFrame:
     """Add group_a, group_b and block 'a_vs_b' from the vocabulary's feature groups."""
     ga = vocab.select(F.col("feature").alias("feature_a"), F.col("feature_group").alias("group_a"))
     gb = vocab.select(F.col("feature").alias("feature_b"), F.col("feature_group").alias("group_b"))
-    tagged = corr.join(F.broadcast(ga), "feature_a").join(F.broadcast(gb), "feature_b")
+    tagged = corr.join(ga, "feature_a").join(gb, "feature_b")
     return tagged.select(
         F.concat_ws("_vs_", "group_a", "group_b").alias("block"), "group_a", "group_b", "feature_a", "feature_b", "correlation"
     )
@@ -132,7 +121,7 @@ def tag_axes(corr: DataFrame, axes: DataFrame) -> DataFrame:
     """Add row_axis and col_axis from the chart axes of feature_a and feature_b."""
     ra = axes.select(F.col("feature").alias("feature_a"), F.col("axis").alias("row_axis"))
     ca = axes.select(F.col("feature").alias("feature_b"), F.col("axis").alias("col_axis"))
-    tagged = corr.join(F.broadcast(ra), "feature_a").join(F.broadcast(ca), "feature_b")
+    tagged = corr.join(ra, "feature_a").join(ca, "feature_b")
     return tagged.select("row_axis", "col_axis", "feature_a", "feature_b", "correlation")
 
 
@@ -147,7 +136,7 @@ def top_dimension_correlations(blocks: DataFrame, vocab: DataFrame, k: int = 10)
     external = (F.col("group_b").isin("triggers", "tools")) | ((F.col("group_b") == "templates") & F.col("feature_b").startswith("template="))
     pairs = (
         blocks.where((F.col("group_a") == "prompts") & external & _finite(F.col("correlation")) & (F.col("correlation") != 0))
-        .join(F.broadcast(dims), "feature_a")
+        .join(dims, "feature_a")
         .select(
             "dimension",
             F.when(F.col("correlation") > 0, "positive").otherwise("negative").alias("sign"),
@@ -169,7 +158,7 @@ def top_tools_per_value(top: DataFrame, tools: DataFrame, dims, k: int = 6, min_
     """Per value and sign, up to k tools from the per-dimension top lists with |r| >= min_abs."""
     picked = (
         top.where(F.col("dimension").isin(*dims) & (F.abs("correlation") >= min_abs))
-        .join(F.broadcast(tools.select(F.col("feature").alias("external_feature"))), "external_feature", "left_semi")
+        .join(tools.select(F.col("feature").alias("external_feature")), "external_feature", "left_semi")
     )
     w = Window.partitionBy("classification_feature", "sign").orderBy(F.abs("correlation").desc(), F.col("external_feature"))
     return (
@@ -189,8 +178,8 @@ def top_prompts_per_value(corr: DataFrame, vocab: DataFrame, dims, k: int = 6, m
     a = prompts.select(F.col("feature").alias("feature_a"), F.col("dimension").alias("dimension"))
     b = prompts.select(F.col("feature").alias("feature_b"), F.col("dimension").alias("dim_b"))
     pairs = (
-        corr.join(F.broadcast(a), "feature_a")
-        .join(F.broadcast(b), "feature_b")
+        corr.join(a, "feature_a")
+        .join(b, "feature_b")
         .where(
             F.col("dimension").isin(*dims)
             & (F.col("dimension") != F.col("dim_b"))

@@ -19,8 +19,7 @@ AGENT_KEY = "agent_id"
 
 def unique_runs(runs: DataFrame, *cols: str) -> DataFrame:
     """Runs with repeated export rows removed (rows equal in run_id are copies)."""
-    picked = runs.select("run_id", AGENT_KEY, *cols) if cols else runs
-    return unique_rows(picked, "run_id")
+    return unique_rows(runs, "run_id", AGENT_KEY, *cols)
 
 
 def trigger_counts(cohort: DataFrame, runs: DataFrame, trigger: str = "trigger_source", out: str = "trigger_source") -> DataFrame:
@@ -110,7 +109,7 @@ def tool_calls(calls: DataFrame, call_type: str = "tool") -> DataFrame:
     The name is kept as written: untrimmed and case-sensitive.
     """
     return (
-        unique_rows(calls.select("agent_tool_id", AGENT_KEY, "run_id", "call_type", "call_name"), "agent_tool_id")
+        unique_rows(calls, "agent_tool_id", AGENT_KEY, "run_id", "call_type", "call_name")
         .where((F.col("call_type") == call_type) & F.col("call_name").isNotNull() & (F.trim("call_name") != ""))
         .select(AGENT_KEY, "run_id", "call_name")
     )
@@ -143,8 +142,9 @@ def agent_tool_rates(population: DataFrame, runs: DataFrame, calls: DataFrame) -
 
 def surface_mix(cohort: DataFrame, runs: DataFrame, cols=("trigger_surface_type", "trigger_surface_subtype")) -> DataFrame:
     """Cohort runs and distinct agents per combination of surface columns, with the run share."""
-    scoped = unique_runs(runs, *cols).join(cohort.select(AGENT_KEY), AGENT_KEY, "left_semi")
-    per_agent = scoped.groupBy(AGENT_KEY, *cols).agg(F.count(F.lit(1)).alias("n"))
-    mix = per_agent.groupBy(*cols).agg(F.sum("n").alias("total_runs"), F.count(F.lit(1)).alias("agent_count"))
-    total = scoped.select(F.count(F.lit(1))).scalar()
+    # Runs are counted per agent before the join, so a busy agent brings few rows to it.
+    per_agent = unique_runs(runs, *cols).groupBy(AGENT_KEY, *cols).agg(F.count(F.lit(1)).alias("n"))
+    scoped = per_agent.join(cohort.select(AGENT_KEY).distinct(), AGENT_KEY)
+    mix = scoped.groupBy(*cols).agg(F.sum("n").alias("total_runs"), F.count(F.lit(1)).alias("agent_count"))
+    total = scoped.select(F.sum("n")).scalar()
     return mix.select(*cols, "total_runs", "agent_count", (F.col("total_runs") / total).alias("run_share"))

@@ -2,18 +2,18 @@
 
 Six feature sets reuse the same operators:
 
-| set            | population        | features                                        | explained rows |
-|----------------|-------------------|-------------------------------------------------|----------------|
-| triggers       | agents with runs  | trigger percentages (rebalanced when skewed)    | 500            |
-| tools          | all cohort agents | per-run tool rates                              | 500            |
-| prompts        | classified agents | one-hot dimensions                              | all            |
-| templates      | classified agents | template flags and template one-hots            | 500            |
-| classification | classified agents | prompts, primary trigger, template flags/one-hot | 500           |
-| full           | classified agents | all four groups                                 | 500            |
+| set            | population        | features                                         |
+|----------------|-------------------|--------------------------------------------------|
+| triggers       | agents with runs  | trigger percentages (rebalanced when skewed)     |
+| tools          | all cohort agents | per-run tool rates                               |
+| prompts        | classified agents | one-hot dimensions                               |
+| templates      | classified agents | template flags and template one-hots             |
+| classification | classified agents | prompts, primary trigger, template flags/one-hot |
+| full           | classified agents | all four groups                                  |
 
 Each run writes its model data once (cutting lineage), fits the forest and the logistic
-regression, explains a seeded sample against a background of at most 100 rows, and returns
-every result stacked into one long table (result, feature, key, value).
+regression, explains every agent against all agents, and returns every result, with the report
+tables of its features, stacked into one long table (result, feature, key, value).
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ from retainly.operators import segments as S
 from retainly.operators import stats as ST
 from retainly.operators import usage as U
 from retainly.plans import stages
-from retainly.sources.tables import Tables
+from retainly.sources.tables import SEGMENTS, Tables
 
 AGENT_KEY = "agent_id"
 RESULT_SCHEMA = "result string, feature string, key string, value double"
@@ -51,9 +49,6 @@ class FeatureSet:
     population: str  # 'with_runs', 'cohort' or 'classified'
     groups: tuple[str, ...]
     rebalance: bool = False
-    explain_all: bool = False
-    sample: int = 500
-    background: int = 100
     summary: str = "binary"  # 'binary', 'disjoint' or 'mixed' (binary, and overlapping quartiles for tools)
     max_iter: int = 1000
     guarded: bool = True
@@ -62,7 +57,7 @@ class FeatureSet:
 FEATURE_SETS = {
     "triggers": FeatureSet("triggers", "with_runs", ("trigger_mix",), rebalance=True, summary="disjoint", guarded=False),
     "tools": FeatureSet("tools", "cohort", ("tools",), summary="disjoint"),
-    "prompts": FeatureSet("prompts", "classified", ("prompts",), explain_all=True),
+    "prompts": FeatureSet("prompts", "classified", ("prompts",)),
     "templates": FeatureSet("templates", "classified", ("templates_only",)),
     "classification": FeatureSet("classification", "classified", ("prompts", "triggers", "templates")),
     "full": FeatureSet("full", "classified", ("prompts", "triggers", "templates", "tools"), summary="mixed", max_iter=2000),
@@ -78,10 +73,14 @@ class ModelData:
     features: list[str]
 
 
-def build_model_data(spark: SparkSession, t: Tables, spec: FeatureSet) -> ModelData:
-    """Population, long features and labels of one feature set, written once and read back."""
+def build_model_data(spark: SparkSession, t: Tables, spec: FeatureSet, cohort: DataFrame | None = None) -> ModelData:
+    """Population, long features and labels of one feature set, written once and read back.
+
+    A cohort that several analyses share is passed in as a written table.
+    """
     # The cohort and the population feed every feature part, so they are written first.
-    cohort = stages.persist(spark, C.success_cohort(t.agents, t.runs), f"{spec.name}_cohort")
+    if cohort is None:
+        cohort = stages.persist(spark, C.success_cohort(t.agents, t.runs), f"{spec.name}_cohort")
     if spec.population == "classified":
         population = S.classified_agents(cohort, t.classifications)
     elif spec.population == "with_runs":
@@ -170,23 +169,16 @@ def fit_and_explain(spark: SparkSession, md: ModelData, explain: bool = True, fo
         z_data = stages.persist(spark, z_data.repartition(parts), f"{spec.name}_z_vectors")
         coefficients = MD.coefficient_table(spark, MD.fit_logistic(z_data, n, max_iter=spec.max_iter), md.features)
     if explain:
-        rows = data if spec.explain_all else FE.sample_n(data, spec.sample, 42)
-        n_rows = n if spec.explain_all else min(n, spec.sample)
-        rows = stages.persist(spark, rows.repartition(max(1, math.ceil(n_rows / EXPLAIN_ROWS_PER_TASK))), f"{spec.name}_explained")
-        pool = data if spec.explain_all else rows
-        background_rows = FE.sample_n(pool, spec.background, 7)
-        background = np.array([r["v"] for r in background_rows.select(vector_to_array("features").alias("v")).collect()], dtype=np.float64)
-        if background.size == 0:
-            background = np.zeros((1, len(md.features)))
+        rows = stages.persist(spark, data.repartition(max(1, math.ceil(n / EXPLAIN_ROWS_PER_TASK))), f"{spec.name}_explained")
         leaves = X.forest_leaves(spark, model, len(md.features))
-        groups = X.tree_groups(n_rows, EXPLAIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism, model.getNumTrees)
-        shap = X.shap_values(rows, background, leaves, model.getNumTrees, md.features, groups=groups)
+        groups = X.tree_groups(n, EXPLAIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism, model.getNumTrees)
+        shap = X.shap_values(rows, X.mask_counts(rows, leaves), leaves, model.getNumTrees, md.features, groups=groups)
         shap = stages.persist(spark, shap, f"{spec.name}_shap")
     return Fitted(importance, coefficients, shap, md)
 
 
 def shap_by_quartile(shap: DataFrame, closed: str = "disjoint", features=None) -> DataFrame:
-    """(feature, value_bin, mean_shap, n_agents): bins at the explained sample's quartiles."""
+    """(feature, value_bin, mean_shap, n_agents): bins at the quartiles over all explained agents."""
     if features is not None:
         shap = shap.join(F.broadcast(features), "feature", "left_semi")
     cuts = shap.groupBy("feature").agg(
@@ -224,16 +216,41 @@ def summaries(fitted: Fitted) -> list[DataFrame]:
     return out
 
 
-def run_feature_set(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _by_segment(name: str, df: DataFrame, feature: str, columns=SEGMENTS) -> DataFrame:
+    """One row per feature and segment column of a report table."""
+    long = df.select(F.col(feature).alias("feature"), *[F.col(c).cast("double").alias(c) for c in columns])
+    return long.unpivot(["feature"], list(columns), "key", "value").select(F.lit(name).alias("result"), "feature", "key", "value")
+
+
+def report_tables(t: Tables, md: ModelData) -> list[DataFrame]:
+    """What a reader sees before any model: totals, segment means, crosstabs and distributions."""
+    groups, out = md.spec.groups, []
+    if "trigger_mix" in groups:
+        counts = U.trigger_counts(md.population, t.runs)
+        out.append(_rows("total_runs", U.category_taxonomy(counts, "trigger_source"), "trigger_source", "total_runs"))
+        out.append(_by_segment("mean_percentage", U.segment_means(md.matrix, md.population, "feature", "value"), "feature"))
+    if md.spec.population == "cohort" and "tools" in groups:
+        totals = U.category_taxonomy(U.tool_totals(md.population, t.calls), "call_name", "total_calls", "total_calls")
+        out.append(_rows("total_calls", totals, "call_name", "total_calls"))
+        out.append(_by_segment("mean_per_run", U.segment_means(md.matrix, md.population, "feature", "value"), "feature"))
+    if md.spec.population == "classified":
+        present = md.matrix.where((F.col("feature_group") != "tools") & (F.col("value") == 1)).join(md.population, AGENT_KEY)
+        out.append(_by_segment("agents", S.crosstab(present, ["feature"]), "feature", (*SEGMENTS, "success_rate")))
+    if md.spec.name == "full":
+        stats = FE.feature_stats(md.matrix, md.population.select(F.count(F.lit(1)).cast("double")).scalar())
+        out.append(_by_segment("distribution", stats, "feature", ("nnz", "mean", "deviation", "min", "max")))
+    return out
+
+
+def run_feature_set(spark: SparkSession, folder: str, name: str, cohort: DataFrame | None = None) -> DataFrame:
     """The whole job of one feature set, as one stacked result table."""
     t = Tables(spark, folder)
     spec = FEATURE_SETS[name]
-    md = build_model_data(spark, t, spec)
-    parts: list[DataFrame] = []
+    md = build_model_data(spark, t, spec, cohort)
+    parts = report_tables(t, md)
     if name == "tools":
-        cohort = md.population
         rates = md.matrix.select(AGENT_KEY, "feature", "value")
-        test = ST.mann_whitney(rates, cohort)
+        test = stages.persist(spark, ST.mann_whitney(rates, md.population), "rank_test")
         parts += [_rows("rank_test_p", test, "feature", "p_value"), _rows("rank_test_u", test, "feature", "u")]
     if name == "full":
         corr = ST.correlation_matrix(md.population, md.matrix)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from retainly.operators import cohort as C
 from retainly.operators import chains as G
 from retainly.operators import explain as X
+from retainly.operators import gate as QG
+from retainly.operators import lifecycle as L
 from retainly.operators import models as MD
 from retainly.operators import features as FE
 from retainly.operators import stats as ST
@@ -377,6 +379,23 @@ def per_entity_ratios(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def time_grain_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents created, runs and calls per year, quarter, month, week, day and hour."""
+    t = Tables(spark, folder)
+    facts = {
+        "agents": M.by_time_grain(t.agents, "agent_id", F.col("agent_created_at"), None),
+        "runs": M.by_time_grain(t.runs, "run_id", F.col("run_started_at"), "customer_billed_cost"),
+        "calls": M.by_time_grain(t.calls, "agent_tool_id", T.text_timestamp("call_started_at"), "cost"),
+    }
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("source"), "*") for name, df in facts.items()])
+
+
+def call_usage_by_trigger(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls with their duration and cost, sliced by the trigger of the run they belong to."""
+    t = Tables(spark, folder)
+    return M.calls_by_run_attribute(t.calls, t.runs)
+
+
 def tool_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of successful calls per call type and name, unknown outcomes in the total."""
     rates = M.metrics(Tables(spark, folder).calls, M.calls_model(), ["calls", "successful"], by=["call_type", "call_name"])
@@ -442,9 +461,11 @@ def _cohort_tool_rates(t: Tables) -> tuple[DataFrame, DataFrame]:
 def quartile_bin_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Agents per quartile bin of each tool rate, under both bin rules."""
     cohort, rates = _cohort_tool_rates(Tables(spark, folder))
+    # The rates and their histogram are read several times below, so both are written once.
+    rates = stages.persist(spark, rates, "tool_rates")
     n = cohort.select(F.count(F.lit(1))).scalar()
     sizes = rates.select("feature").distinct().select("feature", n.alias("n"))
-    hist = FE.value_histogram(rates, sizes)
+    hist = stages.persist(spark, FE.value_histogram(rates, sizes), "rate_histogram")
     cuts = FE.quantiles(hist)
     return FE.quartile_bin_counts(hist, cuts).withColumnRenamed("feature", "call_name")
 
@@ -478,9 +499,26 @@ def tool_rank_test(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distinct_names(names: list[str], taken=("agent_id",)) -> list[str]:
+    """Column names that differ in more than case: of names that do not, the later ones get a number."""
+    used, out = {name.lower() for name in taken}, []
+    for name in names:
+        label, number = name, 2
+        while label.lower() in used:
+            label, number = f"{name} ({number})", number + 1
+        used.add(label.lower())
+        out.append(label)
+    return out
+
+
 def tool_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Agent by tool matrix of per-run rates, zero-filled, one column per tool in sorted order."""
+    """Agent by tool matrix of per-run rates, zero-filled, one column per tool in sorted order.
+
+    Tools whose names differ only in case get a number from the second on, because tables
+    cannot hold both columns otherwise.
+    """
     cohort, rates = _cohort_tool_rates(Tables(spark, folder))
+    rates = stages.persist(spark, rates, "tool_rates")
     tools = sorted(r.feature for r in rates.select("feature").distinct().collect())
     # Tools may differ only in case, which Spark's column lookup cannot tell apart, so the
     # pivot runs on each tool's position in the sorted list and names are given at the end.
@@ -488,7 +526,7 @@ def tool_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
     positions = list(range(len(tools)))
     wide = rates.join(F.broadcast(index), "feature").groupBy("agent_id").pivot("pos", positions).agg(F.first("value"))
     joined = cohort.select("agent_id").join(wide, "agent_id", "left")
-    return joined.select("agent_id", *[F.coalesce(F.col(f"`{i}`"), F.lit(0.0)).alias(t) for i, t in enumerate(tools)])
+    return joined.select("agent_id", *[F.coalesce(F.col(f"`{i}`"), F.lit(0.0)).alias(t) for i, t in enumerate(distinct_names(tools))])
 
 
 # ---------------------------------------------------------------- correlations
@@ -547,16 +585,14 @@ def top_prompts_per_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def _correlation_labels(spark: SparkSession, t: Tables) -> DataFrame:
     top, corr, vocab = _top_dimension(spark, t)
-    tools = ST.top_tools_per_value(top, vocab.where(F.col("feature_group") == "tools"), READOUT_DIMENSIONS)
-    prompts = ST.top_prompts_per_value(corr, vocab, READOUT_DIMENSIONS)
-    values = vocab.where((F.col("feature_group") == "prompts") & F.col("dimension").isin(*READOUT_DIMENSIONS)).select(
-        "dimension", F.col("feature").alias("classification_feature")
-    )
-    return RO.correlation_labels(values, tools, prompts)
+    tools = ST.top_tools_per_value(top, vocab.where(F.col("feature_group") == "tools"), DIMENSIONS)
+    prompts = ST.top_prompts_per_value(corr, vocab, DIMENSIONS)
+    values = vocab.where(F.col("feature_group") == "prompts").select("dimension", F.col("feature").alias("classification_feature"))
+    return RO.correlation_labels(values, tools, prompts, t.tool_groups)
 
 
 def correlation_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Per readout dimension value, text labels of its top correlated tools (by tool group)
+    """Per dimension value, text labels of its top correlated tools (by tool group)
     and of other dimensions' values, for each sign."""
     return _correlation_labels(spark, Tables(spark, folder))
 
@@ -566,7 +602,7 @@ def dimension_report(spark: SparkSession, folder: str) -> DataFrame:
     the four correlation labels."""
     t = Tables(spark, folder)
     labels = _correlation_labels(spark, t)
-    return RO.dimension_report(S.dimension_crosstab(_classified(t)), t.dimension_glossary, labels, READOUT_DIMENSIONS)
+    return RO.dimension_report(S.dimension_crosstab(_classified(t)), t.dimension_glossary, labels, DIMENSIONS)
 
 
 # ---------------------------------------------------------------- models and attributions
@@ -601,7 +637,7 @@ SHAP_SCHEMA = "agent_id string, feature string, value double, shap double"
 
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-agent, per-feature tree attributions of the full-feature forest on 500 sampled agents."""
+    """Per-agent, per-feature tree attributions of the full-feature forest."""
     fitted = _fit(spark, folder, "full", logistic=False)
     return fitted.shap if fitted else MD.empty(spark, SHAP_SCHEMA)
 
@@ -623,7 +659,7 @@ def shap_by_binary_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shap_by_quartile(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean attribution per disjoint quartile bin of each tool rate in the tool model's sample."""
+    """Mean attribution per disjoint quartile bin of each tool rate of the tool model."""
     fitted = _fit(spark, folder, "tools", logistic=False)
     if fitted is None:
         return MD.empty(spark, "feature string, value_bin string, mean_shap double, n_agents bigint")
@@ -692,7 +728,7 @@ def retention_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
         )
     ]
     for name in ("triggers", "tools", "prompts", "templates", "classification"):
-        parts.append(A.run_feature_set(spark, folder, name).select(F.lit(name).alias("analysis"), "*"))
+        parts.append(A.run_feature_set(spark, folder, name, cohort).select(F.lit(name).alias("analysis"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -723,3 +759,42 @@ def streaming_retention_flags(spark: SparkSession, folder: str) -> DataFrame:
 def call_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Root call, depth and chain size of every call, following parent pointers."""
     return G.call_chain_roots(Tables(spark, folder).calls)
+
+
+def call_chain_depth_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls per segment, chain depth and attempt: do retained agents retry and nest calls differently?"""
+    t = Tables(spark, folder)
+    return G.depth_profile(_cohort(t), t.calls, G.call_chain_roots(t.calls))
+
+
+def tool_chain_success(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of root tool calls whose retries and nested calls end well, per tool and segment."""
+    t = Tables(spark, folder)
+    return G.chain_success(_cohort(t), t.calls, G.call_chain_roots(t.calls))
+
+
+# ---------------------------------------------------------------- life of agents, checks
+
+
+def creation_week_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention curves: share of agents still being run in each week of their life."""
+    t = Tables(spark, folder)
+    return L.creation_week_retention(t.agents, t.runs)
+
+
+def agent_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How long agents last before they are deleted, per functional archetype."""
+    t = Tables(spark, folder)
+    return L.survival_curve(t.agents, t.runs, t.classifications)
+
+
+def configured_tool_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    """Tools that agents are set up with but never use, and tools used without set-up."""
+    t = Tables(spark, folder)
+    return L.configured_tool_adoption(_cohort(t), t.agents, t.calls)
+
+
+def export_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure counts of the exports' checks; failing rows go to a quarantine under the checkpoint folder."""
+    t = Tables(spark, folder)
+    return QG.quality_gate(t.agents, t.runs, t.calls, t.classifications, t.dimension_glossary, scratch_dir(spark, "quarantine"))

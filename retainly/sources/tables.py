@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("agents", "runs", "calls", "classifications", "dimension_glossary")
 
+# Tables that a reader keeps beside the exports: the group each tool is reported under.
+LOOKUPS = ("tool_groups",)
+
 # The 14 categorical classification dimensions, in the order the exports declare them.
 DIMENSIONS = (
     "team_orientation",
@@ -44,11 +47,15 @@ class Tables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
+        if name in TABLES + LOOKUPS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
 
 
-def unique_rows(df: DataFrame, key: str) -> DataFrame:
-    """Drop repeated export rows. Rows equal in the key are exact copies, so one per key."""
-    return df.dropDuplicates([key])
+def unique_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, the table's key among them, with repeated export rows removed.
+
+    Rows equal in the key are exact copies, so distinct rows are one per key, and filters on
+    any of the columns still reach the scan.
+    """
+    return df.select(*dict.fromkeys(columns)).distinct()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retainly.operators.cohort import usage_flag
+from retainly.operators.cohort import agent_rows, usage_flag
 from retainly.sources import io
 
 BATCH = "_batch_id"
@@ -78,7 +78,7 @@ def start_agent_usage(stream: DataFrame, target: str, checkpoint: str, available
 
 def usage_flags(agents: DataFrame, usage: DataFrame, days: int = 7) -> DataFrame:
     """Join the static agents with the streamed usage state; agents without runs get 0."""
-    base = agents.select("agent_id", "agent_created_at").dropDuplicates(["agent_id"])
+    base = agent_rows(agents, "agent_created_at")
     joined = base.join(usage, "agent_id", "left")
     return joined.select(
         "agent_id",

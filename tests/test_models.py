@@ -11,10 +11,10 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from retainly.operators.explain import base_value, forest_leaves, shap_values
+from retainly.operators.explain import base_value, forest_leaves, mask_counts, shap_values
 from retainly.operators.features import rebalance, sample_n
 from retainly.operators.models import fit_forest, fit_logistic
-from retainly.operators.stats import mann_whitney
+from retainly.operators.stats import correlation_matrix, mann_whitney
 
 
 def _schema(*fields) -> StructType:
@@ -76,6 +76,35 @@ def test_rank_test_needs_two_agents_per_group(spark):
     assert r["u"] is None and r["z"] is None and r["p_value"] is None
 
 
+def test_rank_test_of_equal_values_in_large_groups_has_no_z(spark):
+    population = spark.range(396_060 + 308_890).select(
+        F.col("id").cast("string").alias("agent_id"), F.when(F.col("id") < 396_060, "success").otherwise("failure").alias("success_segment")
+    )
+    values = population.select("agent_id", F.lit("t").alias("feature"), F.lit(1.0).alias("value"))
+    (r,) = mann_whitney(values, population).collect()
+    assert r["u"] == 396_060 * 308_890 / 2 and r["z"] is None and r["p_value"] is None
+
+
+def test_correlations_match_numpy(spark):
+    rng = np.random.default_rng(2)
+    x = np.where(rng.random((200, 6)) < 0.4, rng.normal(5, 2, (200, 6)), 0.0)
+    x[:, 1] = (x[:, 0] == 0) * 1.0  # never together with feature 0
+    x[:, 2] = 3.0
+    x[:, 3] = x[:, 4]
+    ids = [f"a{i}" for i in range(200)]
+    population = spark.createDataFrame([(i,) for i in ids], "agent_id string")
+    rows = [(ids[i], f"f{j}", float(x[i, j])) for i in range(200) for j in range(6) if x[i, j]] + [("elsewhere", "f0", 9.0)]
+    got = {(r.feature_a, r.feature_b): r.correlation for r in correlation_matrix(population, spark.createDataFrame(rows, "agent_id string, feature string, value double")).collect()}
+    assert len(got) == 36
+    for i in range(6):
+        for j in range(6):
+            if 2 in (i, j):
+                assert got[f"f{i}", f"f{j}"] is None
+            else:
+                assert got[f"f{i}", f"f{j}"] == pytest.approx(np.corrcoef(x[:, i], x[:, j])[0, 1], abs=1e-10)
+    assert got["f0", "f1"] < 0 and got["f3", "f4"] == 1.0
+
+
 @pytest.fixture(scope="module")
 def small_forest(spark):
     rng = np.random.default_rng(3)
@@ -98,10 +127,11 @@ def _forest_predict(spark, model, points: np.ndarray) -> np.ndarray:
     return out["prediction"].to_numpy()
 
 
-def test_tree_attributions_match_exact_shapley(spark, small_forest):
-    model, leaves, x, _ = small_forest
+@pytest.mark.parametrize("n_background", [12, 120])
+def test_tree_attributions_match_exact_shapley(spark, small_forest, n_background):
+    model, leaves, x, data = small_forest
     k = x.shape[1]
-    background = x[:12]
+    background = x[:n_background]
     explained = x[50:54]
     subsets = list(itertools.product([0, 1], repeat=k))
     # Every (row, subset, background row) hybrid point, predicted by the fitted forest itself.
@@ -125,14 +155,16 @@ def test_tree_attributions_match_exact_shapley(spark, small_forest):
     rows = spark.createDataFrame(
         [(f"r{i}", Vectors.dense(r)) for i, r in enumerate(explained)], _schema(("agent_id", "string"), ("features", "vector"))
     )
+    # Made-up ids a0, a1, ... number the rows of x.
+    masks = mask_counts(data.where(F.substring("agent_id", 2, 9).cast("int") < n_background).repartition(3), leaves)
     for groups in (1, 3):
-        got = shap_values(rows.repartition(2), background, leaves, model.getNumTrees, names, groups=groups).toPandas()
+        got = shap_values(rows.repartition(2), masks, leaves, model.getNumTrees, names, groups=groups).toPandas()
         assert len(got) == len(explained) * k
         table = got.pivot(index="agent_id", columns="feature", values="shap").loc[[f"r{i}" for i in range(len(explained))], names]
         np.testing.assert_allclose(table.to_numpy(), expected, atol=1e-9)
 
     # Attributions add up to the prediction minus the mean background prediction.
-    base = base_value(background, leaves, model.getNumTrees)
+    base = base_value(masks, leaves, model.getNumTrees)
     assert base == pytest.approx(_forest_predict(spark, model, background).mean(), abs=1e-9)
     np.testing.assert_allclose(table.to_numpy().sum(axis=1), _forest_predict(spark, model, explained) - base, atol=1e-9)
 
