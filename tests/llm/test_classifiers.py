@@ -53,9 +53,9 @@ def test_without_labels_scores_are_constant(spark, odd_docs, marked):
     assert len({row.toxicity for row in toxicity.with_toxicity(odd_docs, toxicity.train(odd_docs, none)).collect()}) == 1
 
 
-def test_ordinal_gradient_reaches_the_share_of_each_grade():
-    rng = np.random.default_rng(4)
-    grades = rng.choice(4, 2000, p=[0.6, 0.2, 0.15, 0.05])
-    model = toxicity.fit(np.zeros(0, np.int64), np.zeros(2001, np.int64), grades)
-    found = model.at_least(np.zeros(0, np.int64), np.zeros(2, np.int64))[0]
+def test_thresholds_reach_the_share_of_each_grade():
+    grades = np.random.default_rng(4).choice(4, 2000, p=[0.6, 0.2, 0.15, 0.05])
+    nothing = np.zeros(0, np.int64)
+    weights, thresholds = toxicity.ordinal_fit(nothing, nothing, 0, grades)
+    found = toxicity.SeverityModel(np.zeros(0, np.uint64), weights, thresholds).at_least(["any text"])[0]
     assert found == pytest.approx([(grades >= k).mean() for k in (1, 2, 3)], abs=0.01)
