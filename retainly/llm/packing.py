@@ -14,7 +14,9 @@ of their length, which Spark counts in salted groups, so that no length is ranke
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -35,27 +37,57 @@ REMEMBERED_WORDS = 400_000
 REPACKED, FILLING_STEPS, SEARCH_STEPS = 40, 300, 3000
 
 
+#: Latin letters whose small form is one letter, then ASCII marks without the apostrophe. The
+#: tokenizer cuts such a word between the two parts and nowhere else.
+_SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+
+
+def _byte_letters() -> list[str]:
+    """The letter by which byte-level vocabularies write each byte: itself if visible, else one from 256 up."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return [chr(byte) if byte in visible else chr(256 + hidden.index(byte)) for byte in range(256)]
+
+
 class WordTokenizer:
     """Token ids of texts, with each distinct word tokenized once.
 
-    For vocabularies that drop white space and never join tokens across it.
+    For lower-casing byte-level vocabularies that drop white space and never join tokens across it.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.letters = Tokenizer.from_file(path), _byte_letters()
+        self.known, self.parts = {"": b""}, {"": b""}
+
+    def part(self, text: str) -> bytes:
+        """Ids of letters or marks that the tokenizer does not cut."""
+        found = self.parts.get(text)
+        if found is None:
+            spelled = text if text.isascii() else "".join([self.letters[byte] for byte in text.encode()])
+            found = self.parts[text] = array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        return found
+
+    def learn(self, words: set[str]) -> None:
+        others = []
+        for word in words:
+            simple = _SIMPLE.fullmatch(word)
+            if simple:
+                self.known[word] = self.part(simple[1].lower()) + self.part(simple[2])
+            else:
+                others.append(word)
+        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = array("I", encoded.ids).tobytes()
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text, without an end id. Null counts as empty."""
         for begin in range(0, len(texts), 200):
             split = [(text or "").replace("\n", " ").split(" ") for text in texts[begin : begin + 200]]
             if len(self.known) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-            new = list({word for words in split for word in words} - self.known.keys())
-            for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+                self.known, self.parts = {"": b""}, {"": b""}
+            self.learn({word for words in split for word in words} - self.known.keys())
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
 

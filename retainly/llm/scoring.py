@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+SCORED_TEXTS = 250
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, where: Column | None = None) -> DataFrame:
     """(doc_id, text, label) of at most `rows` labelled documents, picked by a hash of the id.
 
@@ -31,8 +34,9 @@ def with_scores(docs: DataFrame, scores: Callable[[pa.Array], dict[str, np.ndarr
 
     @F.arrow_udf(kind)
     def scored(texts: pa.Array) -> pa.Array:
-        found = scores(texts)
-        return pa.StructArray.from_arrays([pa.array(found[name], pa.float64()) for name in names], names)
+        # A few hundred texts at once keep a worker's memory small however large Spark's batches are.
+        found = [scores(texts.slice(begin, SCORED_TEXTS)) for begin in range(0, len(texts), SCORED_TEXTS)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([part[name] for part in found] or [[]]), pa.float64()) for name in names], names)
 
     taken = {name.lower() for name in names}
     kept = [f"`{name}`" for name in docs.columns if name.lower() not in taken]

@@ -51,10 +51,10 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def _grams(url: Column) -> Column:
     """Every character with the two before it, as three symbols; ^ stands before the start."""
     plain = F.regexp_replace(F.regexp_replace(lower_ascii(F.coalesce(url, F.lit(""))), r"[0-9]", "0"), r"(?s)[^a-z0:/.\-_?=&%#+~@]", "*")
-    signs = F.split(plain, "")
-    before = lambda i, n: F.when(i >= n, F.get(signs, i - n)).otherwise("^")
-    grams = F.transform(signs, lambda sign, i: F.concat(before(i, 2), before(i, 1), sign))
-    return F.when(plain != "", grams).otherwise(F.array().cast("array<string>"))
+    before = lambda signs, i, n: F.when(i >= n, F.get(signs, i - n)).otherwise("^")
+    # The outer transform names the split text, so that it is split once and not for each character.
+    grams = F.transform(F.array(F.split(plain, "")), lambda signs: F.transform(signs, lambda sign, i: F.concat(before(signs, i, 2), before(signs, i, 1), sign)))
+    return F.when(plain != "", grams[0]).otherwise(F.array().cast("array<string>"))
 
 
 def log_ratios(grams: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ def documents(spark, texts, ids=None):
 
 
 def sentence(rng, words, vocabulary=400):
-    return " ".join(f"w{x}" for x in rng.integers(0, vocabulary, words))
+    """Made-up words of letters only."""
+    return " ".join(f"w{x}" for x in rng.integers(0, vocabulary, words)).translate(str.maketrans("0123456789", "abcdefghij"))
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from retainly.llm import quality, toxicity
@@ -57,5 +58,5 @@ def test_thresholds_reach_the_share_of_each_grade():
     grades = np.random.default_rng(4).choice(4, 2000, p=[0.6, 0.2, 0.15, 0.05])
     nothing = np.zeros(0, np.int64)
     weights, thresholds = toxicity.ordinal_fit(nothing, nothing, 0, grades)
-    found = toxicity.SeverityModel(np.zeros(0, np.uint64), weights, thresholds).at_least(["any text"])[0]
+    found = toxicity.SeverityModel(np.zeros(0, np.uint64), weights, thresholds).at_least(pa.array(["any text"]))[0]
     assert found == pytest.approx([(grades >= k).mean() for k in (1, 2, 3)], abs=0.01)
