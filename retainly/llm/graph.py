@@ -1,7 +1,8 @@
-"""Connected components of a link table, by contraction on the cluster."""
+"""Connected components of a link table by contraction, and comparisons of all pairs of a group by blocks."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +46,31 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         labels = written(steps.pop().join(ahead, "to", "left").select("node", F.coalesce("end", "to").alias("to")), "labels")
     smallest = labels.groupBy("to").agg(F.min("node").alias("component"))
     return labels.join(smallest, "to").select("node", "component")
+
+
+def paired_blocks(members: DataFrame, keys: list[str], node: str) -> DataFrame:
+    """Rows dealt so that every two members of a group meet in one task, however large the group is.
+
+    members has a column blocks: the number of blocks its group is cut into. Each row is repeated
+    for every block its own one is compared with; (*keys, one, other) names the comparison, and
+    block the row's side in it. Rows of one comparison follow each other.
+    """
+    members = members.withColumn("block", F.pmod(F.xxhash64(node), "blocks").cast("int")).withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
+    members = members.withColumns({"one": F.least("block", "against"), "other": F.greatest("block", "against")}).drop("blocks", "against")
+    return members.repartition(*keys, "one", "other").sortWithinPartitions(*keys, "one", "other", node)
+
+
+def spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """Ends of links that join all that a symmetric matrix of links joins: fewer than it has rows."""
+    ahead, a, b = linked.any(1), [], []
+    while ahead.any():
+        found = [int(ahead.argmax())]
+        ahead[found] = False
+        while found:
+            at = found.pop()
+            new = np.flatnonzero(linked[at] & ahead).tolist()
+            ahead[new] = False
+            a += [at] * len(new)
+            b += new
+            found += new
+    return a, b

@@ -11,7 +11,8 @@ Scale: equal sets are folded into one representative first. Only band values tha
 representatives share move on. A shared band value is split into chunks of bounded size, dealt
 anew for each band, so a group that holds a large part of the corpus is spread over many tasks
 and its members meet in many different chunks. Inside a chunk only the best partners by
-estimated likeness become candidates, never all pairs.
+estimated likeness become candidates. That joins most of a group cheaply. Chunks of one band
+value are then compared with each other for links that are still missing between components.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainly.llm.graph import components
+from retainly.llm.graph import components, paired_blocks, spanning_links
 from retainly.llm.store import written
 from retainly.llm.text import mix, pair_hashes, word_hashes
 
 BANDS, ROWS = 25, 5
 CHUNK = 512
 PARTNERS = 6
+#: Texts in a block whose signatures, or whose shingle sets, are compared with another block's; and shingles in the latter.
+SIGN_BLOCK, SET_BLOCK, SET_SHINGLES = 4096, 512, 1 << 22
 #: Places of the bitmap that picks the texts to check.
 BITMAP = 1 << 22
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -171,6 +174,60 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _open_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of two blocks of a band value that are likely linked to a text of another component."""
+    for group in groups_of(batches, ["band", "one", "other"]):
+        block, component = group.column("block").to_numpy(), group.column("component").to_numpy()
+        left, right = np.flatnonzero(block == group.column("one")[0].as_py()), np.flatnonzero(block == group.column("other")[0].as_py())
+        if not len(left) or not len(right):
+            continue
+        signs = np.frombuffer(b"".join(group.column("sign").to_pylist()), np.uint8).reshape(len(block), -1).T
+        wanted, facing = np.zeros(len(block), bool), np.ascontiguousarray(signs[:, right])
+        step = max(1, (1 << 22) // facing.size)
+        for begin in range(0, len(left), step):
+            part = left[begin : begin + step]
+            alike = (signs[:, part, None] == facing[:, None]).view(np.uint8).sum(0, dtype=np.uint8)
+            likely = (alike >= LIKELY * len(signs)) & (component[part, None] != component[right])
+            wanted[part] |= likely.any(1)
+            wanted[right] |= likely.any(0)
+        yield pa.RecordBatch.from_arrays([group.column(name).combine_chunks().filter(pa.array(wanted)) for name in ("band", "doc_id", "component")], ["band", "doc_id", "component"])
+
+
+def common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of common elements of every set at the places `left` with every set at the places `right`."""
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    shared = np.bincount(place, minlength=len(values)) > 1
+    kept = shared[place]
+    row, place = row[kept], (np.cumsum(shared) - 1)[place[kept]]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    common = np.zeros((len(left), len(right)))
+    for begin in range(0, int(shared.sum()), 2048):
+        first, last = np.searchsorted(place, (begin, begin + 2048))
+        holds = np.zeros((len(sets), int(place[last - 1]) + 1 - begin), np.float32)
+        holds[row[first:last], place[first:last] - begin] = 1
+        common += holds[left] @ holds[right].T
+    return common
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between components, from the full shingle sets of every pair of two blocks' members."""
+    for group in groups_of(batches, ["band", "one", "other"]):
+        ids, block, component = (group.column(name).to_numpy() for name in ("doc_id", "block", "component"))
+        left, right = np.flatnonzero(block == group.column("one")[0].as_py()), np.flatnonzero(block == group.column("other")[0].as_py())
+        if not len(left) or not len(right):
+            continue
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("elements")]
+        sizes = np.array([len(x) for x in sets])
+        common = common_counts(sets, left, right)
+        close = 100 * common >= 80 * (sizes[left, None] + sizes[right] - common)
+        linked = np.zeros((len(ids), len(ids)), bool)
+        linked[np.ix_(left, right)] = close & (component[left, None] != component[right])
+        a, b = spanning_links(linked | linked.T)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[a], pa.int64()), pa.array(ids[b], pa.int64())], ["a", "b"])
+
+
 def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of texts whose doc_id is in ids, without a shuffle of all other texts.
 
@@ -196,6 +253,26 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(_confirmed, "a long, b long")
 
 
+def _missing_links(members: DataFrame, joined: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links between texts that share a band value and are still in different components.
+
+    members has doc_id, band and sign. Signatures are compared first, so that only texts with a
+    likely link to another component take their shingle sets along.
+    """
+    placed = members.join(joined.selectExpr("node AS doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = placed.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / SIGN_BLOCK).alias("blocks"), (F.min("component") < F.max("component")).alias("apart"))
+    placed = placed.join(sizes.where("apart").drop("apart"), "band").select("band", "doc_id", "component", "sign", "blocks")
+    likely = paired_blocks(placed, ["band"], "doc_id").select("band", "one", "other", "block", "doc_id", "component", "sign")
+    likely = written(likely.mapInArrow(_open_members, "band long, doc_id long, component long").distinct(), "open_members")
+
+    sets = _texts_of(texts, likely.select("doc_id").distinct()).mapInArrow(_sets, "doc_id long, elements binary")
+    sets = written(sets, "open_sets")
+    weights = likely.join(sets.select("doc_id", (F.length("elements") / 8).alias("n")), "doc_id").groupBy("band")
+    blocks = weights.agg(F.ceil(F.greatest(F.count(F.lit(1)) / SET_BLOCK, F.sum("n") / SET_SHINGLES)).alias("blocks"))
+    blocks = likely.join(blocks, "band").join(sets, "doc_id")
+    return paired_blocks(blocks, ["band"], "doc_id").select("band", "one", "other", "block", "doc_id", "component", "elements").mapInArrow(_block_links, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of docs (doc_id, text, ...).
 
@@ -223,7 +300,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for end in "ab":
         apart = apart.join(joined.selectExpr(f"node AS {end}", f"component AS of_{end}"), end, "left")
     apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    found = components(links.union(_links(apart, sets)))
+    links = written(links.union(_links(apart, sets)), "chunk_links")
+    large = bands.join(shared.where(F.col("members") > CHUNK), "band").join(filled.select("doc_id", "sign"), "doc_id")
+    found = components(links.union(_missing_links(large, components(links), texts)))
 
     groups = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select("set_key", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "set_key").join(groups, ["set_key", "n_shingles"], "left")

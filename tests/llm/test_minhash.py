@@ -56,6 +56,21 @@ def test_a_large_group_whose_members_are_alike_only_through_one_text(spark):
     assert {row.component_id for row in found} == {0}
 
 
+def test_copies_that_never_meet_the_original_in_a_chunk_are_joined(spark):
+    rng = np.random.default_rng(4)
+    words = sentence(rng, 120, 10_000).split()
+    texts = [" ".join(words)]
+    for _ in range(9000):
+        copy = list(words)
+        for at in rng.choice(len(copy), 6, replace=False):
+            copy[at] = f"new{rng.integers(10_000_000)}"
+        texts.append(" ".join(copy))
+    sets = [set(zip(text.split(), text.split()[1:])) for text in texts]
+    near = [i for i, x in enumerate(sets) if 100 * len(x & sets[0]) >= 80 * len(x | sets[0])]
+    found = {row.doc_id: row.component_id for row in near_duplicates(documents(spark, texts)).collect()}
+    assert len(near) > 8000 and sum(found[i] != 0 for i in near) == 0
+
+
 def test_repeated_ids_and_empty_table(spark, no_docs):
     twice = near_duplicates(documents(spark, ["a b c", "a b c", None], ids=[4, 4, 4])).collect()
     assert [row.component_id for row in twice] == [4, 4, 4]
