@@ -9,10 +9,10 @@ This gives a lower variance than independent minima, above all for short texts.
 
 Scale: equal sets are folded into one representative first. Only band values that several
 representatives share move on. A shared band value is split into chunks of bounded size, dealt
-anew for each band, so a group that holds a large part of the corpus is spread over many tasks
-and its members meet in many different chunks. Inside a chunk only the best partners by
-estimated likeness become candidates. That joins most of a group cheaply. Chunks of one band
-value are then compared with each other for links that are still missing between components.
+anew for each band, so a group that holds a large part of the corpus is spread over many tasks.
+The likeliest links of each chunk, checked exactly, join most of a group cheaply. Every other
+pair of a band value that is likely linked and still in two components is then checked too, in
+blocks whose full shingle sets are compared by matrix products, so no list of pairs is made.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from retainly.llm.text import mix, pair_hashes, word_hashes
 
 BANDS, ROWS = 25, 5
 CHUNK = 512
-PARTNERS = 6
 #: Texts in a block whose signatures, or whose shingle sets, are compared with another block's; and shingles in the latter.
 SIGN_BLOCK, SET_BLOCK, SET_SHINGLES = 4096, 512, 1 << 22
 #: Places of the bitmap that picks the texts to check.
@@ -123,43 +122,34 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa
         yield held
 
 
-def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of each chunk: a tree of its likeliest links, and the best partners of every member.
-
-    The tree joins the whole chunk, so members that are alike only through a third one are
-    joined through it. Pairs that are in no chunk's tree are needed only where that is not enough.
-    """
-    found: list[tuple[int, int, bool]] = []
+def _likeliest_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs of each chunk: the tree of its likeliest links, which joins most of what belongs together."""
+    found: list[tuple[int, int]] = []
     for group in groups_of(batches, ["band", "chunk"]):
         n = group.num_rows
         if n < 2:
             continue
         ids = group.column("doc_id").to_numpy()
         signs = np.frombuffer(b"".join(group.column("sign").to_pylist()), np.uint8).reshape(n, -1)
-        alike = np.stack([(signs == sign).sum(1) for sign in signs]).astype(np.int16)
-        np.fill_diagonal(alike, -1)
-        pairs = {}
-        best, via, outside = alike[0].copy(), np.zeros(n, np.int64), np.ones(n, bool)
-        outside[0] = False
+        best, via, outside = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
+        j = 0
         for _ in range(n - 1):
-            j = int(np.where(outside, best, -2).argmax())
-            pairs[min(via[j], j), max(via[j], j)] = True
             outside[j] = False
-            nearer = alike[j] > best
-            best[nearer], via[nearer] = alike[j][nearer], j
-        for i, row in enumerate(np.argsort(-alike, 1, kind="stable")[:, :PARTNERS]):
-            for j in row[row != i]:
-                pairs.setdefault((min(i, j), max(i, j)), False)
-        found += [(min(ids[i], ids[j]), max(ids[i], ids[j]), tree) for (i, j), tree in pairs.items() if alike[i, j] >= LIKELY * signs.shape[1]]
+            alike = (signs == signs[j]).sum(1)
+            nearer = alike > best
+            best[nearer], via[nearer] = alike[nearer], j
+            j = int(np.where(outside, best, -2).argmax())
+            if best[j] >= LIKELY * signs.shape[1]:
+                found.append((min(ids[via[j]], ids[j]), max(ids[via[j]], ids[j])))
         if len(found) > 50_000:
             yield _pair_batch(found)
             found = []
     yield _pair_batch(found)
 
 
-def _pair_batch(found: list[tuple[int, int, bool]]) -> pa.RecordBatch:
-    a, b, tree = zip(*found) if found else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(tree, pa.bool_())], ["a", "b", "tree"])
+def _pair_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,21 +278,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     chunk = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("members") / CHUNK))
     members = bands.join(shared, "band").select("doc_id", "band", chunk.alias("chunk"))
-    members = members.join(filled.select("doc_id", "sign"), "doc_id").repartition("band", "chunk").sortWithinPartitions("band", "chunk", "doc_id")
-    pairs = members.mapInArrow(_partners, "a long, b long, tree boolean").groupBy("a", "b").agg(F.max("tree").alias("tree"))
-    pairs = written(pairs, "candidates")
+    members = members.join(filled.select("doc_id", "sign"), "doc_id")
+    dealt = members.repartition("band", "chunk").sortWithinPartitions("band", "chunk", "doc_id")
+    pairs = written(dealt.mapInArrow(_likeliest_tree, "a long, b long").distinct(), "candidates")
 
     ends = pairs.selectExpr("a AS doc_id").union(pairs.selectExpr("b AS doc_id")).distinct()
     sets = written(_texts_of(texts, ends).mapInArrow(_sets, "doc_id long, elements binary"), "shingle_sets")
-    links = written(_links(pairs.where("tree"), sets), "tree_links")
-    joined = components(links)
-    apart = pairs.where("NOT tree").select("a", "b")
-    for end in "ab":
-        apart = apart.join(joined.selectExpr(f"node AS {end}", f"component AS of_{end}"), end, "left")
-    apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    links = written(links.union(_links(apart, sets)), "chunk_links")
-    large = bands.join(shared.where(F.col("members") > CHUNK), "band").join(filled.select("doc_id", "sign"), "doc_id")
-    found = components(links.union(_missing_links(large, components(links), texts)))
+    links = written(_links(pairs, sets), "tree_links")
+    found = components(links.union(_missing_links(members.select("doc_id", "band", "sign"), components(links), texts)))
 
     groups = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select("set_key", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "set_key").join(groups, ["set_key", "n_shingles"], "left")

@@ -56,6 +56,20 @@ def test_a_large_group_whose_members_are_alike_only_through_one_text(spark):
     assert {row.component_id for row in found} == {0}
 
 
+def test_links_among_many_texts_that_are_almost_alike_enough(spark):
+    rng = np.random.default_rng(6)
+    words = sentence(rng, 200, 10_000).split()
+    texts = []
+    for _ in range(300):
+        places = rng.permutation(len(words))
+        for own in (places[2:7], places[7:12]):
+            copy = list(words)
+            for at in (*places[:2], *own):
+                copy[at] = f"new{at}x{len(texts) if at in own else len(texts) // 2}"
+            texts.append(" ".join(copy))
+    check(spark, texts)
+
+
 def test_copies_that_never_meet_the_original_in_a_chunk_are_joined(spark):
     rng = np.random.default_rng(4)
     words = sentence(rng, 120, 10_000).split()
