@@ -3,7 +3,8 @@
 Two vectors with the same label are linked when their cosine is at least 0.98. Each pass hashes
 every vector to the signs of random projections, orders the vectors by these bits and compares
 each one with the next few in that order. A small angle flips few bits, so a close pair stands
-side by side in most orders; pairs found in any pass are united into components.
+side by side in most orders; pairs found in any pass are united into components. Where more
+vectors share the first bits of an order than are compared in it, all pairs of them are compared.
 
 Scale: equal vectors are folded first, so a vector repeated a million times is compared once.
 An order is cut into ranges that are sorted apart, and no task holds a whole label. Links are
@@ -20,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainly.llm.graph import components
+from retainly.llm.graph import components, paired_blocks, spanning_links
 from retainly.llm.minhash import groups_of
 from retainly.llm.store import written
 
 COSINE = 0.98
 PASSES, WINDOW = 20, 24
 BLOCK = 1024
+#: First bits of a code that a crowd shares. A pair at the least cosine shares them in one of 20 passes but for 6 in a million.
+PREFIX = 12
 SEED = 7
 
 
@@ -59,9 +62,13 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs within the window that are close enough, for rows sorted by pass, label and code."""
+    held: dict[int, pa.Table] = {}  # the last rows of each vector length, whose windows reach into the next batch
     for batch in batches:
         for part in _by_width(batch, 3):
-            place, label, ids, x = part.column(0).to_numpy(), part.column(1).to_numpy(), part.column(2).to_numpy(), matrix(part.column(3))
+            width = len(part.column(3)[0])
+            table = pa.concat_tables([*([held[width]] if width in held else []), pa.Table.from_batches([part])])
+            held[width] = table.slice(max(0, len(table) - WINDOW))
+            place, label, ids, x = table.column(0).to_numpy(), table.column(1).to_numpy(), table.column(2).to_numpy(), matrix(table.column(3))
             for step in range(1, min(WINDOW, len(ids) - 1) + 1):
                 close = np.einsum("ij,ij->i", x[:-step], x[step:]) >= COSINE
                 close &= (place[:-step] == place[step:]) & (label[:-step] == label[step:])
@@ -69,6 +76,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.RecordBatch.from_arrays([pa.array(ids[:-step][close]), pa.array(ids[step:][close])], ["a", "b"])
 
 
+def _crowd_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join what all links between the members of two blocks of a crowd join."""
+    for group in groups_of(batches, ["pass", "label", "prefix", "one", "other"]):
+        ids, block, x = group.column("rep").to_numpy(), group.column("block").to_numpy(), matrix(group.column("embedding"))
+        left, right = np.flatnonzero(block == group.column("one")[0].as_py()), np.flatnonzero(block == group.column("other")[0].as_py())
+        linked = np.zeros((len(ids), len(ids)), bool)
+        linked[np.ix_(left, right)] = x[left] @ x[right].T >= COSINE
+        np.fill_diagonal(linked, False)
+        a, b = spanning_links(linked | linked.T)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[a], pa.int64()), pa.array(ids[b], pa.int64())], ["a", "b"])
+
+
 def _link_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the members of two blocks of a component, weighted by the copies of each vector."""
     for group in groups_of(batches, ["component", "one", "other"]):
@@ -98,11 +117,16 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     reps = rows.where("embedding IS NOT NULL").groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
     reps = written(reps.withColumn("label", F.xxhash64("label")), "distinct_vectors")
 
-    coded = reps.select("rep", "label", "embedding").mapInArrow(_codes, "rep long, label long, embedding array<double>, codes array<long>")
+    coded = reps.select("rep", F.xxhash64("label", F.size("embedding")).alias("label"), "embedding").mapInArrow(_codes, "rep long, label long, embedding array<double>, codes array<long>")
     ordered = coded.select(F.posexplode("codes").alias("pass", "code"), "label", "rep", "embedding")
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = ordered.repartitionByRange(parts, "pass", "label", "code").sortWithinPartitions("pass", "label", "code", "rep")
     links = ordered.select("pass", "label", "rep", "embedding").mapInArrow(_neighbours, "a long, b long")
+    crowd = ["pass", "label", "prefix"]
+    prefixes = coded.select(F.posexplode("codes").alias("pass", "code"), "label", "rep", "embedding").withColumn("prefix", F.shiftright("code", 63 - PREFIX))
+    crowds = prefixes.groupBy(*crowd).agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > WINDOW + 1)
+    crowded = prefixes.join(crowds.select(*crowd, F.ceil(F.col("members") / BLOCK).alias("blocks")), crowd).select(*crowd, "rep", "embedding", "blocks")
+    links = links.union(paired_blocks(crowded, crowd, "rep").select(*crowd, "one", "other", "block", "rep", "embedding").mapInArrow(_crowd_links, "a long, b long"))
     found = written(components(links).withColumnRenamed("node", "rep"), "vector_components")
 
     sizes = found.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))

@@ -33,6 +33,19 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert all(found[i].kept == (group[i] == i) for i in range(len(x)))
 
 
+def test_pairs_in_a_dense_neighbourhood_are_found(spark):
+    rng = np.random.default_rng(5)
+    centre, *own = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    first = rng.standard_normal((5000, 63))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    second = rng.standard_normal((5000, 63))
+    second -= (second * first).sum(1, keepdims=True) * first
+    second = 0.82 * first + np.sqrt(1 - 0.82**2) * second / np.linalg.norm(second, axis=1, keepdims=True)
+    vectors = np.sqrt(0.9) * centre + np.sqrt(0.1) * np.concatenate((first, second)) @ np.array(own)
+    found = {row.vec_id: row for row in near_vectors(table(spark, vectors, [1] * 10_000)).collect()}
+    assert sum(found[i].component_id != found[i + 5000].component_id for i in range(5000)) == 0
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     vectors = [None, [], [0, 0], [0, 0], [1, None], [nan, 1], [inf, 1], [1, 2], [1, 2], [1, 2], [1, 2, 3], [1e30, 2e30]]
