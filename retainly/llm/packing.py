@@ -2,10 +2,11 @@
 
 Documents become token ids with one end id each; only those longer than a sequence are cut.
 How to fill sequences depends on the lengths of the pieces alone, and there are at most as many
-lengths as a sequence has tokens. So the plan is made from the count of pieces per length. Best
-fit gives a first packing. Bin completion improves it: the longest piece left opens a sequence,
-undominated fillings for the rest of it are enumerated, and branches whose waste is beyond what
-one sequence less allows are cut.
+lengths as a sequence has tokens. So the plan is made from the count of pieces per length. The
+first packing is the better one of best fit and of full completion, where the longest piece left
+opens a sequence and the fullest filling for the rest of it is applied as often as the counts
+allow. Bin completion improves it: undominated fillings are enumerated for sequences packed anew,
+and branches whose waste is beyond what one sequence less allows are cut.
 
 The pieces then look up their places by their rank among all pieces
 of their length, which Spark counts in salted groups, so that no length is ranked in one task.
@@ -14,6 +15,7 @@ of their length, which Spark counts in salted groups, so that no length is ranke
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from array import array
@@ -35,6 +37,8 @@ END_ID = 1
 REMEMBERED_WORDS = 400_000
 #: Sequences packed anew at once, and the steps that the search may take for one filling and for all of them.
 REPACKED, FILLING_STEPS, SEARCH_STEPS = 40, 300, 3000
+#: Mixes of wasteful and full sequences that are tried in a row without success before the plan stands.
+MIXES = 12
 
 
 #: Latin letters whose small form is one letter, then ASCII marks without the apostrophe. The
@@ -212,26 +216,89 @@ def complete(sizes: Counter, bins: int, sequence: int) -> list[tuple[int, ...]]
     return search(0) if allowed >= 0 else None
 
 
+def fullest(lengths: list[int], counts: Counter, room: int) -> tuple[int, ...]:
+    """Pieces of the given descending lengths that fill the room as far as any do, from the longest ones that can."""
+    reached, steps, mask = 1, [], (2 << room) - 1  # bit n is set when some pieces add up to n
+    for length in lengths:
+        left, times = min(counts[length], room // length), 1
+        while left > 0:
+            times = min(times, left)
+            steps.append((length, times, reached))
+            reached |= reached << length * times & mask
+            left, times = left - times, 2 * times
+        if reached >> room:
+            break
+    total, filling = reached.bit_length() - 1, []
+    for length, times, before in reversed(steps):
+        if not before >> total & 1:
+            total -= length * times
+            filling += [length] * times
+    return tuple(reversed(filling))
+
+
+def full_completion(histogram: dict[int, int], sequence: int = SEQUENCE) -> list[tuple[tuple[int, ...], int]]:
+    """Like best_fit, but every sequence gets the fullest filling behind the longest piece left."""
+    counts, lengths, patterns = Counter(histogram), sorted(histogram, reverse=True), []
+    while lengths:
+        longest = lengths[0]
+        counts[longest] -= 1
+        pattern = (longest, *fullest(lengths, counts, sequence - longest))
+        counts[longest] += 1
+        times = min(counts[length] // often for length, often in Counter(pattern).items())
+        patterns.append((pattern, times))
+        for length in pattern:
+            counts[length] -= times
+        lengths = [length for length in lengths if counts[length]]
+    return patterns
+
+
+def least_sequences(histogram: dict[int, int], sequence: int = SEQUENCE) -> int:
+    """A number of sequences that no packing can go below.
+
+    For each limit, pieces that leave less than it are alone, those over a half need one sequence
+    each, and pieces from the limit to a half only fit beside the latter or into further ones.
+    """
+    counts = np.zeros(sequence + 1, np.int64)
+    counts[list(histogram)] = list(histogram.values())
+    number, total = np.cumsum(counts), np.cumsum(counts * np.arange(sequence + 1))
+    half, limits = sequence // 2, np.arange(1, sequence // 2 + 1)
+    middle, large = number[sequence - limits] - number[half], number[-1] - number[half]
+    rest = total[sequence - limits] - total[limits - 1] - middle * sequence
+    return int(max(-(-total[-1] // sequence), large + max(0, (-(-rest // sequence)).max(initial=0))))
+
+
 def plan(histogram: dict[int, int], sequence: int = SEQUENCE) -> list[tuple[tuple[int, ...], int]]:
     """(piece lengths of a sequence, number of such sequences) that place all pieces of the histogram.
 
-    Best fit gives the incumbent. While the waste of all its sequences adds up to a whole one,
-    the most wasteful sequences are packed anew into one less.
+    While there may be a better plan, the most wasteful sequences are packed anew into one less.
+    When that fails, other mixes of wasteful and full ones are tried, always the same for a histogram.
     """
-    patterns = best_fit({length: count for length, count in histogram.items() if count}, sequence)
-    while True:
+    histogram = {length: count for length, count in histogram.items() if count}
+    patterns = min(best_fit(histogram, sequence), full_completion(histogram, sequence), key=lambda x: sum(times for _, times in x))
+    least, failed, dice = least_sequences(histogram, sequence), 0, random.Random(0)
+    while failed < MIXES and sum(times for _, times in patterns) > least:
         patterns.sort(key=lambda x: sequence - sum(x[0]))
-        waste, taken, rest = 0, [], list(patterns)
-        while rest and len(taken) < REPACKED and waste < 1.5 * sequence:
-            pattern, times = rest.pop()
-            taken.append(pattern)
-            waste += sequence - sum(pattern)
-            if times > 1:
-                rest.append((pattern, times - 1))
+        left, waste, taken = [times for _, times in patterns], 0, []
+
+        def take(at: int) -> int:
+            left[at] -= 1
+            taken.append(patterns[at][0])
+            return sequence - sum(patterns[at][0])
+
+        for _ in range(2 * failed):
+            at = dice.randrange(len(patterns))
+            waste += take(at) if left[at] else 0
+        at = len(patterns) - 1
+        while at >= 0 and len(taken) < REPACKED + 2 * failed and waste < 1.5 * sequence:
+            if left[at]:
+                waste += take(at)
+            else:
+                at -= 1
         better = complete(Counter(length for pattern in taken for length in pattern), len(taken) - 1, sequence) if waste >= sequence else None
-        if better is None:
-            return patterns
-        patterns = [*rest, *Counter(better).items()]
+        failed = failed + 1 if better is None else 0
+        if better is not None:
+            patterns = [*((pattern, times) for (pattern, _), times in zip(patterns, left) if times), *Counter(better).items()]
+    return patterns
 
 
 def place_pieces(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:

@@ -44,6 +44,10 @@ def test_known_optima(sizes, best):
     assert all(sum(pattern) <= 10 for pattern, _ in found)
 
 
+def test_pieces_of_middle_length_are_combined_over_the_whole_table():
+    assert sum(times for _, times in plan({1400: 30_000, 1340: 60_000})) == 30_000
+
+
 def test_many_random_pieces_reach_the_lower_bound():
     rng = np.random.default_rng(9)
     for scale in (300, 900):
