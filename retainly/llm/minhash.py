@@ -1,6 +1,6 @@
 """Near-duplicate documents by SuperMinHash signatures, banding, exact checks and components.
 
-A document is the set of its distinct 2-word shingles. Two documents are linked when
+A document is the set of its distinct shingles of neighbouring words, five unless told otherwise. Two documents are linked when
 100 * |intersection| >= 80 * |union|; components of links are the near-duplicate groups.
 
 Signatures: every shingle visits the slots in its own random order and offers slot number j of
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from retainly.llm.graph import components, paired_blocks, spanning_links
 from retainly.llm.store import written
-from retainly.llm.text import mix, pair_hashes, word_hashes
+from retainly.llm.text import mix, shingle_hashes, word_hashes
 
 BANDS, ROWS = 25, 5
 CHUNK = 512
@@ -75,17 +75,17 @@ def band_values(signature: np.ndarray, bands: int = BANDS, rows: int = ROWS) ->
     return value
 
 
-def shingle_sets(texts) -> Iterator[np.ndarray]:
-    """Sorted distinct 2-word shingle hashes of each text; fewer words count as one shingle, none as an empty set."""
+def shingle_sets(texts, width: int) -> Iterator[np.ndarray]:
+    """Sorted distinct shingle hashes of each text; fewer words count as one shingle, none as an empty set."""
     hashes, starts = word_hashes(texts)
     for begin, end in zip(starts[:-1], starts[1:]):
-        yield np.unique(pair_hashes(hashes[begin:end])) if end > begin else hashes[:0]
+        yield np.unique(shingle_hashes(hashes[begin:end], width)) if end > begin else hashes[:0]
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, signs, bands = [], [], [], []
-        for elements in shingle_sets(batch.column(1)):
+        for elements in shingle_sets(batch.column(1), width):
             sizes.append(len(elements))
             keys.append(int(mix(elements * GOLDEN).sum(dtype=np.uint64).view(np.int64)) if len(elements) else 0)
             signature = super_minhash(elements) if len(elements) else np.zeros(0, np.uint64)
@@ -97,9 +97,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [elements.tobytes() for elements in shingle_sets(batch.column(1))]
+        sets = [elements.tobytes() for elements in shingle_sets(batch.column(1), width)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "elements"])
 
 
@@ -243,7 +243,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(_confirmed, "a long, b long")
 
 
-def _missing_links(members: DataFrame, joined: DataFrame, texts: DataFrame) -> DataFrame:
+def _missing_links(members: DataFrame, joined: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """All links between texts that share a band value and are still in different components.
 
     members has doc_id, band and sign. Signatures are compared first, so that only texts with a
@@ -255,7 +255,7 @@ def _missing_links(members: DataFrame, joined: DataFrame, texts: DataFrame) -> D
     likely = paired_blocks(placed, ["band"], "doc_id").select("band", "one", "other", "block", "doc_id", "component", "sign")
     likely = written(likely.mapInArrow(_open_members, "band long, doc_id long, component long").distinct(), "open_members")
 
-    sets = _texts_of(texts, likely.select("doc_id").distinct()).mapInArrow(_sets, "doc_id long, elements binary")
+    sets = _texts_of(texts, likely.select("doc_id").distinct()).mapInArrow(lambda batches: _sets(batches, width), "doc_id long, elements binary")
     sets = written(sets, "open_sets")
     weights = likely.join(sets.select("doc_id", (F.length("elements") / 8).alias("n")), "doc_id").groupBy("band")
     blocks = weights.agg(F.ceil(F.greatest(F.count(F.lit(1)) / SET_BLOCK, F.sum("n") / SET_SHINGLES)).alias("blocks"))
@@ -263,14 +263,15 @@ def _missing_links(members: DataFrame, joined: DataFrame, texts: DataFrame) -> D
     return paired_blocks(blocks, ["band"], "doc_id").select("band", "one", "other", "block", "doc_id", "component", "elements").mapInArrow(_block_links, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of docs (doc_id, text, ...).
 
+    width is the number of words in a shingle. The smaller it is, the more alike texts count as.
     component_id is the smallest doc_id reachable over links, kept marks that document. Null
     and empty texts have no shingle, link with nothing and are kept. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = written(texts.mapInArrow(_signed, "doc_id long, n_shingles long, set_key long, sign binary, bands array<long>"), "signatures")
+    signed = written(texts.mapInArrow(lambda batches: _signed(batches, width), "doc_id long, n_shingles long, set_key long, sign binary, bands array<long>"), "signatures")
     filled = signed.where("n_shingles > 0")
     classes = written(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("class_id")), "classes")
 
@@ -283,9 +284,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = written(dealt.mapInArrow(_likeliest_tree, "a long, b long").distinct(), "candidates")
 
     ends = pairs.selectExpr("a AS doc_id").union(pairs.selectExpr("b AS doc_id")).distinct()
-    sets = written(_texts_of(texts, ends).mapInArrow(_sets, "doc_id long, elements binary"), "shingle_sets")
+    sets = written(_texts_of(texts, ends).mapInArrow(lambda batches: _sets(batches, width), "doc_id long, elements binary"), "shingle_sets")
     links = written(_links(pairs, sets), "tree_links")
-    found = components(links.union(_missing_links(members.select("doc_id", "band", "sign"), components(links), texts)))
+    found = components(links.union(_missing_links(members.select("doc_id", "band", "sign"), components(links), texts, width)))
 
     groups = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select("set_key", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "set_key").join(groups, ["set_key", "n_shingles"], "left")
@@ -294,5 +295,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Near-duplicate group of every document, found on whole texts."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Near-duplicate group of every document, found on the 2-word shingles of whole texts."""
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=2)

@@ -113,8 +113,14 @@ def word_hashes(texts, fold_case: bool = True, classes: np.ndarray = WORDS) -> t
     return mix(np.concatenate(hashes)), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def pair_hashes(words: np.ndarray) -> np.ndarray:
-    """Hashes of every two neighbouring words of one text; a single word stands for itself."""
-    if len(words) < 2:
+def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of every `width` neighbouring words of one text; a text with fewer words is one shingle."""
+    width = min(width, len(words))
+    if width < 2:
         return mix(words + np.uint64(1))
-    return mix(words[:-1] * np.uint64(_BASE) + (words[1:] ^ (words[1:] >> np.uint64(32))))
+    count = len(words) - width + 1
+    hashes = words[:count]
+    for at in range(1, width):
+        word = words[at : at + count]
+        hashes = hashes * np.uint64(_BASE) + (word ^ (word >> np.uint64(32)))
+    return hashes

@@ -21,7 +21,7 @@ def expected_groups(texts):
 
 
 def check(spark, texts):
-    found = {row.doc_id: row for row in near_duplicates(documents(spark, texts)).collect()}
+    found = {row.doc_id: row for row in near_duplicates(documents(spark, texts), width=2).collect()}
     sizes, groups = expected_groups(texts)
     assert len(found) == len(texts)
     assert [found[i].n_shingles for i in range(len(texts))] == sizes
@@ -52,7 +52,7 @@ def test_a_large_group_whose_members_are_alike_only_through_one_text(spark):
             copy[at] = f"new{rng.integers(100_000)}"
         texts.append(" ".join(copy))
     texts.insert(650, " ".join(words))
-    found = near_duplicates(documents(spark, texts)).collect()
+    found = near_duplicates(documents(spark, texts), width=2).collect()
     assert {row.component_id for row in found} == {0}
 
 
@@ -81,10 +81,17 @@ def test_copies_that_never_meet_the_original_in_a_chunk_are_joined(spark):
         texts.append(" ".join(copy))
     sets = [set(zip(text.split(), text.split()[1:])) for text in texts]
     near = [i for i, x in enumerate(sets) if 100 * len(x & sets[0]) >= 80 * len(x | sets[0])]
-    found = {row.doc_id: row.component_id for row in near_duplicates(documents(spark, texts)).collect()}
+    found = {row.doc_id: row.component_id for row in near_duplicates(documents(spark, texts), width=2).collect()}
     assert len(near) > 8000 and sum(found[i] != 0 for i in near) == 0
 
 
+def test_shingles_have_five_words_unless_told_otherwise(spark):
+    words = sentence(np.random.default_rng(7), 200, 10_000).split()
+    docs = documents(spark, [" ".join(words), " ".join("other" + str(i) if i % 20 == 10 else word for i, word in enumerate(words))])
+    assert {row.component_id for row in near_duplicates(docs).collect()} == {0, 1}
+    assert {row.component_id for row in near_duplicates(docs, width=2).collect()} == {0}
+
+
 def test_repeated_ids_and_empty_table(spark, no_docs):
     twice = near_duplicates(documents(spark, ["a b c", "a b c", None], ids=[4, 4, 4])).collect()
     assert [row.component_id for row in twice] == [4, 4, 4]
