@@ -5,8 +5,10 @@ cells' token weights to the target shares of one margin after another until all
 The weights are probabilities: documents are drawn with that of their cell, by a hash of the id,
 so a draw can be repeated and needs no shuffle.
 
-Values without a target of their own share the rest of their margin, so the number of cells is
-bounded by the targets that are passed in, however many sources the corpus has.
+Sources get their targets from the corpus: their token shares are tempered, which lowers large
+sources and raises small ones. Rare sources are pooled and count as one, so the number of cells is
+bounded however many sources there are. Where a value has too few tokens for its target, fewer
+tokens are drawn in all, until every target can be reached.
 """
 
 from __future__ import annotations
@@ -16,16 +18,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.llm.scoring import with_scores
+from retainly.llm.store import written
 from retainly.llm.text import word_hashes
 
 OTHER = "other"
 TOPICS = 8
 SEED = 5
-#: Part of all tokens to draw. The lower it is, the rarer a value may be and still reach its target.
-SHARE = 0.7
+#: Largest part of all tokens to draw, and the smallest one that it is lowered to for rare values.
+SHARE, LEAST_SHARE = 0.7, 0.1
+#: Values with a smaller part of all tokens are pooled where targets come from the corpus.
+RARE = 0.01
 #: Target token shares per margin. What a margin leaves over goes to all values it does not name.
+#: A number instead is the power that the values' own token shares are raised to: 0 for equal
+#: targets, 1 for the shares they have.
 TARGETS = {
-    "source": {"src0": 0.3},
+    "source": 0.5,
     "lang": {"en": 0.58, "fr": 0.15, "de": 0.15, "es": 0.12},
     "topic": {str(topic): 1 / TOPICS for topic in range(TOPICS)},
 }
@@ -64,13 +71,54 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], share: float = SHARE, ro
     return chances
 
 
+def reachable(tokens: np.ndarray, targets: list[np.ndarray], share: float = SHARE) -> np.ndarray:
+    """Probability per cell for the largest part of all tokens, up to `share`, that meets the targets.
+
+    Targets of values without tokens go to the others of their margin. What even LEAST_SHARE does
+    not meet, because targets contradict each other or a value is too rare, does not lower the part.
+    """
+    axes = [tuple(i for i in range(tokens.ndim) if i != axis) for axis in range(tokens.ndim)]
+    present = [np.where(tokens.sum(others) > 0, target, 0.0) for others, target in zip(axes, targets)]
+    targets = [target / (target.sum() or 1.0) for target in present]
+
+    def drawn(part: float) -> tuple[np.ndarray, float]:
+        chances = rake(tokens, targets, part)
+        total = part * tokens.sum() or 1.0
+        return chances, max(np.abs((chances * tokens).sum(others) / total - target).max() for others, target in zip(axes, targets))
+
+    chances, gap = drawn(share)
+    low, high = min(LEAST_SHARE, share), share
+    least, unavoidable = drawn(low)
+    if gap <= unavoidable + 1e-3:
+        return chances
+    while high - low > 1e-3:
+        middle = (low + high) / 2
+        chances, gap = drawn(middle)
+        if gap <= unavoidable + 1e-3:
+            low, least = middle, chances
+        else:
+            high = middle
+    return least
+
+
+def tempered(counted: DataFrame, margin: str, power: float) -> dict[str, float]:
+    """Targets for the values of a margin that are not rare; the rest is left to all others, as if they were one value."""
+    sums = counted.groupBy(F.col(margin).cast("string").alias("value")).agg(F.sum("tokens").alias("tokens"))
+    total = sums.agg(F.sum("tokens")).first()[0] or 0
+    named = {row.value: row.tokens / total for row in sums.where((F.col("tokens") >= RARE * total) & F.col("value").isNotNull()).orderBy("value").collect()}
+    pooled = 1 - sum(named.values())
+    weights = {value: part**power for value, part in named.items()}
+    norm = sum(weights.values()) + (pooled**power if pooled > 1e-9 else 0.0)
+    return {value: weight / norm for value, weight in weights.items()}
+
+
 def cell(margin: str, named: list[str]) -> Column:
     """Place of a margin's value among the named ones; all others, and null, come last."""
     places = [F.when(F.col(margin).cast("string") == name, F.lit(place)) for place, name in enumerate(named)]
     return F.coalesce(*places, F.lit(len(named)))
 
 
-def mix(docs: DataFrame, targets: dict[str, dict[str, float]] = TARGETS, share: float = SHARE) -> DataFrame:
+def mix(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS, share: float = SHARE) -> DataFrame:
     """The drawn rows of docs, with tokens, topic and the probability they were drawn with.
 
     docs needs doc_id, text and the columns named in targets, of which topic is made here. No
@@ -79,12 +127,14 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] = TARGETS, share:
     """
     sized = with_scores(docs, sizes_and_topics, ["tokens", "topic"])
     sized = sized.withColumns({"tokens": F.col("tokens").cast("long"), "topic": F.col("topic").cast("int")})
+    counted = written(sized.groupBy(*targets).agg(F.sum("tokens").alias("tokens")), "margin_tokens")
+    targets = {margin: shares if isinstance(shares, dict) else tempered(counted, margin, shares) for margin, shares in targets.items()}
     named = {margin: list(shares) for margin, shares in targets.items()}
     cells = [cell(margin, names).alias(f"cell{i}") for i, (margin, names) in enumerate(named.items())]
     tokens = np.zeros([len(names) + 1 for names in named.values()])
-    for *place, total in sized.groupBy(*cells).agg(F.sum("tokens")).collect():  # one row per combination of targets
+    for *place, total in counted.groupBy(*cells).agg(F.sum("tokens")).collect():  # one row per combination of targets
         tokens[tuple(place)] = total
-    chances = rake(tokens, [np.array([*shares.values(), max(0.0, 1 - sum(shares.values()))]) for shares in targets.values()], share).ravel()
+    chances = reachable(tokens, [np.array([*shares.values(), max(0.0, 1 - sum(shares.values()))]) for shares in targets.values()], share).ravel()
 
     at = F.lit(0)
     for size, (margin, names) in zip(tokens.shape, named.items()):

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from retainly.llm.mixing import mix, rake
+from retainly.llm.mixing import mix, reachable, rake
 from tests.llm.conftest import documents, sentence
 
 
@@ -19,6 +20,23 @@ def test_a_rare_value_is_kept_whole():
     assert chances[0, 0] == 1 and chances[1, 0] < 1
 
 
+def test_less_is_drawn_where_a_value_is_too_rare_for_its_target():
+    tokens = np.array([[50.0, 50.0], [450.0, 450.0]])
+    drawn = reachable(tokens, [np.array([0.3, 0.7]), np.array([0.5, 0.5])], share=0.7) * tokens
+    assert drawn.sum() == pytest.approx(1000 / 3, rel=0.02)
+    assert drawn[0].sum() / drawn.sum() == pytest.approx(0.3, abs=0.005)
+
+
+def test_every_large_source_is_lowered(spark):
+    rng = np.random.default_rng(3)
+    docs = documents(spark, [sentence(rng, 30) for _ in range(6000)])
+    docs = docs.withColumn("source", F.when(F.col("doc_id") % 2 == 0, "src7").otherwise(F.concat(F.lit("src"), F.col("doc_id") % 20)))
+    rows = mix(docs, {"source": 0.5}).collect()
+    # src7 holds 0.55 of the tokens and nine others 0.05 each.
+    expected = 0.55**0.5 / (0.55**0.5 + 9 * 0.05**0.5)
+    assert sum(row.tokens for row in rows if row.source == "src7") / sum(row.tokens for row in rows) == pytest.approx(expected, abs=0.03)
+
+
 def test_drawn_documents_reach_the_shares(spark, odd_docs, no_docs):
     rng = np.random.default_rng(2)
     docs = documents(spark, [sentence(rng, 30) for _ in range(6000)])
