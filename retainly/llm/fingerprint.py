@@ -5,7 +5,7 @@ paragraphs' vectors. So the order of paragraphs does not matter, and a paragraph
 deleted by adding or subtracting its vector (`combine`), without reading the text again.
 
 A vector has two parts. Eight lanes modulo 2**64 hold a 512-bit digest of the paragraph; they
-decide equality. 256 lanes modulo 2**16 hold signed counts of the paragraph's word pairs; the
+decide equality. 256 lanes modulo 2**32 hold signed counts of the paragraph's word pairs; the
 cosine of two such parts estimates how much text two documents share.
 """
 
@@ -29,7 +29,7 @@ _PAIR = np.uint64(0xA24BAED4963EE407)
 
 
 def vectors(texts) -> tuple[np.ndarray, np.ndarray]:
-    """Both parts of the fingerprint of each text: (n, 8) uint64 and (n, 256) int16. Null counts as empty."""
+    """Both parts of the fingerprint of each text: (n, 8) uint64 and (n, 256) int32. Null counts as empty."""
     texts = pc.fill_null(pa.array(texts, pa.large_string()), "")
     lines = pc.split_pattern(texts, "\n")
     text_of = pc.list_parent_indices(lines).to_numpy()
@@ -50,7 +50,7 @@ def vectors(texts) -> tuple[np.ndarray, np.ndarray]:
     pairs = mix(before * _PAIR + words)
     place = np.repeat(text_of, lengths) * COUNT_LANES + (pairs % np.uint64(COUNT_LANES)).astype(np.int64)
     signs = np.where(pairs >> np.uint64(63), 1.0, -1.0)
-    counts = np.bincount(place, signs, len(texts) * COUNT_LANES).astype(np.int64).astype(np.int16)
+    counts = np.bincount(place, signs, len(texts) * COUNT_LANES).astype(np.int64).astype(np.int32)
     return exact, counts.reshape(len(texts), COUNT_LANES)
 
 
@@ -60,7 +60,7 @@ def encoded(exact: np.ndarray, counts: np.ndarray) -> list[str]:
 
 def decoded(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw[: 8 * EXACT_LANES], np.uint64), np.frombuffer(raw[8 * EXACT_LANES :], np.int16)
+    return np.frombuffer(raw[: 8 * EXACT_LANES], np.uint64), np.frombuffer(raw[8 * EXACT_LANES :], np.int32)
 
 
 def combine(fingerprint: str, other: str, delete: bool = False) -> str:

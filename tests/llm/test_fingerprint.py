@@ -1,6 +1,6 @@
 import hashlib
 
-from retainly.llm.fingerprint import combine, encoded, fingerprint_texts, vectors
+from retainly.llm.fingerprint import combine, encoded, fingerprint_texts, likeness, vectors
 from tests.llm.conftest import documents
 
 
@@ -16,6 +16,11 @@ def test_order_of_lines_insertion_and_deletion():
     assert combine(mark("x y"), mark("")) == mark("x y")
 
 
+def test_likeness_of_texts_that_repeat_one_word_very_often():
+    exact, counts = vectors(["x " * 30_000, "x " * 40_000])
+    assert likeness((exact[:1], counts[:1]), (exact[1:], counts[1:]))[0] > 0.99
+
+
 def test_edits_and_successors_over_many_ranges(spark, odd_docs, odd_texts):
     texts = [text or "" for text in odd_texts]
     found = {row.doc_id: row for row in fingerprint_texts(odd_docs).collect()}
