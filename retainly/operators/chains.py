@@ -14,17 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainly.session import scratch_dir
-from retainly.sources.io import write_parquet
+from retainly.sources.io import written
 from retainly.sources.tables import unique_rows
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_dir(df.sparkSession, name)
-    write_parquet(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def call_chain_roots(calls: DataFrame) -> DataFrame:
     """(agent_tool_id, root_agent_tool_id, depth, chain_size) for every distinct call.
 
@@ -37,7 +30,7 @@ def call_chain_roots(calls: DataFrame) -> DataFrame:
     parents = ids.select(F.col("id").alias("parent_agent_tool_id"), F.lit(True).alias("linked"))
     state = nodes.join(parents, "parent_agent_tool_id", "left").join(ids.select(F.col("id").alias("agent_tool_id"), F.lit(True).alias("is_parent")), "agent_tool_id", "left")
     linked = F.coalesce("linked", F.lit(False))
-    state = _written(
+    state = written(
         state.select(
             "agent_tool_id",
             F.when(linked, F.col("parent_agent_tool_id")).otherwise(F.col("agent_tool_id")).alias("ptr"),
@@ -54,10 +47,10 @@ def call_chain_roots(calls: DataFrame) -> DataFrame:
         advanced = open_rows.join(hop, "ptr").select(
             "agent_tool_id", F.col("next_ptr").alias("ptr"), (F.col("depth") + F.col("next_depth")).alias("depth"), F.col("next_done").alias("done"), "is_parent"
         )
-        advanced = _written(advanced, "chain_jumps")
+        advanced = written(advanced, "chain_jumps")
         resolved.append(advanced.where("done"))
         open_rows = advanced.where("NOT done")
-        targets = _written(targets.where("done").unionByName(advanced.where("is_parent")), "chain_targets")
+        targets = written(targets.where("done").unionByName(advanced.where("is_parent")), "chain_targets")
         still = open_rows.count()
         if still == pending:
             break

@@ -1,8 +1,8 @@
 """Rank-sum tests and Pearson correlations over long, zero-omitted features.
 
 The rank test is a composition of aggregates over a histogram of distinct values per feature
-(zeros added from the population size); correlations sum products per pair of features. Neither
-collects agents' values into one task.
+(zeros added from the population size); correlations come from a product of the matrix with
+itself, block by block. Neither collects agents' values into one task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainly.operators.features import feature_stats, sum_below
-from retainly.session import checkpoint_dir
+from retainly.operators.products import BLOCK, block_products
+from retainly.sources.io import written
 
 AGENT_KEY = "agent_id"
 
@@ -57,8 +58,7 @@ def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b
     hist = nonzero.unionByName(zeros).where((F.col("ca") > 0) | (F.col("cb") > 0))
     # The histogram (distinct values per feature) is read several times below; checkpointing
     # it to the shared folder keeps the cohort and rates from being recomputed for each read.
-    checkpoint_dir(hist.sparkSession)
-    hist = sum_below(hist.checkpoint(), feature, value, "cb", "cb_below")
+    hist = sum_below(written(hist, "value_counts"), feature, value, "cb", "cb_below")
     t, n = F.col("ca") + F.col("cb"), n1 + n2
     sums = hist.groupBy(feature).agg(
         F.sum(F.col("ca") * (F.col("cb_below") + F.col("cb") / 2)).alias("u"),
@@ -86,25 +86,33 @@ def mann_whitney(values: DataFrame, population: DataFrame, a: str = "success", b
 def correlation_matrix(population: DataFrame, matrix: DataFrame) -> DataFrame:
     """(feature_a, feature_b, correlation): Pearson r of every ordered pair over the population.
 
-    Products are summed per pair over the agents that have both features, which are few beside
-    the vocabulary; all other agents add 0. Every pair gets a row, also one that no agent has.
+    Features are numbered and cut into blocks, whose products are summed over the agents that have
+    entries in them; every other agent adds 0. Every pair gets a row, also one that no agent has.
     Constant features (smallest and largest value equal, zeros counted) give NULL, diagonal
     included; the rest are clamped to [-1, 1] and rounded to 12 decimals, so features that are
     equal on every agent tie exactly in rankings.
     """
     n = population.select(F.count(F.lit(1)).cast("double")).scalar()
     scoped = matrix.join(population.select(AGENT_KEY).distinct(), AGENT_KEY).select(AGENT_KEY, "feature", "value")
-    stats = feature_stats(scoped, n).select("feature", "mean", F.when(~F.col("constant") & (F.col("deviation") > 0), F.col("deviation")).alias("deviation"))
-    one, other = (scoped.select(AGENT_KEY, F.col("feature").alias(f"feature_{x}"), F.col("value").alias(f"value_{x}")) for x in "ab")
-    products = one.join(other, AGENT_KEY).where("feature_a <= feature_b").groupBy("feature_a", "feature_b").agg(F.sum(F.col("value_a") * F.col("value_b")).alias("product"))
-    left, right = (stats.select(*[F.col(c).alias(f"{c}_{x}") for c in stats.columns]) for x in "ab")
-    pairs = left.join(right, F.col("feature_a") <= F.col("feature_b")).join(products, ["feature_a", "feature_b"], "left")
-    r = (F.coalesce("product", F.lit(0.0)) / n - F.col("mean_a") * F.col("mean_b")) / (F.col("deviation_a") * F.col("deviation_b"))
-    same = F.col("feature_a") == F.col("feature_b")
-    value = F.when(same & r.isNotNull(), 1.0).when(r.isNotNull(), F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)), 12))
-    both = F.array(F.struct("feature_a", "feature_b"), F.struct(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b")))
-    order = F.explode(F.when(same, F.slice(both, 1, 1)).otherwise(both))
-    return pairs.select(value.alias("correlation"), order.alias("pair")).select("pair.feature_a", "pair.feature_b", "correlation")
+    deviation = F.when(~F.col("constant") & (F.col("deviation") > 0), F.col("deviation"))
+    place = (F.row_number().over(Window.orderBy("feature")) - 1).alias("place")
+    # One row per feature, fewer than the pairs of a single feature in the result.
+    stats = written(feature_stats(scoped, n).select("feature", "mean", deviation.alias("deviation"), place), "feature_statistics")
+    entries = scoped.join(stats.select("feature", "place"), "feature").select(AGENT_KEY, "place", "value")
+    products = block_products(entries, AGENT_KEY, stats.count())
+
+    block = F.floor(F.col("place") / BLOCK).cast("int")
+    described = F.struct("place", "feature", "mean", "deviation")
+    columns = stats.groupBy(block.alias("other")).agg(F.sort_array(F.collect_list(described)).alias("columns"))
+    rows = stats.select("place", F.col("feature").alias("feature_a"), F.col("mean").alias("mean_a"), F.col("deviation").alias("deviation_a"))
+    pairs = products.join(rows, "place").join(columns, "other").select("feature_a", "mean_a", "deviation_a", "one", "other", F.explode(F.arrays_zip("columns", "products")).alias("pair")).where("pair.columns IS NOT NULL")
+    r = (F.col("pair.products") / n - F.col("mean_a") * F.col("pair.columns.mean")) / (F.col("deviation_a") * F.col("pair.columns.deviation"))
+    value = F.when(F.col("feature_a") == F.col("pair.columns.feature"), F.when(r.isNotNull(), 1.0)).otherwise(F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)), 12))
+    value = F.when(r.isNotNull(), value)
+    found = pairs.select("feature_a", F.col("pair.columns.feature").alias("feature_b"), value.alias("correlation"), (F.col("one") != F.col("other")).alias("across"))
+    # Blocks are multiplied in one order; the pairs between two of them are turned around for the other.
+    turned = F.array(F.struct("feature_a", "feature_b"), F.struct(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b")))
+    return found.select("correlation", F.explode(F.when(F.col("across"), turned).otherwise(F.slice(turned, 1, 1))).alias("pair")).select("pair.feature_a", "pair.feature_b", "correlation")
 
 
 def tag_groups(corr: DataFrame, vocab: DataFrame) -> DataFrame:

@@ -32,15 +32,15 @@ from retainly.operators import models as MD
 from retainly.operators import segments as S
 from retainly.operators import stats as ST
 from retainly.operators import usage as U
-from retainly.plans import stages
+from retainly.sources.io import written
 from retainly.sources.tables import SEGMENTS, Tables
 
 AGENT_KEY = "agent_id"
 RESULT_SCHEMA = "result string, feature string, key string, value double"
 
-# Rows handed to one attribution task. The kernel's cost per task grows mostly with the
-# forest's leaves, so tasks take many rows and small sets are spread by tree groups instead.
-EXPLAIN_ROWS_PER_TASK = 512
+# An attribution task goes through all leaves of the forest once, whatever its number of rows. Small
+# sets are spread over the cores down to the first number of rows, large ones cut at the second.
+EXPLAINED_ROWS = (100, 20_000)
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def build_model_data(spark: SparkSession, t: Tables, spec: FeatureSet, cohort: D
     """
     # The cohort and the population feed every feature part, so they are written first.
     if cohort is None:
-        cohort = stages.persist(spark, C.success_cohort(t.agents, t.runs), f"{spec.name}_cohort")
+        cohort = written(C.success_cohort(t.agents, t.runs), f"{spec.name}_cohort")
     if spec.population == "classified":
         population = S.classified_agents(cohort, t.classifications)
     elif spec.population == "with_runs":
@@ -88,7 +88,7 @@ def build_model_data(spark: SparkSession, t: Tables, spec: FeatureSet, cohort: D
         population = U.trigger_mix(counts).select(AGENT_KEY, "success_segment").distinct()
     else:
         population = cohort.select(AGENT_KEY, "success_segment")
-    population = stages.persist(spark, population, f"{spec.name}_population")
+    population = written(population, f"{spec.name}_population")
     parts = []
     if "trigger_mix" in spec.groups:
         mix = U.trigger_mix(U.trigger_counts(cohort, t.runs))
@@ -114,11 +114,11 @@ def build_model_data(spark: SparkSession, t: Tables, spec: FeatureSet, cohort: D
             parts.append(FE.template_features(attrs))
         if "tools" in spec.groups:
             parts.append(FE.tool_features(U.agent_tool_rates(population, t.runs, t.calls)))
-    matrix = stages.persist(spark, FE.feature_matrix(parts).where(F.col(AGENT_KEY).isNotNull()), f"{spec.name}_matrix")
+    matrix = written(FE.feature_matrix(parts).where(F.col(AGENT_KEY).isNotNull()), f"{spec.name}_matrix")
     labels = MD.labelled(population)
     if spec.rebalance:
         labels = FE.rebalance(labels)
-    labels = stages.persist(spark, labels, f"{spec.name}_labels")
+    labels = written(labels, f"{spec.name}_labels")
     return ModelData(spec, population, matrix, labels, MD.sorted_features(matrix))
 
 
@@ -157,7 +157,7 @@ def fit_and_explain(spark: SparkSession, md: ModelData, explain: bool = True, fo
     parts = MD.model_partitions(n, len(md.features))
     # Each optimizer pass is one Spark job, so model inputs use as few partitions as their size allows.
     scoped = md.matrix.join(md.labels.select(AGENT_KEY), AGENT_KEY, "left_semi")
-    data = stages.persist(spark, MD.assemble(md.labels, scoped, md.features).repartition(parts), f"{spec.name}_vectors")
+    data = written(MD.assemble(md.labels, scoped, md.features).repartition(parts), f"{spec.name}_vectors")
     importance = coefficients = shap = None
     model = None
     if forest or explain:
@@ -166,14 +166,14 @@ def fit_and_explain(spark: SparkSession, md: ModelData, explain: bool = True, fo
     if logistic:
         # Population z-scores (zeros included, divide by n) applied to the written vectors.
         z_data = MD.standardize_vectors(data, FE.feature_stats(scoped, float(n)), md.features)
-        z_data = stages.persist(spark, z_data.repartition(parts), f"{spec.name}_z_vectors")
+        z_data = written(z_data.repartition(parts), f"{spec.name}_z_vectors")
         coefficients = MD.coefficient_table(spark, MD.fit_logistic(z_data, n, max_iter=spec.max_iter), md.features)
     if explain:
-        rows = stages.persist(spark, data.repartition(max(1, math.ceil(n / EXPLAIN_ROWS_PER_TASK))), f"{spec.name}_explained")
-        leaves = X.forest_leaves(spark, model, len(md.features))
-        groups = X.tree_groups(n, EXPLAIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism, model.getNumTrees)
-        shap = X.shap_values(rows, X.mask_counts(rows, leaves), leaves, model.getNumTrees, md.features, groups=groups)
-        shap = stages.persist(spark, shap, f"{spec.name}_shap")
+        fewest, most = EXPLAINED_ROWS
+        tasks = max(math.ceil(n / most), min(spark.sparkContext.defaultParallelism, math.ceil(n / fewest)))
+        leaves = X.forest_leaves(spark, model)
+        shap = X.shap_values(data.repartition(tasks), X.mask_counts(data.repartition(tasks), leaves), leaves, model.getNumTrees, md.features)
+        shap = written(shap, f"{spec.name}_shap")
     return Fitted(importance, coefficients, shap, md)
 
 
@@ -250,7 +250,7 @@ def run_feature_set(spark: SparkSession, folder: str, name: str, cohort: DataFra
     parts = report_tables(t, md)
     if name == "tools":
         rates = md.matrix.select(AGENT_KEY, "feature", "value")
-        test = stages.persist(spark, ST.mann_whitney(rates, md.population), "rank_test")
+        test = written(ST.mann_whitney(rates, md.population), "rank_test")
         parts += [_rows("rank_test_p", test, "feature", "p_value"), _rows("rank_test_u", test, "feature", "u")]
     if name == "full":
         corr = ST.correlation_matrix(md.population, md.matrix)

@@ -29,6 +29,7 @@ from retainly.operators import usage as U
 from retainly.plans import analysis as A
 from retainly.plans import stages
 from retainly.session import scratch_dir
+from retainly.sources.io import written
 from retainly.sources.tables import DIMENSIONS, TABLES, Tables, table_path
 from retainly.streaming import runs_stream as RS
 
@@ -285,17 +286,17 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, de-duplicated runs, written as a table and read back."""
-    return stages.persist(spark, T.typed_runs(Tables(spark, folder).runs), "typed_runs")
+    return written(T.typed_runs(Tables(spark, folder).runs), "typed_runs")
 
 
 def typed_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, de-duplicated calls, written as a table and read back."""
-    return stages.persist(spark, T.typed_calls(Tables(spark, folder).calls), "typed_calls")
+    return written(T.typed_calls(Tables(spark, folder).calls), "typed_calls")
 
 
 def typed_agents(spark: SparkSession, folder: str) -> DataFrame:
     """De-duplicated agents with parsed list columns, written as a table and read back."""
-    return stages.persist(spark, T.typed_agents(Tables(spark, folder).agents), "typed_agents")
+    return written(T.typed_agents(Tables(spark, folder).agents), "typed_agents")
 
 
 def segment_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,7 +448,7 @@ def feature_axes(spark: SparkSession, folder: str) -> DataFrame:
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
     """Z-scores of every feature for every classified agent."""
     population, matrix = _matrix(Tables(spark, folder))
-    return FE.standardize(population, stages.persist(spark, matrix, "feature_matrix"))
+    return FE.standardize(population, written(matrix, "feature_matrix"))
 
 
 def _cohort_tool_rates(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -462,10 +463,10 @@ def quartile_bin_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Agents per quartile bin of each tool rate, under both bin rules."""
     cohort, rates = _cohort_tool_rates(Tables(spark, folder))
     # The rates and their histogram are read several times below, so both are written once.
-    rates = stages.persist(spark, rates, "tool_rates")
+    rates = written(rates, "tool_rates")
     n = cohort.select(F.count(F.lit(1))).scalar()
     sizes = rates.select("feature").distinct().select("feature", n.alias("n"))
-    hist = stages.persist(spark, FE.value_histogram(rates, sizes), "rate_histogram")
+    hist = written(FE.value_histogram(rates, sizes), "rate_histogram")
     cuts = FE.quantiles(hist)
     return FE.quartile_bin_counts(hist, cuts).withColumnRenamed("feature", "call_name")
 
@@ -518,7 +519,7 @@ def tool_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
     cannot hold both columns otherwise.
     """
     cohort, rates = _cohort_tool_rates(Tables(spark, folder))
-    rates = stages.persist(spark, rates, "tool_rates")
+    rates = written(rates, "tool_rates")
     tools = sorted(r.feature for r in rates.select("feature").distinct().collect())
     # Tools may differ only in case, which Spark's column lookup cannot tell apart, so the
     # pivot runs on each tool's position in the sorted list and names are given at the end.
@@ -536,9 +537,9 @@ def _correlations(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame,
     """(correlations, vocabulary, matrix), with the matrix and correlations written once."""
     population, matrix = _matrix(t)
     # Both are read by several jobs (counts, statistics, vectors), so they are written once.
-    population = stages.persist(spark, population, "classified_population")
-    matrix = stages.persist(spark, matrix, "feature_matrix")
-    corr = stages.persist(spark, ST.correlation_matrix(population, matrix), "correlations")
+    population = written(population, "classified_population")
+    matrix = written(matrix, "feature_matrix")
+    corr = written(ST.correlation_matrix(population, matrix), "correlations")
     return corr, FE.vocabulary(matrix), matrix
 
 

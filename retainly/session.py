@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,9 +51,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+#: Scratch folders named since each open scratch_scope began, the innermost scope last.
+_scopes: list[list[str]] = []
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder name under the checkpoint folder for tables a job writes between stages.
 
     Only a name is made: the folder appears when Spark writes to it, on whatever store it is.
     """
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    if _scopes:
+        _scopes[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables that jobs wrote between their stages within this block when it ends.
+
+    A job's result may read these tables, so write or collect it inside the block. Without a
+    scope the tables stay, and only names made by scratch_dir in the block are ever deleted.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for path in _scopes.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

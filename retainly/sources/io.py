@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retainly.session import scratch_dir
+
 # Timestamps are written and read with microseconds so that a CSV round trip is exact.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -64,6 +66,16 @@ def write_parquet(df: DataFrame, path: str, compression: str = "zstd", mode: str
     writer.parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """df as a Parquet table in the shared checkpoint folder: computed once, and read back.
+
+    That cuts the lineage, so after the loss of an executor only this table is read again.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored_bytes(spark: SparkSession, path: str, glob: str) -> DataFrame:
     """Total size of the files under a folder matching glob, as a one-row (bytes) frame.
 

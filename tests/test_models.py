@@ -117,7 +117,7 @@ def small_forest(spark):
         [(f"a{i}", float(label[i]), Vectors.dense(x[i])) for i in range(n)], LABELLED
     )
     model = fit_forest(data, numTrees=6, maxDepth=4, featureSubsetStrategy="all", maxBins=16)
-    leaves = forest_leaves(spark, model, k)
+    leaves = forest_leaves(spark, model)
     return model, leaves, x, data
 
 
@@ -157,8 +157,8 @@ def test_tree_attributions_match_exact_shapley(spark, small_forest, n_background
     )
     # Made-up ids a0, a1, ... number the rows of x.
     masks = mask_counts(data.where(F.substring("agent_id", 2, 9).cast("int") < n_background).repartition(3), leaves)
-    for groups in (1, 3):
-        got = shap_values(rows.repartition(2), masks, leaves, model.getNumTrees, names, groups=groups).toPandas()
+    for parts in (1, 3):
+        got = shap_values(rows.repartition(parts), masks, leaves, model.getNumTrees, names).toPandas()
         assert len(got) == len(explained) * k
         table = got.pivot(index="agent_id", columns="feature", values="shap").loc[[f"r{i}" for i in range(len(explained))], names]
         np.testing.assert_allclose(table.to_numpy(), expected, atol=1e-9)
@@ -264,3 +264,19 @@ def test_forest_predicts_held_out_agents(spark):
     accuracy = scored.select(F.avg(F.col("hit").cast("double"))).first()[0]
     # The noise caps accuracy near 0.95; a forest that learned the rule clears 0.85.
     assert accuracy > 0.85
+
+
+def test_correlations_of_thousands_of_features_match_numpy(spark):
+    rng = np.random.default_rng(12)
+    agents, features = 300, 2100
+    x = np.where(rng.random((agents, features)) < 0.02, rng.normal(1, 1, (agents, features)), 0.0)
+    row, column = np.nonzero(x)
+    frame = pd.DataFrame({"agent_id": row.astype(str), "feature": [f"f{j:04}" for j in column], "value": x[row, column]})
+    population = spark.createDataFrame(pd.DataFrame({"agent_id": np.arange(agents).astype(str)}))
+    found = correlation_matrix(population, spark.createDataFrame(frame))
+    plan = found._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    got = found.toPandas().sort_values(["feature_a", "feature_b"])
+    used = np.flatnonzero(x.any(0))
+    assert len(got) == len(used) ** 2
+    assert np.allclose(got["correlation"].to_numpy().reshape(len(used), -1), np.corrcoef(x[:, used].T), atol=1e-10)
