@@ -10,7 +10,7 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,9 @@ AGENT_KEY = "agent_id"
 # Forest settings: 100 trees, depth at most 10, square-root feature subsets, seed 42.
 FOREST = {"numTrees": 100, "maxDepth": 10, "featureSubsetStrategy": "sqrt", "seed": 42, "maxBins": 128}
 
+# Features up to which MLlib solves least squares by normal equations.
+LEAST_SQUARES_WIDTH = 4096
+
 # Inverse penalty strength of the nearly unpenalized logistic regression.
 LOGISTIC_C = 1e6
 
@@ -92,18 +95,17 @@ def importance_table(spark: SparkSession, model, features: list[str]) -> DataFra
 
 
 def fit_logistic(data: DataFrame, n: int, max_iter: int = 1000, c: float = LOGISTIC_C):
-    """L2 logistic regression equivalent to minimizing C * sum(log loss) + ||w||^2 / 2."""
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        regParam=1.0 / (c * max(n, 1)),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=1e-10,
-    )
-    return lr.fit(data)
+    """Logistic regression with an L2 penalty of strength 1 / (c n), which hardly matters for large c.
+
+    Iteratively reweighted least squares: one pass over the data per step, and some ten to
+    twenty-five steps. It solves for all features at once on the driver, so wider inputs than
+    MLlib accepts there take its gradient method instead, with up to max_iter passes.
+    """
+    penalty = 1.0 / (c * max(n, 1))
+    columns = {"featuresCol": "features", "labelCol": "label", "regParam": penalty, "tol": 1e-10}
+    if data.first()["features"].size <= LEAST_SQUARES_WIDTH:
+        return GeneralizedLinearRegression(family="binomial", link="logit", maxIter=25, **columns).fit(data)
+    return LogisticRegression(standardization=False, maxIter=max_iter, **columns).fit(data)
 
 
 def coefficient_table(spark: SparkSession, model, features: list[str]) -> DataFrame:

@@ -208,7 +208,10 @@ def test_logistic_fit_matches_newton_solution(spark):
     prob = 1 / (1 + np.exp(-(0.3 + 1.2 * x[:, 0] - 0.8 * x[:, 1])))
     y = (rng.random(n) < prob).astype(float)
     data = spark.createDataFrame([(f"a{i}", float(y[i]), Vectors.dense(x[i])) for i in range(n)], LABELLED)
+    spark.sparkContext.setJobGroup("logistic", "fit")
     model = fit_logistic(data, n)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("logistic")) < 30
+    spark.sparkContext.setJobGroup("tests", "other tests")
     want = _newton_logistic(x, y, 1e6)
     assert model.intercept == pytest.approx(want[0], abs=1e-4)
     np.testing.assert_allclose(model.coefficients.toArray(), want[1:], atol=1e-4)
