@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retainly.session import scratch_dir
+from retainly.sources.csv_records import split_csv_scan
 
 # Timestamps are written and read with microseconds so that a CSV round trip is exact.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -89,9 +90,10 @@ def stored_bytes(spark: SparkSession, path: str, glob: str) -> DataFrame:
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema=None, name: str | None = None) -> DataFrame:
     """Rewrite a CSV export as zstd Parquet; one row with the row count and both sizes.
 
-    The CSV is read strictly with all columns, so a bad value anywhere fails the conversion.
+    The CSV is read strictly with all columns, so a bad value anywhere fails the conversion. With a
+    schema, a large file is read by many tasks; to infer one, each file is read whole by one.
     """
-    df = csv_scan(spark, src, schema=schema)
+    df = csv_scan(spark, src) if schema is None else split_csv_scan(spark, src, schema, CSV_OPTIONS)
     write_parquet(df, dst)
     copy = spark.read.parquet(dst)
     rows = copy.agg(F.count(F.lit(1)).alias("row_count"))
