@@ -14,16 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainly.operators.typed import text_decimal, text_flag
+from retainly.sources.io import written
 from retainly.sources.tables import DIMENSIONS, unique_rows
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate, the columns it reads, and whether its values over parts add up to the whole."""
+    """An aggregate and the columns it reads.
+
+    Its values over parts of the facts add up to the whole, unless it is the mean of mean_of or
+    counts the different values of the column named by distinct.
+    """
 
     value: Column
     columns: tuple[str, ...] = ()
-    additive: bool = True
+    mean_of: Column | None = None
+    distinct: str | None = None
 
 
 @dataclass(frozen=True)
@@ -43,11 +49,11 @@ def _sum(col: str) -> Measure:
 
 
 def _avg(col: str) -> Measure:
-    return Measure(F.avg(col).cast("double"), (col,), additive=False)
+    return Measure(F.avg(col).cast("double"), (col,), mean_of=F.col(col))
 
 
 def _distinct(col: str) -> Measure:
-    return Measure(F.count_distinct(col), (col,), additive=False)
+    return Measure(F.count_distinct(col), (col,), distinct=col)
 
 
 def _count_if(cond: Column, col: str) -> Measure:
@@ -60,7 +66,7 @@ def _sum_decimal(col: str, kind: str | None = None) -> Measure:
 
 
 def _avg_decimal(col: str) -> Measure:
-    return Measure(F.avg(text_decimal(col)).cast("double"), (col,), additive=False)
+    return Measure(F.avg(text_decimal(col)).cast("double"), (col,), mean_of=text_decimal(col))
 
 
 def _sum_both(a: str, b: str) -> Measure:
@@ -168,19 +174,67 @@ def coverage(agents: DataFrame, classifications: DataFrame) -> DataFrame:
     )
 
 
-def by_parent_attribute(facts: DataFrame, model: Model, names, attribute: DataFrame, key: str, attr: str) -> DataFrame:
-    """Measures of a fact sliced by an attribute of its parent, joined along an N:1 edge.
+def by_parent_attributes(facts: DataFrame, model: Model, names, key: str, parents: DataFrame) -> DataFrame:
+    """(attribute, value, *names): measures of a fact by every attribute of its parent.
 
-    The fact is first reduced to parent-key grain (partial aggregates absorb a very busy
-    parent), then matched with the attribute, then rolled up. That is right for counts and
-    sums only, so other measures are refused.
+    parents holds one row per key, and its other columns, of one type, are the attributes. Facts
+    without a parent count under the value NULL.
+
+    The fact is first reduced to its ids, so that a very busy parent is absorbed by partial sums, and
+    only then repeated for the attributes. Means travel as a sum and a number. An id that occurs
+    under one parent only, as nearly all runs do, is counted there and added up; the others are
+    counted once per value of an attribute.
     """
-    refused = [name for name in names if not model.measures[name].additive]
-    if refused:
-        raise ValueError(f"these measures cannot be added up over parents: {', '.join(refused)}")
-    per_parent = metrics(facts, model, names, by=[key])
-    joined = per_parent.join(attribute.select(key, attr), key, "left")
-    return joined.groupBy(attr).agg(*[F.sum(n).alias(n) for n in names])
+    attributes = [column for column in parents.columns if column != key]
+    chosen = {name: model.measures[name] for name in names}
+    ids = list(dict.fromkeys([key, *(measure.distinct for measure in chosen.values() if measure.distinct)]))
+    parts = {}
+    for name, measure in chosen.items():
+        if measure.mean_of is not None:
+            parts |= {f"{name}_total": F.sum(measure.mean_of), f"{name}_number": F.count(measure.mean_of)}
+        elif not measure.distinct:
+            parts[name] = measure.value
+    rows = unique_rows(facts, model.key, *ids, *(column for measure in chosen.values() for column in measure.columns))
+    partial = rows.groupBy(*ids).agg(_count().alias("facts"), *(part.alias(name) for name, part in parts.items()))
+    if len(ids) > 1:
+        partial = written(partial, "partial_measures")
+
+    def reach(df: DataFrame) -> DataFrame:
+        others = [column for column in df.columns if column != key]
+        return df.join(parents, key, "left").unpivot(others, attributes, "attribute", "value")
+
+    per_parent = partial.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("facts", *parts)))
+    for name, measure in chosen.items():
+        if measure.distinct == key:
+            per_parent = per_parent.withColumn(name, F.when(F.col(key).isNotNull(), 1))
+    found = reach(per_parent)
+    for column in ids[1:]:
+        counted = [name for name, measure in chosen.items() if measure.distinct == column]
+        pairs = partial.where(F.col(column).isNotNull()).select(key, column).distinct()
+        spread = pairs.groupBy(column).agg(_count().alias("parents"), F.min(key).alias("only"))
+        own = spread.where("parents = 1").groupBy(F.col("only").alias(key)).agg(*(_count().alias(name) for name in counted))
+        shared = pairs.join(spread.where("parents > 1").select(column), column, "left_semi")
+        shared = reach(shared).distinct().groupBy("attribute", "value").agg(*(_count().alias(name) for name in counted))
+        found = found.unionByName(reach(own), allowMissingColumns=True).unionByName(shared, allowMissingColumns=True)
+
+    def merged(name: str, measure: Measure) -> Column:
+        if measure.mean_of is not None:
+            return F.try_divide(F.sum(f"{name}_total").cast("double"), F.sum(f"{name}_number").cast("double"))
+        return F.coalesce(F.sum(name), F.lit(0)) if measure.distinct else F.sum(name)
+
+    return found.groupBy("attribute", "value").agg(*(merged(name, measure).alias(name) for name, measure in chosen.items()))
+
+
+def by_parent_attribute(facts: DataFrame, model: Model, names, attribute: DataFrame, key: str, attr: str) -> DataFrame:
+    """Measures of a fact sliced by one attribute of its parent, joined along an N:1 edge."""
+    return by_parent_attributes(facts, model, names, key, attribute.select(key, attr)).select(F.col("value").alias(attr), *names)
+
+
+def long_measures(found: DataFrame, names, source: str) -> DataFrame:
+    """(source, attribute, value, measure, amount): one row per measure that has a value."""
+    amounts = [F.col(name).cast("double").alias(name) for name in names]
+    long = found.select("attribute", "value", *amounts).unpivot(["attribute", "value"], list(names), "measure", "amount")
+    return long.where("amount IS NOT NULL").select(F.lit(source).alias("source"), "attribute", "value", "measure", "amount")
 
 
 def null_safe_outer(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

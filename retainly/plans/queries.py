@@ -30,7 +30,7 @@ from retainly.plans import analysis as A
 from retainly.plans import stages
 from retainly.session import scratch_dir
 from retainly.sources.io import written
-from retainly.sources.tables import DIMENSIONS, TABLES, Tables, table_path
+from retainly.sources.tables import DIMENSIONS, TABLES, Tables, table_path, unique_rows
 from retainly.streaming import runs_stream as RS
 
 
@@ -307,22 +307,24 @@ def segment_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- declared measures
 
 
+AGENT_MEASURES = ("agents", "active_agents", "deleted_agents", "avg_tool_count", "avg_schedule_count", "total_doc_assets", "total_task_assets")
+RUN_MEASURES = ("runs", "agents", "total_llm_calls", "avg_llm_calls", "total_tool_calls", "total_ai_actions", "runs_with_ai")
+CALL_MEASURES = ("calls", "runs", "agents", "llm_calls", "tool_calls", "billed_calls", "total_cost", "input_tokens", "output_tokens")
+
+
 def agent_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Agent measures per workspace."""
-    names = ["agents", "active_agents", "deleted_agents", "avg_tool_count", "avg_schedule_count", "total_doc_assets", "total_task_assets"]
-    return M.metrics(Tables(spark, folder).agents, M.agents_model(), names, by=["workspace_id"]).select("workspace_id", *names)
+    return M.metrics(Tables(spark, folder).agents, M.agents_model(), AGENT_MEASURES, by=["workspace_id"]).select("workspace_id", *AGENT_MEASURES)
 
 
 def run_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Run measures per raw trigger."""
-    names = ["runs", "agents", "total_llm_calls", "avg_llm_calls", "total_tool_calls", "total_ai_actions", "runs_with_ai"]
-    return M.metrics(Tables(spark, folder).runs, M.runs_model(), names, by=["trigger_source"]).select("trigger_source", *names)
+    return M.metrics(Tables(spark, folder).runs, M.runs_model(), RUN_MEASURES, by=["trigger_source"]).select("trigger_source", *RUN_MEASURES)
 
 
 def call_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Call measures per vendor."""
-    names = ["calls", "runs", "agents", "llm_calls", "tool_calls", "billed_calls", "total_cost", "input_tokens", "output_tokens"]
-    return M.metrics(Tables(spark, folder).calls, M.calls_model(), names, by=["vendor"]).select("vendor", *names)
+    return M.metrics(Tables(spark, folder).calls, M.calls_model(), CALL_MEASURES, by=["vendor"]).select("vendor", *CALL_MEASURES)
 
 
 def classification_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,6 +356,21 @@ def cost_by_classification(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def joined_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every measure of agents, runs and calls, by the attributes of the agent and run they belong to."""
+    t = Tables(spark, folder)
+    agents = unique_rows(t.agents, "agent_id", "current_agent_status").join(t.classifications.select("agent_id", *DIMENSIONS), "agent_id", "left")
+    agents = written(agents, "agent_attributes")
+    runs = unique_rows(t.runs, "run_id", "trigger_source", "template_type", "agent_model")
+    parts = [
+        ("agents", t.agents, M.agents_model(), AGENT_MEASURES, "agent_id", agents),
+        ("runs", t.runs, M.runs_model(), RUN_MEASURES, "agent_id", agents),
+        ("calls", t.calls, M.calls_model(), CALL_MEASURES, "agent_id", agents),
+        ("calls", t.calls, M.calls_model(), CALL_MEASURES, "run_id", runs),
+    ]
+    return reduce(DataFrame.unionByName, (M.long_measures(M.by_parent_attributes(facts, model, names, key, parents), names, source) for source, facts, model, names, key, parents in parts))
+
+
 def classification_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of agents that have a classification."""
     t = Tables(spark, folder)

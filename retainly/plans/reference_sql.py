@@ -668,6 +668,61 @@ FEATURES = {
 
 # ---------------------------------------------------------------- streams and chains
 
+_DIMENSIONS = (
+    "team_orientation, domain_knowledge_depth, operational_scope, data_flow_direction, autonomy_level, functional_archetype, tone_and_persona, "
+    "execution_dataset, output_modality, domain_industry_vertical, state_persistence, external_integration_scope, use_case_context, implied_end_date"
+)
+
+
+def _joined(source: str, facts: str, key: str, parents: str, attributes: str, measures: dict[str, str]) -> str:
+    """One source's measures by each attribute of its parent, from the joined facts themselves."""
+    columns = ", ".join(f"CAST({value} AS DOUBLE) AS {name}" for name, value in measures.items())
+    sliced = " UNION ALL ".join(
+        f"SELECT '{attribute}' AS attribute, p.{attribute} AS value, {columns} FROM {facts} f LEFT JOIN {parents} p ON f.{key} = p.{key} GROUP BY p.{attribute}"
+        for attribute in attributes.split(", ")
+    )
+    return f"SELECT '{source}' AS source, attribute, value, measure, amount FROM (UNPIVOT ({sliced}) ON {', '.join(measures)} INTO NAME measure VALUE amount)"
+
+
+_NUMBER = "TRY_CAST(trim(f.{}) AS DECIMAL(38,10))"
+_CALLS = {
+    "calls": "count(*)",
+    "runs": "count(DISTINCT f.run_id)",
+    "agents": "count(DISTINCT f.agent_id)",
+    "llm_calls": "count(*) FILTER (f.call_type = 'llm_call')",
+    "tool_calls": "count(*) FILTER (f.call_type = 'tool')",
+    "billed_calls": "count(*) FILTER (f.is_call_billed_to_customer)",
+    "total_cost": f"sum({_NUMBER.format('cost')})",
+    "input_tokens": f"sum({_NUMBER.format('input_token_count')})",
+    "output_tokens": f"sum({_NUMBER.format('output_token_count')})",
+}
+_AGENTS = {
+    "agents": "count(*)",
+    "active_agents": "count(*) FILTER (f.current_agent_status = 'active')",
+    "deleted_agents": "count(f.agent_deleted_at)",
+    "avg_tool_count": "avg(f.configured_agent_tool_count)",
+    "avg_schedule_count": "avg(f.schedule_count)",
+    "total_doc_assets": "CASE WHEN count(f.workspace_assets_doc_count) + count(f.private_assets_doc_count) > 0 THEN coalesce(sum(f.workspace_assets_doc_count), 0) + coalesce(sum(f.private_assets_doc_count), 0) END",
+    "total_task_assets": "CASE WHEN count(f.workspace_assets_task_count) + count(f.private_assets_task_count) > 0 THEN coalesce(sum(f.workspace_assets_task_count), 0) + coalesce(sum(f.private_assets_task_count), 0) END",
+}
+_RUNS = {
+    "runs": "count(DISTINCT f.run_id)",
+    "agents": "count(DISTINCT f.agent_id)",
+    "total_llm_calls": "sum(f.total_llm_call_count)",
+    "avg_llm_calls": "avg(f.total_llm_call_count)",
+    "total_tool_calls": "sum(f.native_tool_call_count)",
+    "total_ai_actions": "sum(f.ai_actions_consumed)",
+    "runs_with_ai": "count(*) FILTER (f.has_ai_uses_consumed)",
+}
+JOINED_MEASURES = f"""
+WITH ua AS (SELECT DISTINCT ON (agent_id) * FROM agents), ur AS (SELECT DISTINCT ON (run_id) * FROM runs), uc AS (SELECT DISTINCT ON (agent_tool_id) * FROM calls),
+pa AS (SELECT ua.agent_id, current_agent_status, {_DIMENSIONS} FROM ua LEFT JOIN classifications USING (agent_id))
+{_joined('agents', 'ua', 'agent_id', 'pa', f'current_agent_status, {_DIMENSIONS}', _AGENTS)}
+UNION ALL {_joined('runs', 'ur', 'agent_id', 'pa', f'current_agent_status, {_DIMENSIONS}', _RUNS)}
+UNION ALL {_joined('calls', 'uc', 'agent_id', 'pa', f'current_agent_status, {_DIMENSIONS}', _CALLS)}
+UNION ALL {_joined('calls', 'uc', 'run_id', 'ur', 'trigger_source, template_type, agent_model', _CALLS)}
+"""
+
 RUNS_UPSERT = "SELECT DISTINCT ON (run_id) * FROM runs"
 
 STREAMING_RETENTION_FLAGS = """
@@ -700,8 +755,10 @@ STREAMS = {
     "runs_upsert": RUNS_UPSERT,
     "streaming_retention_flags": STREAMING_RETENTION_FLAGS,
     "call_chain_roots": CALL_CHAIN_ROOTS,
+    "joined_measures": JOINED_MEASURES,
 }
 
+
 def reference_sql() -> dict[str, str]:
     """Job name to its SQL statement."""
     return {
