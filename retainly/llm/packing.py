@@ -29,12 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retainly.llm.store import written
+from retainly.sources.io import written
 
 SEQUENCE = 4096
 END_ID = 1
-#: Words whose ids a worker remembers. When there are more, it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Bytes that a worker spends on the ids of words it has met. Beyond them it starts anew.
+REMEMBERED = 32_000_000
+#: Documents that are tokenized at once.
+TOKENIZED = 250
 #: Sequences packed anew at once, and the steps that the search may take for one filling and for all of them.
 REPACKED, FILLING_STEPS, SEARCH_STEPS = 40, 300, 3000
 #: Mixes of wasteful and full sequences that are tried in a row without success before the plan stands.
@@ -64,7 +66,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.letters = Tokenizer.from_file(path), _byte_letters()
-        self.known, self.parts = {"": b""}, {"": b""}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.parts, self.held = {"": b""}, {"": b""}, 0
 
     def part(self, text: str) -> bytes:
         """Ids of letters or marks that the tokenizer does not cut."""
@@ -72,6 +77,7 @@ class WordTokenizer:
         if found is None:
             spelled = text if text.isascii() else "".join([self.letters[byte] for byte in text.encode()])
             found = self.parts[text] = array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+            self.held += _ENTRY + len(text) + len(found)
         return found
 
     def learn(self, words: set[str]) -> None:
@@ -84,18 +90,20 @@ class WordTokenizer:
                 others.append(word)
         for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = array("I", encoded.ids).tobytes()
+        self.held += sum(_ENTRY + len(word) + len(self.known[word]) for word in words)
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text, without an end id. Null counts as empty."""
-        for begin in range(0, len(texts), 200):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[begin : begin + 200]]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known, self.parts = {"": b""}, {"": b""}
-            self.learn({word for words in split for word in words} - self.known.keys())
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if self.held > REMEMBERED:
+            self.forget()
+        self.learn({word for words in split for word in words} - self.known.keys())
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
+#: What Python itself needs for a word, its ids and their place in a dictionary.
+_ENTRY = 200
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -107,22 +115,19 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE,
         tokenize = _TOKENIZERS.setdefault(tokenizer, None) or WordTokenizer(tokenizer)
         _TOKENIZERS[tokenizer] = tokenize  # later tasks of this worker find its words again
         end = np.array([END_ID], "<u4").tobytes()
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenize(batch.column(1).to_pylist())):
-                ids += end
-                for number, start in enumerate(range(0, len(ids), 4 * sequence)):
-                    part = ids[start : start + 4 * sequence]
-                    rows.append((doc_id, number, start // 4, len(part) // 4, zlib.crc32(part), part))
-            columns = list(zip(*rows)) or [[]] * 6
-            arrays = [pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                buffer = pa.py_buffer(b"".join(columns[5]))
-                offsets = np.concatenate(([0], np.cumsum(columns[3], dtype=np.int64))).astype(np.int32)
-                arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.Array.from_buffers(pa.int32(), len(buffer) // 4, [None, buffer])))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(arrays, names)
+            for begin in range(0, len(batch), TOKENIZED):
+                some, columns = batch.slice(begin, TOKENIZED), [[] for _ in names]
+                for doc_id, ids in zip(some.column(0).to_pylist(), tokenize(some.column(1).to_pylist())):
+                    ids += end
+                    for number, start in enumerate(range(0, len(ids), 4 * sequence)):
+                        part = ids[start : start + 4 * sequence]
+                        row = [doc_id, number, start // 4, len(part) // 4, zlib.crc32(part), np.frombuffer(part, "<i4")]
+                        for column, value in zip(columns, row):
+                            column.append(value)
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(pieces, PIECES + (", ids array<int>" if with_ids else ""))
