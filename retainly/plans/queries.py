@@ -31,7 +31,6 @@ from retainly.plans import stages
 from retainly.session import scratch_dir
 from retainly.sources.io import written
 from retainly.sources.tables import DIMENSIONS, TABLES, Tables, table_path, unique_rows
-from retainly.streaming import runs_stream as RS
 
 
 def _cohort(t: Tables) -> DataFrame:
@@ -750,28 +749,7 @@ def retention_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- streams
-
-
-def runs_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs export streamed in arrival order and merged by run_id into a runs table."""
-    source = table_path(folder, "runs")
-    schema = spark.read.parquet(source).schema
-    base = scratch_dir(spark, "runs_upsert")
-    query = RS.start_runs_upsert(RS.runs_stream(spark, folder, schema, pattern="runs.parquet", files_per_batch=1), f"{base}/table", f"{base}/checkpoint")
-    query.awaitTermination()
-    return RS.latest_by_key(spark, f"{base}/table", "run_id", schema.fieldNames())
-
-
-def streaming_retention_flags(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-agent usage state kept from the runs stream, joined with the static agents."""
-    source = table_path(folder, "runs")
-    schema = spark.read.parquet(source).schema
-    base = scratch_dir(spark, "agent_usage")
-    query = RS.start_agent_usage(RS.runs_stream(spark, folder, schema, pattern="runs.parquet", files_per_batch=1), f"{base}/state", f"{base}/checkpoint")
-    query.awaitTermination()
-    usage = RS.latest_by_key(spark, f"{base}/state", "agent_id", ["agent_id", "first_run_at", "last_run_at", "run_count"])
-    return RS.usage_flags(Tables(spark, folder).agents, usage)
+# ---------------------------------------------------------------- call chains
 
 
 def call_chain_roots(spark: SparkSession, folder: str) -> DataFrame:

@@ -723,17 +723,6 @@ UNION ALL {_joined('calls', 'uc', 'agent_id', 'pa', f'current_agent_status, {_DI
 UNION ALL {_joined('calls', 'uc', 'run_id', 'ur', 'trigger_source, template_type, agent_model', _CALLS)}
 """
 
-RUNS_UPSERT = "SELECT DISTINCT ON (run_id) * FROM runs"
-
-STREAMING_RETENTION_FLAGS = """
-WITH a AS (SELECT DISTINCT ON (agent_id) agent_id, agent_created_at FROM agents),
-u AS (SELECT agent_id, min(run_started_at) AS first_run_at, max(run_started_at) AS last_run_at, count(DISTINCT run_id) AS run_count
-      FROM runs WHERE agent_id IS NOT NULL GROUP BY agent_id)
-SELECT a.agent_id, u.first_run_at, u.last_run_at, coalesce(u.run_count, 0) AS run_count,
-       CAST(CASE WHEN u.last_run_at >= a.agent_created_at + INTERVAL 7 DAY THEN 1 ELSE 0 END AS INTEGER) AS has_usage_after_7d
-FROM a LEFT JOIN u USING (agent_id)
-"""
-
 CALL_CHAIN_ROOTS = """
 WITH RECURSIVE nodes AS (SELECT DISTINCT ON (agent_tool_id) agent_tool_id, parent_agent_tool_id FROM calls),
 lnk AS (
@@ -751,9 +740,7 @@ SELECT n.agent_tool_id, r.root AS root_agent_tool_id, CAST(r.depth AS INTEGER) A
 FROM nodes n LEFT JOIN roots r ON r.start = n.agent_tool_id LEFT JOIN sized s ON s.root = r.root
 """
 
-STREAMS = {
-    "runs_upsert": RUNS_UPSERT,
-    "streaming_retention_flags": STREAMING_RETENTION_FLAGS,
+JOINS = {
     "call_chain_roots": CALL_CHAIN_ROOTS,
     "joined_measures": JOINED_MEASURES,
 }
@@ -793,5 +780,5 @@ def reference_sql() -> dict[str, str]:
         "dimension_one_hot": DIMENSION_ONE_HOT,
         **EXTRA,
         **FEATURES,
-        **STREAMS,
+        **JOINS,
     }
