@@ -140,6 +140,13 @@ def agent_tool_rates(population: DataFrame, runs: DataFrame, calls: DataFrame) -
     return tool_rates(tool_totals(population, calls), run_counts(population, runs))
 
 
+def tool_means(totals: DataFrame, runs: DataFrame, population: DataFrame) -> DataFrame:
+    """Mean per-run rate of every tool per segment of the population, from tool_totals of it or of more agents."""
+    totals = totals.join(population.select(AGENT_KEY), AGENT_KEY, "left_semi")
+    rates = tool_rates(totals, run_counts(population, runs))
+    return segment_means(rates, population, "call_name", "avg_per_run", features=totals.select("call_name").distinct())
+
+
 def surface_mix(cohort: DataFrame, runs: DataFrame, cols=("trigger_surface_type", "trigger_surface_subtype")) -> DataFrame:
     """Cohort runs and distinct agents per combination of surface columns, with the run share."""
     # Runs are counted per agent before the join, so a busy agent brings few rows to it.

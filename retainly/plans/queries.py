@@ -126,10 +126,7 @@ def tool_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tool_means(t: Tables, population: DataFrame) -> DataFrame:
-    totals = U.tool_totals(population, t.calls)
-    rates = U.tool_rates(totals, U.run_counts(population, t.runs))
-    tools = totals.select("call_name").distinct()
-    return U.segment_means(rates, population, "call_name", "avg_per_run", features=tools)
+    return U.tool_means(written(U.tool_totals(population, t.calls), "tool_totals"), t.runs, population)
 
 
 def tool_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,9 +145,10 @@ def top_tools_by_segment(spark: SparkSession, folder: str, k: int = 12) -> DataF
     """Success and failure mean rates of the k most-called tools."""
     t = Tables(spark, folder)
     cohort = _cohort(t).select("agent_id", "success_segment")
-    taxonomy = U.category_taxonomy(U.tool_totals(cohort, t.calls), "call_name", "total_calls", "total_calls")
+    totals = written(U.tool_totals(cohort, t.calls), "tool_totals")
+    taxonomy = U.category_taxonomy(totals, "call_name", "total_calls", "total_calls")
     top = R.top_k(taxonomy, k, [F.col("total_calls").desc(), F.col("call_name").asc()])
-    means = _tool_means(t, cohort)
+    means = U.tool_means(totals, t.runs, cohort)
     return top.join(means, "call_name", "left").select(
         "rank",
         "call_name",
