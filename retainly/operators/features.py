@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,28 +161,22 @@ def feature_stats(matrix: DataFrame, n: Column) -> DataFrame:
     )
 
 
-def densify(population: DataFrame, matrix: DataFrame, features: list[str]) -> DataFrame:
-    """(agent_id, feature, value) for every population agent and feature, 0 where absent.
+def standardize(population: DataFrame, matrix: DataFrame) -> DataFrame:
+    """(agent_id, feature, z) for every agent and feature: population z-scores, constants 0.
 
-    The feature list is a vocabulary held on the driver; each agent row is expanded by it,
-    and the stored entries are matched on (agent_id, feature).
+    An agent's stored entries travel as one row, which is spread over the vocabulary at the very end.
     """
-    grid = population.select(AGENT_KEY, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
-    return grid.join(matrix.select(AGENT_KEY, "feature", "value"), [AGENT_KEY, "feature"], "left").select(
-        AGENT_KEY, "feature", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
-    )
-
-
-def standardize(population: DataFrame, matrix: DataFrame) -> DataFrame:
-    """(agent_id, feature, z) for every agent and feature: population z-scores, constants 0."""
     n = population.select(F.count(F.lit(1)).cast("double")).scalar()
-    stats = feature_stats(matrix, n)
-    features = sorted(r.feature for r in stats.select("feature").collect())
-    dense = densify(population, matrix, features)
-    z = F.when(F.col("constant") | (F.col("deviation") == 0), F.lit(0.0)).otherwise((F.col("value") - F.col("mean")) / F.col("deviation"))
-    return dense.join(F.broadcast(stats.select("feature", "mean", "deviation", "constant")), "feature").select(
-        AGENT_KEY, "feature", z.alias("z")
-    )
+    flat = F.col("constant") | (F.col("deviation") == 0)
+    stats = feature_stats(matrix, n).select("feature", "mean", F.when(~flat, F.col("deviation")).alias("deviation")).orderBy("feature").collect()
+    features, means, deviations = ([row[i] for row in stats] for i in range(3))
+    if not features:
+        return population.select(AGENT_KEY, F.lit("").alias("feature"), F.lit(0.0).alias("z")).limit(0)
+    dense = agent_vectors(population.select(AGENT_KEY), matrix, features)
+    columns = [F.lit(features), vector_to_array("features"), F.lit(means), F.array(*map(F.lit, deviations)).cast("array<double>")]
+    entries = F.arrays_zip(*(column.alias(name) for name, column in zip(("feature", "value", "mean", "deviation"), columns)))
+    z = F.coalesce((F.col("entry.value") - F.col("entry.mean")) / F.col("entry.deviation"), F.lit(0.0))
+    return dense.select(AGENT_KEY, F.explode(entries).alias("entry")).select(AGENT_KEY, "entry.feature", z.alias("z"))
 
 
 # ---------------------------------------------------------------- quartiles

@@ -172,12 +172,9 @@ def template_taxonomy(population: DataFrame, runs: DataFrame, scope: DataFrame)
     row); agent counts cover the population, whose agents without runs count as 'unknown'.
     """
     label = normalize_category(F.col("template_type"), fill_null=True, whitespace=True)
-    totals = (
-        unique_runs(runs, "template_type")
-        .join(scope.select(AGENT_KEY).distinct(), AGENT_KEY, "left_semi")
-        .groupBy(label.alias("template_type"))
-        .agg(F.count(F.lit(1)).alias("total_runs"))
-    )
+    # Runs are counted per agent before the join, so a busy agent brings few rows to it.
+    per_agent = unique_runs(runs, "template_type").groupBy(AGENT_KEY, label.alias("template_type")).agg(F.count(F.lit(1)).alias("n"))
+    totals = per_agent.join(scope.select(AGENT_KEY).distinct(), AGENT_KEY, "left_semi").groupBy("template_type").agg(F.sum("n").alias("total_runs"))
     attrs = agent_attributes(population, runs, scope)
     agents = attrs.groupBy("template_type").agg(
         F.count(F.lit(1)).alias("agent_count"), *segment_columns(segments=("dormant", "failure", "success"))

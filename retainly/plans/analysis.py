@@ -33,7 +33,7 @@ from retainly.operators import segments as S
 from retainly.operators import stats as ST
 from retainly.operators import usage as U
 from retainly.sources.io import written
-from retainly.sources.tables import SEGMENTS, Tables
+from retainly.sources.tables import DIMENSIONS, SEGMENTS, Tables
 
 AGENT_KEY = "agent_id"
 RESULT_SCHEMA = "result string, feature string, key string, value double"
@@ -178,21 +178,36 @@ def fit_and_explain(spark: SparkSession, md: ModelData, explain: bool = True, fo
 
 
 def shap_by_quartile(shap: DataFrame, closed: str = "disjoint", features=None) -> DataFrame:
-    """(feature, value_bin, mean_shap, n_agents): bins at the quartiles over all explained agents."""
+    """(feature, value_bin, mean_shap, n_agents): bins at the quartiles over all explained agents.
+
+    The quartiles come from counts of distinct values, so no feature's values meet in one task.
+    """
     if features is not None:
-        shap = shap.join(F.broadcast(features), "feature", "left_semi")
-    cuts = shap.groupBy("feature").agg(
-        F.min("value").alias("vmin"),
-        F.max("value").alias("vmax"),
-        F.percentile("value", 0.25).alias("q25"),
-        F.percentile("value", 0.5).alias("q50"),
-        F.percentile("value", 0.75).alias("q75"),
-    )
-    joined = shap.join(F.broadcast(cuts), "feature").withColumn("x", F.col("value"))
+        shap = shap.join(features, "feature", "left_semi")
+    sizes = shap.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+    cuts = FE.quantiles(written(FE.value_histogram(shap, sizes), "attribution_values"))
+    joined = shap.join(cuts, "feature").withColumn("x", F.col("value"))
     binned = joined.select("feature", "shap", F.explode(FE.assign_bins(joined, closed)).alias("value_bin"))
     return binned.groupBy("feature", "value_bin").agg(F.avg("shap").alias("mean_shap"), F.count(F.lit(1)).alias("n_agents"))
 
 
+def correlation_readout(population: DataFrame, matrix: DataFrame) -> list[DataFrame]:
+    """Correlations by block of feature groups, and what each prompt value goes with most and least."""
+    vocabulary = FE.vocabulary(matrix)
+    corr = written(ST.correlation_matrix(population, matrix), "correlations")
+    blocks = ST.tag_groups(corr, vocabulary)
+    top = written(ST.top_dimension_correlations(blocks, vocabulary), "top_correlations")
+    tools = ST.top_tools_per_value(top, vocabulary.where(F.col("feature_group") == "tools"), DIMENSIONS)
+    prompts = ST.top_prompts_per_value(corr, vocabulary, DIMENSIONS).where("other_feature IS NOT NULL")
+    tagged = blocks.select(F.concat(F.lit("correlation_"), "block").alias("result"), F.col("feature_a").alias("feature"), F.col("feature_b").alias("key"), F.col("correlation").alias("value"))
+    return [
+        tagged,
+        _rows("top_correlation", top, "classification_feature", "correlation", "external_feature"),
+        _rows("top_tool", tools, "classification_feature", "correlation", "tool"),
+        _rows("top_prompt", prompts, "classification_feature", "correlation", "other_feature"),
+    ]
+
+
 def summaries(fitted: Fitted) -> list[DataFrame]:
     """Result tables of one fitted feature set, tagged for stacking."""
     out = [
@@ -253,8 +268,7 @@ def run_feature_set(spark: SparkSession, folder: str, name: str, cohort: DataFra
         test = written(ST.mann_whitney(rates, md.population), "rank_test")
         parts += [_rows("rank_test_p", test, "feature", "p_value"), _rows("rank_test_u", test, "feature", "u")]
     if name == "full":
-        corr = ST.correlation_matrix(md.population, md.matrix)
-        parts.append(corr.select(F.lit("correlation").alias("result"), F.col("feature_a").alias("feature"), F.col("feature_b").alias("key"), F.col("correlation").alias("value")))
+        parts += correlation_readout(md.population, md.matrix)
     fitted = fit_and_explain(spark, md)
     if fitted is not None:
         parts += summaries(fitted)

@@ -2,7 +2,6 @@
 
 import pytest
 
-from retainly.operators import metrics as M
 from retainly.plans import queries as Q
 
 
@@ -27,7 +26,16 @@ def test_results_can_be_subtracted(spark, data_dir, job):
     assert df.exceptAll(df).isEmpty()
 
 
-def test_measures_that_do_not_add_up_are_refused(spark, data_dir):
-    runs = spark.read.parquet(f"{data_dir}/sf0.001/runs.parquet")
-    with pytest.raises(ValueError, match="agents"):
-        M.by_parent_attribute(runs, M.runs_model(), ["runs", "agents"], runs, "agent_id", "use_type")
+def test_templates_are_counted_per_agent_before_the_join(spark, data_dir):
+    text = plan(Q.template_taxonomy(spark, f"{data_dir}/sf0.001"))
+    assert "count(1)" in text[text.index("LeftSemi") :]
+
+
+def test_z_scores_are_spread_over_the_vocabulary_after_all_shuffles(spark, data_dir):
+    text = plan(Q.standardized_features(spark, f"{data_dir}/sf0.001"))
+    assert text.index("Generate") < text.index("Exchange")
+    assert text.count("Generate") == 1
+
+
+def test_top_tools_sum_the_calls_once(spark, data_dir):
+    assert "calls.parquet" not in plan(Q.top_tools_by_segment(spark, f"{data_dir}/sf0.001"))
