@@ -14,6 +14,7 @@ more members than a window get their full counts while no list of their pairs is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +27,24 @@ from retainly.llm.minhash import groups_of
 from retainly.sources.io import written
 
 COSINE = 0.98
-PASSES, WINDOW = 20, 24
+WINDOW = 24
 BLOCK = 1024
-#: First bits of a code that a crowd shares. A pair at the least cosine shares them in one of 20 passes but for 6 in a million.
-PREFIX = 12
+#: Least number of first bits of a code that a crowd shares, and the share of pairs at the least cosine that may share them in no pass.
+PREFIX, MISSED = 12, 6e-6
 SEED = 7
 
 
+def passes(rows: int) -> tuple[int, int]:
+    """(first bits that a crowd shares, number of passes) for so many distinct vectors.
+
+    The bits grow with the table, so that a prefix holds no more vectors on average than a window.
+    Longer prefixes are shared by fewer close pairs, which further passes make up for.
+    """
+    bits = max(PREFIX, math.ceil(math.log2(max(rows, 1) / WINDOW)))
+    together = (1 - math.acos(COSINE) / math.pi) ** bits
+    return bits, math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
 def matrix(column) -> np.ndarray:
     """Unit vectors in double precision from a list column whose lists have one length."""
     if isinstance(column, pa.ChunkedArray):
@@ -48,16 +60,20 @@ def _by_width(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(widths == width))
 
 
-def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per vector one 63-bit order code for each pass."""
-    for batch in batches:
-        for part in _by_width(batch, 2):
-            x = matrix(part.column(2))
-            planes = np.random.default_rng([SEED, x.shape[1]]).standard_normal((x.shape[1], PASSES * 63))
-            bits = (x @ planes > 0).reshape(len(x), PASSES, 63)
-            codes = bits @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-            codes = pa.ListArray.from_arrays(np.arange(0, codes.size + 1, PASSES, dtype=np.int32), codes.ravel())
-            yield pa.RecordBatch.from_arrays([*part.columns, codes], ["rep", "label", "embedding", "codes"])
+def _codes(number: int):
+    """Per vector one 63-bit order code for each of so many passes."""
+
+    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _by_width(batch, 2):
+                x = matrix(part.column(2))
+                planes = np.random.default_rng([SEED, x.shape[1]]).standard_normal((x.shape[1], number * 63))
+                bits = (x @ planes > 0).reshape(len(x), number, 63)
+                found = bits @ (1 << np.arange(62, -1, -1, dtype=np.int64))
+                found = pa.ListArray.from_arrays(np.arange(0, found.size + 1, number, dtype=np.int32), found.ravel())
+                yield pa.RecordBatch.from_arrays([*part.columns, found], ["rep", "label", "embedding", "codes"])
+
+    return codes
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,13 +133,14 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     reps = rows.where("embedding IS NOT NULL").groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
     reps = written(reps.withColumn("label", F.xxhash64("label")), "distinct_vectors")
 
-    coded = reps.select("rep", F.xxhash64("label", F.size("embedding")).alias("label"), "embedding").mapInArrow(_codes, "rep long, label long, embedding array<double>, codes array<long>")
+    prefix, number = passes(reps.count())
+    coded = reps.select("rep", F.xxhash64("label", F.size("embedding")).alias("label"), "embedding").mapInArrow(_codes(number), "rep long, label long, embedding array<double>, codes array<long>")
     ordered = coded.select(F.posexplode("codes").alias("pass", "code"), "label", "rep", "embedding")
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = ordered.repartitionByRange(parts, "pass", "label", "code").sortWithinPartitions("pass", "label", "code", "rep")
     links = ordered.select("pass", "label", "rep", "embedding").mapInArrow(_neighbours, "a long, b long")
     crowd = ["pass", "label", "prefix"]
-    prefixes = coded.select(F.posexplode("codes").alias("pass", "code"), "label", "rep", "embedding").withColumn("prefix", F.shiftright("code", 63 - PREFIX))
+    prefixes = coded.select(F.posexplode("codes").alias("pass", "code"), "label", "rep", "embedding").withColumn("prefix", F.shiftright("code", 63 - prefix))
     crowds = prefixes.groupBy(*crowd).agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > WINDOW + 1)
     crowded = prefixes.join(crowds.select(*crowd, F.ceil(F.col("members") / BLOCK).alias("blocks")), crowd).select(*crowd, "rep", "embedding", "blocks")
     links = links.union(paired_blocks(crowded, crowd, "rep").select(*crowd, "one", "other", "block", "rep", "embedding").mapInArrow(_crowd_links, "a long, b long"))

@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.llm.scoring import with_scores
-from retainly.sources.io import written
 from retainly.llm.text import word_hashes
+from retainly.sources.io import written
 
 OTHER = "other"
 TOPICS = 8
 SEED = 5
 #: Largest part of all tokens to draw, and the smallest one that it is lowered to for rare values.
-SHARE, LEAST_SHARE = 0.7, 0.1
+SHARE, LEAST_SHARE = 1.0, 0.1
 #: Values with a smaller part of all tokens are pooled where targets come from the corpus.
 RARE = 0.01
 #: Target token shares per margin. What a margin leaves over goes to all values it does not name.
@@ -123,7 +123,8 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS,
 
     docs needs doc_id, text and the columns named in targets, of which topic is made here. No
     document is repeated. Null texts weigh one token. Rows that share a doc_id are drawn
-    together. Columns tokens, topic and probability of docs are replaced.
+    together. Columns tokens, topic and probability of docs are replaced. A corpus that meets the
+    targets is kept whole, and an empty table gives an empty result.
     """
     sized = with_scores(docs, sizes_and_topics, ["tokens", "topic"])
     sized = sized.withColumns({"tokens": F.col("tokens").cast("long"), "topic": F.col("topic").cast("int")})
@@ -139,6 +140,8 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS,
     at = F.lit(0)
     for size, (margin, names) in zip(tokens.shape, named.items()):
         at = at * size + cell(margin, names)
+    # Whatever raking leaves just below 1 for a corpus that meets its targets is kept whole.
+    chances = np.where(chances > 1 - 1e-6, 1.0, chances)
     drawn = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
     return sized.withColumn("probability", F.element_at(F.lit(chances.tolist()), at + 1)).where(drawn < F.col("probability"))
 

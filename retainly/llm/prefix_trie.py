@@ -27,7 +27,7 @@ from retainly.sources.io import written
 
 #: A shard's subtree holds at most this many conversations, or a 50,000th of all turns if that is more.
 #: So at most 50,000 openings are shared by too many conversations for a shard.
-SHARD, SHARED = 1000, 50_000
+SHARD, SHARED = 100, 50_000
 #: Nodes that a queue holds in memory.
 QUEUED = 200_000
 #: Range of conversation ids that is joined into one text before all texts of a node are hashed.

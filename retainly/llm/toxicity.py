@@ -35,8 +35,6 @@ GRADES = 3
 #: ones is this many standard errors from the share among all texts. Without that, thousands of
 #: rare words would fit the training texts by chance.
 LEAST_TEXTS, LEAST_ERRORS = 4, 5.0
-#: Texts that agree in this many words with the smallest hashes are copies.
-COPY_WORDS = 4
 PENALTY, LEAST_GAP = 1e-6, 0.01
 
 _LETTERS = byte_classes(string.ascii_letters.encode() + bytes(range(128, 256)))
@@ -134,12 +132,12 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, labels: DataFrame, where: Column | None = None, rows: int = TRAINING_ROWS) -> SeverityModel:
     """Fit on at most `rows` documents with a toxic label; `where` restricts the label rows.
 
-    Copies of a text with one label count once, as the words of a text copied many times would
-    look like marks of its label.
+    Texts of the same words with one label count once, as the words of a text copied many times
+    would look like marks of its label.
     """
     sample = labelled_sample(docs, labels, "toxic", rows, where).mapInArrow(_packed, "label int, words binary").toArrow()
-    distinct = {(label, packed[: 8 * COPY_WORDS]): np.frombuffer(packed, np.uint64) for label, packed in zip(*(sample.column(i).to_pylist() for i in (0, 1)))}
-    return fit(list(distinct.values()), np.array([label for label, _ in distinct], np.int64))
+    distinct = dict.fromkeys(zip(*(sample.column(i).to_pylist() for i in (0, 1))))
+    return fit([np.frombuffer(packed, np.uint64) for _, packed in distinct], np.array([label for label, _ in distinct], np.int64))
 
 
 def with_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:

@@ -1,6 +1,6 @@
 import numpy as np
 
-from retainly.llm.embeddings import near_vectors
+from retainly.llm.embeddings import near_vectors, passes
 
 SCHEMA = "vec_id long, embedding array<float>, label int, codes string, rep int, block int"
 
@@ -54,3 +54,10 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert {i: row.n_links for i, row in found.items()} == {i: 2 if i in (7, 8, 11) else 0 for i in range(12)}
     assert found[11].component_id == 7 and found[9].kept
     assert near_vectors(table(spark, [], [])).collect() == []
+
+
+def test_prefixes_and_passes_grow_slowly_with_the_table():
+    assert passes(0) == passes(50_000) == (12, 20)
+    sizes = [passes(10**n) for n in range(5, 11)]
+    assert all(10**n / 2**bits <= 24 for n, (bits, _) in zip(range(5, 11), sizes))
+    assert [number for _, number in sizes] == sorted(number for _, number in sizes) and sizes[-1][1] < 150

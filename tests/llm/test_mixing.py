@@ -47,3 +47,9 @@ def test_drawn_documents_reach_the_shares(spark, odd_docs, no_docs):
     kept = {row.doc_id for row in mix(odd_docs, share=1.0, targets={"topic": {}}).collect()}
     assert len(kept) == odd_docs.count()
     assert mix(no_docs).collect() == []
+
+
+def test_a_corpus_that_meets_its_targets_is_kept_whole(spark):
+    docs = documents(spark, ["two words"] * 600).withColumn("source", F.concat(F.lit("src"), F.col("doc_id") % 4))
+    assert mix(docs, {"source": {f"src{i}": 0.25 for i in range(4)}}).count() == 600
+    assert mix(docs, {"source": 1.0}).count() == 600
