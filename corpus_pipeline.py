@@ -1,7 +1,9 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes the documents its predecessor kept, works on all of them and returns what it
-keeps, with the columns it was given. The last stage returns where every document is packed.
+keeps, with the columns it was given, whatever their names. The last stage returns where every
+document is packed. Null and empty texts are judged like texts without words, and an empty table
+passes through all stages.
 """
 
 from __future__ import annotations
@@ -15,16 +17,21 @@ from retainly.llm import minhash, mixing, packing, quality, toxicity
 from retainly.sources.io import written
 
 
+def _apart(docs: DataFrame, *needed: str) -> DataFrame:
+    """docs as one column beside those a stage needs, so that no column of its own can replace one of docs."""
+    return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document"), *needed)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.with_quality(docs, model).where("quality_score >= 0.5").select(*docs.columns)
+    return quality.with_quality(_apart(docs, "text"), model).where("quality_score >= 0.5").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.with_toxicity(_apart(docs, "text"), model).where("toxicity < 0.5").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn for the target shares of sources, languages and topics."""
-    return mixing.mix(docs).select(*docs.columns)
+    return mixing.mix(_apart(docs, "doc_id", "text", "source", "lang")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from retainly.sources.io import write_parquet
@@ -12,11 +12,16 @@ from retainly.sources.tables import DIMENSIONS, unique_rows
 
 
 def _checked(name: str, rows: DataFrame, checks: dict[str, Column], columns: list[str], quarantine: str) -> DataFrame:
-    """Counts per check; rows that fail one are written once per check under quarantine/<table>."""
+    """Counts per check; rows that fail one are written once per check under quarantine/<table>.
+
+    The rows are counted while they pass on their way to the files, so the joins behind them run once.
+    """
     failed = F.array_compact(F.array(*[F.when(check, F.lit(label)) for label, check in checks.items()]))
-    write_parquet(rows.select(*columns, F.explode(failed).alias("check_name")), f"{quarantine}/{name}", by="check_name")
-    counts = rows.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(check).alias(label) for label, check in checks.items()])
-    return counts.unpivot(["n"], list(checks), "check_name", "rows_failed").select(F.lit(name).alias("table_name"), "check_name", F.col("n").alias("rows_checked"), "rows_failed")
+    seen = Observation()
+    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows checked"), *[F.count_if(check).alias(label) for label, check in checks.items()])
+    write_parquet(counted.select(*columns, F.explode(failed).alias("check_name")), f"{quarantine}/{name}", by="check_name")
+    counts = [(name, label, seen.get["rows checked"], seen.get[label]) for label in checks]
+    return rows.sparkSession.createDataFrame(counts, "table_name string, check_name string, rows_checked bigint, rows_failed bigint")
 
 
 def _repeats(name: str, rows: DataFrame, quarantine: str) -> DataFrame:

@@ -10,13 +10,16 @@ from retainly.operators.usage import tool_calls
 from retainly.sources.tables import unique_rows
 
 AGENT_KEY = "agent_id"
-HOUR = 3_600_000_000  # microseconds
 
 
 def whole_periods(start: Column, end: Column, hours: int) -> Column:
-    """Complete periods of so many hours from start to end, rounded down; negative before start."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return F.floor(micros / F.lit(float(hours * HOUR))).cast("int")
+    """Complete periods of so many hours from start to end, rounded down; negative before start.
+
+    Times without a zone are subtracted as they are, so the session's zone and its clock changes do not matter.
+    """
+    passed = end - start
+    days, rest_hours, minutes, seconds = (F.extract(F.lit(part), passed) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return F.floor((((days * 24 + rest_hours) * 60 + minutes) * 60 + seconds) / F.lit(hours * 3600)).cast("int")
 
 
 def latest_run(runs: DataFrame) -> Column:

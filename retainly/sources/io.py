@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,9 +109,3 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema=None, name: s
 def write_json_record(spark: SparkSession, record: DataFrame, path: str) -> None:
     """A small one-row result (such as cohort metadata) as a JSON file for later stages."""
     record.coalesce(1).write.mode("errorifexists").json(path)
-
-
-def record_to_dict(record: DataFrame) -> dict:
-    """A one-row frame as a plain dict (dates as ISO text)."""
-    row = record.first()
-    return json.loads(json.dumps(row.asDict(), default=str)) if row else {}

@@ -94,3 +94,14 @@ def test_quality_gate_counts_and_quarantine(spark, data_dir, tmp_path):
     assert rows["calls", "repeated_row"].rows_failed == t.calls.count() - t.calls.distinct().count()
     kept = spark.read.parquet(f"{tmp_path}/runs").groupBy("check_name").count().collect()
     assert {r.check_name: r["count"] for r in kept} == {name: r.rows_failed for (table, name), r in rows.items() if table == "runs" and r.rows_failed and name != "repeated_row"}
+
+
+def test_periods_do_not_depend_on_the_zone_of_the_session(spark):
+    times = spark.sql("SELECT TIMESTAMP_NTZ '2025-10-30 12:00:00' AS a, TIMESTAMP_NTZ '2025-11-06 11:30:00' AS b, TIMESTAMP_NTZ '2025-11-06 12:00:00' AS c")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # clocks go back on 2 November
+    try:
+        row = times.select(*(whole_periods(F.col(x), F.col(y), 168).alias(x + y) for x, y in ("ab", "ac", "ba", "ca"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == (0, 1, -1, -1)
