@@ -25,6 +25,7 @@ from retainly.operators import typed as T
 from retainly.operators import ranking as R
 from retainly.operators import readout as RO
 from retainly.operators import segments as S
+from retainly.operators import turnover as TO
 from retainly.operators import usage as U
 from retainly.plans import analysis as A
 from retainly.plans import stages
@@ -770,6 +771,26 @@ def tool_chain_success(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- life of agents, checks
 
 
+def monthly_agent_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """New, kept, revived and lapsed agents per month and functional archetype."""
+    t = Tables(spark, folder)
+    return TO.monthly_turnover(t.agents, t.runs, t.classifications)
+
+
+def activation_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How far new agents get towards lasting use, and how long each step takes."""
+    t = Tables(spark, folder)
+    return TO.activation_funnel(t.agents, t.runs, t.classifications)
+
+
+def adjusted_prompt_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds of success per classification value among agents of one primary trigger and template."""
+    t = Tables(spark, folder)
+    classified = written(_classified(t), "classified_cohort")
+    strata = written(S.agent_attributes(classified.select("agent_id", "success_segment"), t.runs), "agent_strata")
+    return TO.adjusted_effects(S.one_hot(classified, DIMENSIONS), strata, ["trigger_source", "template_type"])
+
+
 def creation_week_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Retention curves: share of agents still being run in each week of their life."""
     t = Tables(spark, folder)

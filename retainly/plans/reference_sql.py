@@ -740,9 +740,45 @@ SELECT n.agent_tool_id, r.root AS root_agent_tool_id, CAST(r.depth AS INTEGER) A
 FROM nodes n LEFT JOIN roots r ON r.start = n.agent_tool_id LEFT JOIN sized s ON s.root = r.root
 """
 
+MONTHLY_AGENT_TURNOVER = """
+WITH used AS (
+  SELECT DISTINCT r.agent_id, CAST(date_trunc('month', run_started_at) AS DATE) AS m
+  FROM runs r SEMI JOIN agents a ON r.agent_id = a.agent_id WHERE run_started_at IS NOT NULL),
+months AS (SELECT DISTINCT agent_id, CAST(m + INTERVAL (i) MONTH AS DATE) AS month FROM used, (VALUES (0), (1)) v(i)),
+state AS (
+  SELECT agent_id, month, EXISTS (FROM used u WHERE u.agent_id = x.agent_id AND u.m = x.month) AS now,
+         EXISTS (FROM used u WHERE u.agent_id = x.agent_id AND u.m = x.month - INTERVAL 1 MONTH) AS before,
+         EXISTS (FROM used u WHERE u.agent_id = x.agent_id AND u.m < x.month) AS ever
+  FROM months x WHERE month <= (SELECT max(run_started_at) FROM runs))
+SELECT functional_archetype, month, count(*) FILTER (now) AS active_agents, count(*) FILTER (now AND NOT ever) AS new_agents,
+       count(*) FILTER (now AND before) AS kept_agents, count(*) FILTER (now AND ever AND NOT before) AS revived_agents,
+       count(*) FILTER (before AND NOT now) AS lapsed_agents
+FROM state LEFT JOIN classifications USING (agent_id) GROUP BY ALL
+"""
+
+ACTIVATION_FUNNEL = """
+WITH born AS (
+  SELECT DISTINCT agent_id, agent_created_at AS t0 FROM agents WHERE agent_created_at + INTERVAL 168 HOUR <= (SELECT max(run_started_at) FROM runs)),
+own AS (SELECT b.agent_id, t0, run_started_at AS t, trigger_source AS src FROM born b JOIN runs r ON r.agent_id = b.agent_id AND run_started_at >= t0),
+firsts AS (
+  SELECT agent_id, min(t) AS run, min(t) FILTER (coalesce(trim(src, ' '), '') <> 'introduction') AS used, min(t) FILTER (t >= t0 + INTERVAL 168 HOUR) AS late
+  FROM own GROUP BY agent_id),
+reached AS (
+  SELECT functional_archetype, t0, run, used, CASE WHEN used IS NOT NULL THEN late END AS retained
+  FROM born LEFT JOIN firsts USING (agent_id) LEFT JOIN classifications USING (agent_id)),
+steps AS (
+  SELECT functional_archetype, 'created' AS step, count(*) AS agents, NULL AS previous, 0.0 AS median_hours FROM reached GROUP BY ALL
+  UNION ALL SELECT functional_archetype, 'run', count(run), count(*), median(epoch_us(run - t0) / 3.6e9) FROM reached GROUP BY ALL
+  UNION ALL SELECT functional_archetype, 'used', count(used), count(run), median(epoch_us(used - t0) / 3.6e9) FROM reached GROUP BY ALL
+  UNION ALL SELECT functional_archetype, 'retained', count(retained), count(used), median(epoch_us(retained - t0) / 3.6e9) FROM reached GROUP BY ALL)
+SELECT functional_archetype, step, agents, CASE WHEN previous > 0 THEN agents / previous END AS share_of_previous, median_hours FROM steps
+"""
+
 JOINS = {
     "call_chain_roots": CALL_CHAIN_ROOTS,
     "joined_measures": JOINED_MEASURES,
+    "monthly_agent_turnover": MONTHLY_AGENT_TURNOVER,
+    "activation_funnel": ACTIVATION_FUNNEL,
 }
 
 

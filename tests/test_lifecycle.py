@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from retainly.operators import chains as G
 from retainly.operators import lifecycle as L
@@ -101,7 +102,7 @@ def test_periods_do_not_depend_on_the_zone_of_the_session(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # clocks go back on 2 November
     try:
-        row = times.select(*(whole_periods(F.col(x), F.col(y), 168).alias(x + y) for x, y in ("ab", "ac", "ba", "ca"))).first()
+        row = times.select(*(L.whole_periods(F.col(x), F.col(y), 168).alias(x + y) for x, y in ("ab", "ac", "ba", "ca"))).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert tuple(row) == (0, 1, -1, -1)
