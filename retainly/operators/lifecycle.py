@@ -46,15 +46,21 @@ def creation_week_retention(agents: DataFrame, runs: DataFrame) -> DataFrame:
     return out.select("creation_week", "life_week", "agents", "active_agents", (F.col("active_agents") / F.col("agents")).alias("retention"))
 
 
+def ages_at_deletion(agents: DataFrame, runs: DataFrame) -> DataFrame:
+    """(agent_id, age_days, deleted): age at deletion, or at the latest run for agents not deleted."""
+    seen = unique_rows(agents, AGENT_KEY, "agent_created_at", "agent_deleted_at")
+    end = F.coalesce("agent_deleted_at", latest_run(runs))
+    aged = seen.where(end >= F.col("agent_created_at"))
+    return aged.select(AGENT_KEY, whole_periods(F.col("agent_created_at"), end, 24).alias("age_days"), F.col("agent_deleted_at").isNotNull().alias("deleted"))
+
+
 def survival_curve(agents: DataFrame, runs: DataFrame, classifications: DataFrame, by: str = "functional_archetype") -> DataFrame:
     """(by, age_days, at_risk, deleted, survival): Kaplan-Meier estimate of the time to deletion.
 
     Agents not deleted are under observation until the latest run.
     """
-    seen = unique_rows(agents, AGENT_KEY, "agent_created_at", "agent_deleted_at").join(unique_rows(classifications, AGENT_KEY, by), AGENT_KEY, "left")
-    end = F.coalesce("agent_deleted_at", latest_run(runs))
-    aged = seen.where(end >= F.col("agent_created_at")).select(by, whole_periods(F.col("agent_created_at"), end, 24).alias("age_days"), "agent_deleted_at")
-    ages = aged.groupBy(by, "age_days").agg(F.count(F.lit(1)).alias("left"), F.count("agent_deleted_at").alias("deleted"))
+    aged = ages_at_deletion(agents, runs).join(unique_rows(classifications, AGENT_KEY, by), AGENT_KEY, "left")
+    ages = aged.groupBy(by, "age_days").agg(F.count(F.lit(1)).alias("left"), F.count_if("deleted").alias("deleted"))
     # Windows run over days of age, not over agents.
     group = Window.partitionBy(by).orderBy("age_days")
     at_risk = F.sum("left").over(group.rowsBetween(Window.currentRow, Window.unboundedFollowing))

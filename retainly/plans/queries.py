@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from retainly.operators import cohort as C
 from retainly.operators import chains as G
+from retainly.operators import combinations as TC
 from retainly.operators import explain as X
 from retainly.operators import gate as QG
+from retainly.operators import hazards as H
 from retainly.operators import lifecycle as L
 from retainly.operators import models as MD
 from retainly.operators import features as FE
@@ -783,6 +785,20 @@ def activation_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return TO.activation_funnel(t.agents, t.runs, t.classifications)
 
 
+def deletion_hazards(spark: SparkSession, folder: str) -> DataFrame:
+    """Hazard ratio of deletion for every classification value, all weighed against each other."""
+    t = Tables(spark, folder)
+    aged = written(L.ages_at_deletion(t.agents, t.runs), "agent_ages")
+    labels = unique_rows(t.classifications, "agent_id", *DIMENSIONS)
+    return H.hazard_ratios(aged, S.one_hot(labels, DIMENSIONS))
+
+
+def tool_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of tools used together in at least one run in a hundred, and how many of their agents are retained."""
+    t = Tables(spark, folder)
+    return TC.tool_combinations(_cohort(t), t.runs, t.calls)
+
+
 def adjusted_prompt_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Odds of success per classification value among agents of one primary trigger and template."""
     t = Tables(spark, folder)
