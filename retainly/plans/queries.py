@@ -18,6 +18,7 @@ from retainly.operators import explain as X
 from retainly.operators import gate as QG
 from retainly.operators import hazards as H
 from retainly.operators import lifecycle as L
+from retainly.operators import matches as MA
 from retainly.operators import models as MD
 from retainly.operators import features as FE
 from retainly.operators import stats as ST
@@ -785,6 +786,15 @@ def activation_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return TO.activation_funnel(t.agents, t.runs, t.classifications)
 
 
+def dormant_agent_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """A retained agent with a similar prompt for every dormant one, and how it is used."""
+    t = Tables(spark, folder)
+    classified = written(_classified(t), "classified_cohort")
+    used = S.agent_attributes(classified.select("agent_id", "success_segment"), t.runs)
+    used = used.select(F.col("agent_id").alias("match_agent_id"), "trigger_source", "template_type")
+    return MA.closest_agents(classified).join(used, "match_agent_id").select("agent_id", "match_agent_id", "equal_dimensions", "trigger_source", "template_type")
+
+
 def deletion_hazards(spark: SparkSession, folder: str) -> DataFrame:
     """Hazard ratio of deletion for every classification value, all weighed against each other."""
     t = Tables(spark, folder)
