@@ -98,7 +98,7 @@ def agent_vectors(rows: DataFrame, matrix: DataFrame, features: list[str], value
     """
     idx = rows.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, idx int")
     entries = (
-        matrix.join(F.broadcast(idx), "feature")
+        matrix.join(idx, "feature")
         .groupBy(AGENT_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("idx", F.col(value).cast("double")))).alias("__m"))
     )
@@ -206,12 +206,12 @@ def sum_below(df: DataFrame, part: str, order: str, col: str, out: str, ranges:
     each part's values are cut into about `ranges` ranges at approximate quantiles (equal
     values always fall in the same range, so the result is exact), range totals are summed in
     order, and the running sum inside each range adds the rest. The cut points and the range
-    offsets hold at most (number of parts) x `ranges` rows, so both are broadcast.
+    offsets hold at most (number of parts) x `ranges` rows; Spark broadcasts them if they are small.
     """
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         cuts = df.groupBy(part).agg(F.percentile_approx(order, probs).alias("__cuts"))
-        tagged = df.join(F.broadcast(cuts), part).withColumn("__r", F.size(F.filter("__cuts", lambda c: c < F.col(order)))).drop("__cuts")
+        tagged = df.join(cuts, part).withColumn("__r", F.size(F.filter("__cuts", lambda c: c < F.col(order)))).drop("__cuts")
     else:
         tagged = df.withColumn("__r", F.lit(0))
     before = Window.partitionBy(part).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
@@ -223,7 +223,7 @@ def sum_below(df: DataFrame, part: str, order: str, col: str, out: str, ranges:
     inside = Window.partitionBy(part, "__r").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         tagged.withColumn("__in", F.coalesce(F.sum(col).over(inside), F.lit(0)))
-        .join(F.broadcast(offsets), [part, "__r"])
+        .join(offsets, [part, "__r"])
         .withColumn(out, F.col("__off") + F.col("__in"))
         .drop("__r", "__off", "__in")
     )

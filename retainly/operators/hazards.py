@@ -28,8 +28,8 @@ def _solved(profiles: DataFrame, width: int, steps: int = 50) -> np.ndarray:
         score = F.aggregate("places", F.lit(0.0), lambda total, place: total + F.element_at(F.lit(weights.tolist()), place + 1))
         weighed = profiles.select("age", "places", (F.exp(score) * F.col("agents")).alias("weight"))
         own = np.zeros((len(at), width + 1))  # by age: the weight of all agents, then of those with each feature
-        everyone = F.explode(F.concat(F.col("places"), F.array(F.lit(width)))).alias("place")
-        for age, place, weight in weighed.select("age", everyone, "weight").groupBy("age", "place").agg(F.sum("weight")).collect():
+        place = F.explode(F.concat(F.col("places"), F.array(F.lit(width)))).alias("place")
+        for age, place, weight in weighed.select("age", place, "weight").groupBy("age", "place").agg(F.sum("weight")).collect():
             own[at[age], place] = weight
         risk = own[::-1].cumsum(0)[::-1]
         everyone, means = risk[:, -1], risk[:, :-1] / risk[:, -1:]

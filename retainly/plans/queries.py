@@ -543,7 +543,7 @@ def tool_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
     # pivot runs on each tool's position in the sorted list and names are given at the end.
     index = spark.createDataFrame(list(enumerate(tools)), "pos int, feature string")
     positions = list(range(len(tools)))
-    wide = rates.join(F.broadcast(index), "feature").groupBy("agent_id").pivot("pos", positions).agg(F.first("value"))
+    wide = rates.join(index, "feature").groupBy("agent_id").pivot("pos", positions).agg(F.first("value"))
     joined = cohort.select("agent_id").join(wide, "agent_id", "left")
     return joined.select("agent_id", *[F.coalesce(F.col(f"`{i}`"), F.lit(0.0)).alias(t) for i, t in enumerate(distinct_names(tools))])
 
