@@ -125,7 +125,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     n_links counts the other vectors linked directly; component_id is the smallest vec_id
     reachable over links and kept marks it. Vectors that are null, empty, all zero or hold null,
     NaN or infinite components, and rows without a label, link with nothing. So do vectors of
-    different length with each other. Other columns are ignored.
+    different length with each other. Other columns are ignored, and an empty table gives an empty result.
     """
     usable = "label IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label"), F.col("embedding").cast("array<double>").alias("embedding"))

@@ -25,10 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainly.sources.io import written
 from retainly.llm.text import mix, word_hashes
+from retainly.sources.io import written
 
 BLOCK_WORDS = 1 << 20
+#: Bytes of text whose words and pairs are counted in one bucket at most, on average.
+BUCKET_BYTES = 32 << 20
 #: Weight of the root's distribution against the counts of a state.
 BACKOFF_MASS = 20.0
 END = np.uint64(1)
@@ -162,11 +164,13 @@ def score_texts(docs: DataFrame, held_out, mass: float = BACKOFF_MASS) -> DataFr
 
     docs needs doc_id and text; other columns are ignored. A null or empty text is a lone end.
     Repeated rows are scored, and counted, as often as they occur. Without any training row all
-    probability is on the unknown word. An empty table gives an empty result. base_score is the
+    probability is on the unknown word. An empty table gives an empty result. docs is read twice and must
+    come in the same order, as files do; write a shuffled result before scoring it. base_score is the
     score under add-one unigram counts; unknown words are one type in both models.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
     answers = written(rows.mapInArrow(_ask(buckets), _REQUESTS).groupBy("bucket").applyInArrow(_answer, _ANSWERS), "ngram_counts")
     statistics = answers.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "types", "once", "twice"))).first()

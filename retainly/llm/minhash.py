@@ -268,7 +268,8 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
 
     width is the number of words in a shingle. The smaller it is, the more alike texts count as.
     component_id is the smallest doc_id reachable over links, kept marks that document. Null
-    and empty texts have no shingle, link with nothing and are kept. Other columns are ignored.
+    and empty texts have no shingle, link with nothing and are kept. An empty table gives an empty
+    result. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = written(texts.mapInArrow(lambda batches: _signed(batches, width), "doc_id long, n_shingles long, set_key long, sign binary, bands array<long>"), "signatures")

@@ -94,7 +94,7 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     docs needs doc_id and text. size is the text's UTF-8 length plus 1, so null and empty texts
     weigh 1. Equal texts share a shard unless that would unbalance it; then the group is cut at
     an exact place. Repeated rows get slots of their own. With fewer documents than shards some
-    shards stay empty. Columns of docs named size, shard or slot are replaced.
+    shards stay empty, and without any the result is empty. Columns of docs named size, shard or slot are replaced.
     """
     high, low = F.xxhash64(F.coalesce("text", F.lit(""))), F.xxhash64("doc_id")
     key = high.bitwiseAND(F.lit(-_GROUP)).bitwiseOR(low.bitwiseAND(F.lit(_GROUP - 1)))

@@ -87,7 +87,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     verdict is the rule's; without one it is allow where ratio, the log-likelihood difference
     per character less the threshold, is above 0. A null or empty URL tells nothing and is
     blocked. If no URL has a rule, or all rules say the same, both models are equal and every
-    other URL is blocked. Repeated rows stay. Other columns are ignored.
+    other URL is blocked. Repeated rows stay. An empty table gives an empty result. Other columns are ignored.
     """
     url = F.col("url").cast("string")
     host, path = host_and_path(url)
