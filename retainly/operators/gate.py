@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainly.sources.io import write_parquet
 from retainly.sources.tables import DIMENSIONS, unique_rows
 
 
-def _checked(name: str, rows: DataFrame, checks: dict[str, Column], columns: list[str], quarantine: str) -> DataFrame:
+def _checked(name: str, table: DataFrame, rows: DataFrame, checks: dict[str, Column], quarantine: str) -> DataFrame:
     """Counts per check; rows that fail one are written once per check under quarantine/<table>.
 
-    The rows are counted while they pass on their way to the files, so the joins behind them run once.
+    rows is the table with what the checks compare it with. Failures are counted from the written
+    rows, so the joins behind them run once.
     """
+    path = f"{quarantine}/{name}"
     failed = F.array_compact(F.array(*[F.when(check, F.lit(label)) for label, check in checks.items()]))
-    seen = Observation()
-    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows checked"), *[F.count_if(check).alias(label) for label, check in checks.items()])
-    write_parquet(counted.select(*columns, F.explode(failed).alias("check_name")), f"{quarantine}/{name}", by="check_name")
-    counts = [(name, label, seen.get["rows checked"], seen.get[label]) for label in checks]
-    return rows.sparkSession.createDataFrame(counts, "table_name string, check_name string, rows_checked bigint, rows_failed bigint")
+    write_parquet(rows.select(*table.columns, F.explode(failed).alias("check_name")), path, by="check_name")
+    failures = rows.sparkSession.read.schema("check_name string").parquet(path).groupBy("check_name").agg(F.count(F.lit(1)).alias("rows_failed"))
+    every = rows.sparkSession.createDataFrame([(name, label) for label in checks], "table_name string, check_name string")
+    checked = table.select(F.count(F.lit(1))).scalar()
+    return every.join(failures, "check_name", "left").select("table_name", "check_name", checked.alias("rows_checked"), F.coalesce("rows_failed", F.lit(0)).cast("bigint").alias("rows_failed"))
 
 
 def _repeats(name: str, rows: DataFrame, quarantine: str) -> DataFrame:
@@ -60,9 +62,9 @@ def quality_gate(agents: DataFrame, runs: DataFrame, calls: DataFrame, classific
     checked_labels = classifications.distinct().join(known, F.col("agent_id") == F.col("known_agent"), "left")
     label_checks = {"unknown_agent": F.col("known_agent").isNull(), "undeclared_value": reduce(Column.__or__, undeclared)}
     parts = [
-        _checked("runs", checked_runs, run_checks, runs.columns, quarantine),
-        _checked("calls", checked_calls, call_checks, calls.columns, quarantine),
-        _checked("classifications", checked_labels, label_checks, classifications.columns, quarantine),
+        _checked("runs", runs.distinct(), checked_runs, run_checks, quarantine),
+        _checked("calls", calls.distinct(), checked_calls, call_checks, quarantine),
+        _checked("classifications", classifications.distinct(), checked_labels, label_checks, quarantine),
         *(_repeats(name, rows, quarantine) for name, rows in (("agents", agents), ("runs", runs), ("calls", calls))),
     ]
     return reduce(DataFrame.unionByName, parts)

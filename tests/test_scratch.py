@@ -1,20 +1,28 @@
 import os
 
+import pytest
+
+from retainly import session
 from retainly.plans import queries as Q
 from retainly.session import scratch_dir, scratch_scope
 from retainly.sources.io import write_parquet, written
 
 
-def test_stage_tables_end_with_their_scope(spark, data_dir, tmp_path):
+@pytest.fixture
+def own_folder(monkeypatch, tmp_path):
+    """A checkpoint folder that no other job writes to."""
+    monkeypatch.setattr(session, "checkpoint_dir", lambda spark: str(tmp_path / "stages"))
+    return tmp_path / "stages"
+
+
+def test_stage_tables_end_with_their_scope(spark, data_dir, tmp_path, own_folder):
     before = written(spark.range(3), "kept")
-    folder = os.path.dirname(before.inputFiles()[0].removeprefix("file://"))
-    root = os.path.dirname(folder)
-    known = set(os.listdir(root))
+    known = set(os.listdir(own_folder))
     with scratch_scope(spark):
         result = Q.correlation_blocks(spark, f"{data_dir}/sf0.001")
         write_parquet(result, str(tmp_path / "result"))
-        assert len(set(os.listdir(root)) - known) > 3
-    assert set(os.listdir(root)) == known
+        assert len(set(os.listdir(own_folder)) - known) > 3
+    assert set(os.listdir(own_folder)) == known
     assert before.count() == 3 and spark.read.parquet(str(tmp_path / "result")).count() > 0
 
 
