@@ -34,7 +34,7 @@ from retainly.sources.io import written
 SEQUENCE = 4096
 END_ID = 1
 #: Bytes that a worker spends on the ids of words it has met. Beyond them it starts anew.
-REMEMBERED = 96_000_000
+REMEMBERED = 160_000_000
 #: Documents that are tokenized at once.
 TOKENIZED = 250
 #: Sequences packed anew at once, and the steps that the search may take for one filling and for all of them.
