@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from retainly.operators import explain
 from retainly.operators.explain import base_value, forest_leaves, mask_counts, shap_values
 from retainly.operators.features import rebalance, sample_n
 from retainly.operators.models import fit_forest, fit_logistic
@@ -169,6 +170,23 @@ def test_tree_attributions_match_exact_shapley(spark, small_forest, n_background
     np.testing.assert_allclose(table.to_numpy().sum(axis=1), _forest_predict(spark, model, explained) - base, atol=1e-9)
 
 
+def test_tree_attributions_compare_rows_once_per_split(spark, small_forest):
+    """Made-up rows that count how often they are compared with a threshold: once per split, not per leaf and path feature."""
+    model, leaves, x, _ = small_forest
+    compared = 0
+
+    def exceeds(node):
+        nonlocal compared
+        compared += 1
+        return x[:, node.feature] > node.threshold
+
+    for tree in leaves:
+        reached = list(explain._reached(tree, np.zeros(len(x), np.int32), exceeds))
+        # Every row misses nothing on the path to exactly one leaf, the one that it falls in.
+        assert (np.array([missed == 0 for _, missed in reached]).sum(0) == 1).all()
+    assert compared == sum(tree.splits for tree in leaves)
+
+
 def test_forest_ranks_the_deciding_feature_first(spark):
     rng = np.random.default_rng(11)
     n = 300
