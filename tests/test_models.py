@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from retainly.operators import explain
 from retainly.operators.explain import base_value, forest_leaves, mask_counts, shap_values
 from retainly.operators.features import rebalance, sample_n
-from retainly.operators.models import fit_forest, fit_logistic
+from retainly.operators.models import fit_forest, fit_logistic, model_partitions
 from retainly.operators.stats import correlation_matrix, mann_whitney
 
 
@@ -301,3 +301,8 @@ def test_correlations_of_thousands_of_features_match_numpy(spark):
     used = np.flatnonzero(x.any(0))
     assert len(got) == len(used) ** 2
     assert np.allclose(got["correlation"].to_numpy().reshape(len(used), -1), np.corrcoef(x[:, used].T), atol=1e-10)
+
+
+def test_model_inputs_have_one_partition_per_core_at_most():
+    assert model_partitions(100, 40, cores=12) == 1
+    assert model_partitions(2_000_000, 200, cores=12) == 12
