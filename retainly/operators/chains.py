@@ -28,7 +28,10 @@ def call_chain_roots(calls: DataFrame) -> DataFrame:
     named = nodes.where("parent_agent_tool_id IS NOT NULL").select(F.col("parent_agent_tool_id").alias("id")).distinct()
     ids = named.join(nodes.select(F.col("agent_tool_id").alias("id")), "id", "left_semi")
     parents = ids.select(F.col("id").alias("parent_agent_tool_id"), F.lit(True).alias("linked"))
-    state = nodes.join(parents, "parent_agent_tool_id", "left").join(ids.select(F.col("id").alias("agent_tool_id"), F.lit(True).alias("is_parent")), "agent_tool_id", "left")
+    # Most calls have no parent. Joined by it, they would all meet in one task.
+    nested = nodes.where("parent_agent_tool_id IS NOT NULL").join(parents, "parent_agent_tool_id", "left").select(*nodes.columns, "linked")
+    state = nested.unionByName(nodes.where("parent_agent_tool_id IS NULL").withColumn("linked", F.lit(False)))
+    state = state.join(ids.select(F.col("id").alias("agent_tool_id"), F.lit(True).alias("is_parent")), "agent_tool_id", "left")
     linked = F.coalesce("linked", F.lit(False))
     state = written(
         state.select(

@@ -1,6 +1,8 @@
 """Pointer-jumping chain resolution checked against a plain walk on made-up parent links."""
 
+from retainly.operators import chains
 from retainly.operators.chains import call_chain_roots
+from retainly.sources.io import written
 
 
 def _walk(parent: dict) -> dict:
@@ -39,3 +41,18 @@ def test_chain_roots_match_a_plain_walk(spark):
     assert got["c40"] == ("c0", 40, 41)
     assert got["into"] == (None, None, None)
     assert got["orphan_child"] == ("orphan", 1, 2)
+
+
+def test_calls_without_a_parent_are_not_joined_by_it(spark, monkeypatch):
+    plans = {}
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(chains, "written", kept)
+    # Made-up calls: one nested call among many roots.
+    calls = spark.createDataFrame([("a", None), ("b", "a"), *((f"r{i}", None) for i in range(20))], "agent_tool_id string, parent_agent_tool_id string")
+    found = {r.agent_tool_id: (r.root_agent_tool_id, r.depth, r.chain_size) for r in chains.call_chain_roots(calls).collect()}
+    assert found["b"] == ("a", 1, 2) and found["r7"] == ("r7", 0, 1) and len(found) == 22
+    assert "isnull(parent_agent_tool_id" in plans["chain_links"]
