@@ -17,7 +17,7 @@ AGENT_KEY = "agent_id"
 
 def tool_baskets(cohort: DataFrame, runs: DataFrame, calls: DataFrame) -> DataFrame:
     """(agent_id, success_segment, tools): the distinct tools of each run of a cohort agent."""
-    used = tool_calls(calls).groupBy("run_id").agg(F.array_sort(F.collect_set("call_name")).alias("tools"))
+    used = tool_calls(calls, "run_id").groupBy("run_id").agg(F.array_sort(F.collect_set("call_name")).alias("tools"))
     owners = unique_rows(runs, "run_id", AGENT_KEY).join(cohort.select(AGENT_KEY, "success_segment"), AGENT_KEY)
     return used.join(owners, "run_id").select(AGENT_KEY, "success_segment", "tools")
 
