@@ -5,6 +5,9 @@ its ancestor's ancestor, so chains of length L resolve in about log2(L) rounds o
 each. A round in which nothing resolves proves the remaining calls sit on or lead into a
 loop. Only calls that some other call names as its parent can be jumped to, so each round
 joins the calls still open with those few, not with the whole table.
+
+Joins with a row per call are merge joins by hint: ids are a small part of the exports' bytes, so
+Spark may take millions of them for a table small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ def call_chain_roots(calls: DataFrame) -> DataFrame:
     """
     nodes = unique_rows(calls, "agent_tool_id", "parent_agent_tool_id")
     named = nodes.where("parent_agent_tool_id IS NOT NULL").select(F.col("parent_agent_tool_id").alias("id")).distinct()
-    ids = named.join(nodes.select(F.col("agent_tool_id").alias("id")), "id", "left_semi")
+    ids = named.join(nodes.select(F.col("agent_tool_id").alias("id")).hint("merge"), "id", "left_semi")
     parents = ids.select(F.col("id").alias("parent_agent_tool_id"), F.lit(True).alias("linked"))
     # Most calls have no parent. Joined by it, they would all meet in one task.
     nested = nodes.where("parent_agent_tool_id IS NOT NULL").join(parents, "parent_agent_tool_id", "left").select(*nodes.columns, "linked")
@@ -81,10 +84,10 @@ def chain_success(cohort: DataFrame, calls: DataFrame, chains: DataFrame) -> Dat
     """
     linked = chains.where("root_agent_tool_id IS NOT NULL").select("agent_tool_id", "root_agent_tool_id", "depth")
     success = F.coalesce(F.lower(F.trim("is_success")) == "true", F.lit(False)).alias("success")
-    outcomes = unique_rows(calls, "agent_tool_id", "invocation_order", "is_success").join(linked, "agent_tool_id")
+    outcomes = unique_rows(calls, "agent_tool_id", "invocation_order", "is_success").join(linked.hint("merge"), "agent_tool_id")
     last = outcomes.groupBy(F.col("root_agent_tool_id").alias("agent_tool_id")).agg(F.max(F.struct("depth", "invocation_order", "agent_tool_id", success)).alias("last"))
     roots = unique_rows(calls, "agent_tool_id", "agent_id", "call_type", "call_name").where("call_type = 'tool' AND trim(call_name) != ''")
-    per_agent = roots.join(last, "agent_tool_id").groupBy("agent_id", "call_name").agg(F.count(F.lit(1)).alias("n"), F.count_if("last.success").alias("good"))
+    per_agent = roots.join(last.hint("merge"), "agent_tool_id").groupBy("agent_id", "call_name").agg(F.count(F.lit(1)).alias("n"), F.count_if("last.success").alias("good"))
     counts = per_agent.join(cohort.select("agent_id", "success_segment"), "agent_id").groupBy("call_name", "success_segment")
     out = counts.agg(F.sum("n").alias("root_calls"), F.sum("good").alias("successful_chains"))
     return out.withColumn("success_share", F.col("successful_chains") / F.col("root_calls"))

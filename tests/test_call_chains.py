@@ -56,3 +56,13 @@ def test_calls_without_a_parent_are_not_joined_by_it(spark, monkeypatch):
     found = {r.agent_tool_id: (r.root_agent_tool_id, r.depth, r.chain_size) for r in chains.call_chain_roots(calls).collect()}
     assert found["b"] == ("a", 1, 2) and found["r7"] == ("r7", 0, 1) and len(found) == 22
     assert "isnull(parent_agent_tool_id" in plans["chain_links"]
+
+
+def test_outcomes_are_not_broadcast(spark):
+    # Made-up calls: a failed root whose retry succeeds.
+    rows = [("a", None, "x", "tool", "search", 1, "false"), ("b", "a", "x", "tool", "search", 2, "true")]
+    calls = spark.createDataFrame(rows, "agent_tool_id string, parent_agent_tool_id string, agent_id string, call_type string, call_name string, invocation_order int, is_success string")
+    cohort = spark.createDataFrame([("x", "success")], "agent_id string, success_segment string")
+    shares = chains.chain_success(cohort, calls, call_chain_roots(calls))
+    assert [(r.root_calls, r.successful_chains) for r in shares.collect()] == [(1, 1)]
+    assert shares._jdf.queryExecution().optimizedPlan().toString().count("strategy=merge") == 2
