@@ -69,7 +69,7 @@ def call_chain_roots(calls: DataFrame) -> DataFrame:
 
 def depth_profile(cohort: DataFrame, calls: DataFrame, chains: DataFrame) -> DataFrame:
     """Calls per segment, chain depth and attempt number, with their agents and share of the segment."""
-    own = unique_rows(calls, "agent_tool_id", "agent_id", "call_attempt_number").join(chains.select("agent_tool_id", "depth"), "agent_tool_id")
+    own = unique_rows(calls, "agent_tool_id", "agent_id", "call_attempt_number").join(chains.select("agent_tool_id", "depth").hint("merge"), "agent_tool_id")
     keys = ["depth", "call_attempt_number"]
     per_agent = own.groupBy("agent_id", *keys).agg(F.count(F.lit(1)).alias("n")).join(cohort.select("agent_id", "success_segment"), "agent_id")
     counts = per_agent.groupBy("success_segment", *keys).agg(F.sum("n").alias("calls"), F.count(F.lit(1)).alias("agents"))

@@ -66,3 +66,12 @@ def test_outcomes_are_not_broadcast(spark):
     shares = chains.chain_success(cohort, calls, call_chain_roots(calls))
     assert [(r.root_calls, r.successful_chains) for r in shares.collect()] == [(1, 1)]
     assert shares._jdf.queryExecution().optimizedPlan().toString().count("strategy=merge") == 2
+
+
+def test_calls_are_never_broadcast(spark):
+    # Made-up calls: a root, its retry and a root of its own.
+    calls = spark.createDataFrame([("a", None, "x", 1), ("b", "a", "x", 2), ("c", None, "x", 1)], "agent_tool_id string, parent_agent_tool_id string, agent_id string, call_attempt_number int")
+    cohort = spark.createDataFrame([("x", "success")], "agent_id string, success_segment string")
+    profile = chains.depth_profile(cohort, calls, call_chain_roots(calls))
+    assert {(r.depth, r.call_attempt_number): r.calls for r in profile.collect()} == {(0, 1): 2, (1, 2): 1}
+    assert "strategy=merge" in profile._jdf.queryExecution().optimizedPlan().toString()
