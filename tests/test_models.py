@@ -187,6 +187,19 @@ def test_tree_attributions_compare_rows_once_per_split(spark, small_forest):
     assert compared == sum(tree.splits for tree in leaves)
 
 
+def test_background_rows_are_counted_once_per_subtree(small_forest):
+    """Made-up rows are counted in whole subtrees, not leaf by leaf, and every leaf still gets its own counts."""
+    _, leaves, x, _ = small_forest
+    columns = np.ascontiguousarray(x.T)
+    for tree in leaves:
+        tally = explain._tally(columns, tree)
+        subtrees = list(explain._reached(tree, np.zeros(0, np.int32), lambda node: np.zeros(0, bool), explain.LOOKUP_SPLITS))
+        assert tally.sum() == len(x) * len(subtrees) and len(subtrees) <= (tree.splits + 1) / 2
+        counts = explain._leaf_counts(tree, tally)
+        for leaf, missed in explain._reached(tree, np.zeros(len(x), np.int32), lambda node: columns[node.feature] > node.threshold):
+            np.testing.assert_array_equal(counts[leaf.first : leaf.first + leaf.cells], np.bincount(missed, minlength=leaf.cells))
+
+
 def test_forest_ranks_the_deciding_feature_first(spark):
     rng = np.random.default_rng(11)
     n = 300
