@@ -3,6 +3,7 @@
 import pytest
 
 from retainly.operators import explain
+from retainly.plans import analysis
 from retainly.plans import queries as Q
 
 
@@ -45,9 +46,11 @@ def test_top_tools_sum_the_calls_once(spark, data_dir):
 def test_attribution_summaries_do_not_deal_agents_by_feature(spark):
     """A feature's rows of all (made-up) agents do not meet in one task, however large Spark takes the tables to be."""
     shap = spark.range(40).selectExpr("CAST(id AS STRING) AS agent_id", "CONCAT('f', id % 2) AS feature", "CAST(id % 2 * id AS DOUBLE) AS value", "id / 10D AS shap")
+    features = shap.select("feature").distinct()
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert plan(explain.shap_by_binary_value(shap)).count("BroadcastHashJoin") == 1
+        assert plan(analysis.shap_by_quartile(shap, "disjoint", features)).count("BroadcastHashJoin") == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
