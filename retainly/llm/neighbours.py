@@ -3,8 +3,10 @@
 Each curve turns the vectors by its own random rotation, shifts them and orders them along a
 Hilbert curve through a few of the turned dimensions. Vectors that are near each other stand near
 each other in most of these orders. An order is cut into blocks of near-equal size, and a query is
-compared with all vectors of its own block and of some blocks on both sides. What the curves find
-is merged, and the scores are those of the original vectors.
+compared with all vectors of its own block and of some blocks on both sides. Queries that follow
+each other in an order form a group: a task holds them, lets the vectors of their blocks pass by and
+keeps the best, so a query has one short answer per curve, however many blocks it visits. What the
+curves find is merged, and the scores are those of the original vectors.
 
 How many blocks a query visits is measured, not guessed: for a sample of the queries the true
 neighbours are found by comparison with every row, and the window grows until the curves together
@@ -30,6 +32,8 @@ CURVES = 3
 DIMS, BITS = 8, 6
 #: Vectors in a block. Tables with more than MOST_BLOCKS blocks get larger ones, so that the cuts stay small.
 BLOCK, MOST_BLOCKS = 4096, 65_536
+#: Queries in a group, which a task holds together.
+GROUP = 4096
 #: Share of the sampled queries' true neighbours that the windows must reach.
 RECALL = 0.95
 #: Vectors from which scales are fitted, and queries by which the window is measured.
@@ -83,13 +87,15 @@ class Curves:
     turns: np.ndarray  # width + 1 entries to DIMS coordinates of each curve
     low: np.ndarray
     span: np.ndarray
-    cuts: list[np.ndarray]
+    cuts: list[np.ndarray]  # keys at which blocks begin, but for the first
+    groups: list[np.ndarray]  # the same for groups of queries
+    window: int = 0  # blocks that a query visits on each side of its own
 
     @classmethod
     def fitted(cls, x: np.ndarray, longest: float, curves: int) -> Curves:
         random, width = np.random.default_rng(SEED), x.shape[1]
         turns = np.concatenate([np.linalg.qr(random.standard_normal((width + 1, min(DIMS, width + 1))))[0] for _ in range(curves)], axis=1)
-        found = cls(width, longest, turns, np.zeros(turns.shape[1]), np.ones(turns.shape[1]), [np.zeros(0, np.int64)] * curves)
+        found = cls(width, longest, turns, np.zeros(turns.shape[1]), np.ones(turns.shape[1]), *[[np.zeros(0, np.int64)] * curves] * 2)
         at = found._lifted(x, False) @ turns
         middle, deviation = np.median(at, 0), at.std(0) + 1e-9
         found.low, found.span = middle - deviation * (4 + random.random(len(middle))), 9 * deviation
@@ -108,7 +114,41 @@ class Curves:
         return np.column_stack(places)
 
     def blocks(self, x: np.ndarray, ties: np.ndarray, query: bool = False) -> np.ndarray:
-        return np.column_stack([np.searchsorted(cuts, keys, "right") for cuts, keys in zip(self.cuts, self.keys(x, ties, query).T)]).astype(np.int32)
+        return _parts(self.cuts, self.keys(x, ties, query))
+
+    def met(self, x: np.ndarray, ties: np.ndarray, query: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per vector and curve its block, and the first and last group that it goes to.
+
+        A query goes to its own group, any other vector to all groups with a query that may visit its block.
+        """
+        keys = self.keys(x, ties, query)
+        blocks = _parts(self.cuts, keys)
+        if query:
+            own = _parts(self.groups, keys)
+            return blocks, own, own
+        # A group's queries are in the blocks from the one where it begins to the one where the next begins.
+        begins = [np.searchsorted(cuts, groups, "right") for cuts, groups in zip(self.cuts, self.groups)]
+        first = [np.searchsorted(begin + self.window, block, "left") for begin, block in zip(begins, blocks.T)]
+        last = [np.searchsorted(begin - self.window, block, "right") for begin, block in zip(begins, blocks.T)]
+        return blocks, np.column_stack(first).astype(np.int32), np.column_stack(last).astype(np.int32)
+
+
+def _parts(cuts: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """Which part of each order the keys are in."""
+    return np.column_stack([np.searchsorted(cut, key, "right") for cut, key in zip(cuts, keys.T)]).astype(np.int32)
+
+
+def _cuts(vectors: DataFrame, curves: Curves, parts: int, query: bool) -> list[np.ndarray]:
+    """Keys that cut each curve's order of the vectors into parts of near-equal size."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = curves.keys(_matrix(batch.column(0), curves.width), batch.column(1).to_numpy(), query)
+            yield pa.RecordBatch.from_arrays([pa.array(np.tile(np.arange(CURVES, dtype=np.int32), len(found))), pa.array(found.ravel())], ["curve", "key"])
+
+    places = vectors.select("embedding", "tie").mapInArrow(keys, "curve int, key long")
+    cuts = places.groupBy("curve").agg(F.percentile_approx("key", [i / parts for i in range(1, parts)], max(10_000, 20 * parts)).alias("cuts"))
+    return [np.unique(row.cuts) for row in cuts.orderBy("curve").collect()]
 
 
 def _best(queries: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,33 +197,58 @@ def _window(rows: DataFrame, queries: DataFrame, curves: Curves, k: int) -> int:
     return int(away[min(int(np.ceil(RECALL * len(away))), len(away)) - 1]) if len(away) else 0
 
 
-def _search(width: int, k: int):
+def _search(width: int, k: int, window: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Best k of a block for each query that visits it; a block's vectors come before its queries."""
-        place, held, ids, x = None, [], None, None
+        """Best k for each query among the vectors of the blocks that it visits.
+
+        The queries of a group come before its vectors, both in the order of their blocks.
+        """
+        place, held, group = None, [], None
         for batch in batches:
-            curve, block, query = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            cuts = np.flatnonzero((np.diff(curve) != 0) | (np.diff(block) != 0) | (query[1:] != query[:-1])) + 1
+            curve, number, vector, block = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
+            cuts = np.flatnonzero((np.diff(curve) != 0) | (np.diff(number) != 0) | (vector[1:] != vector[:-1])) + 1
             for begin, end in zip([0, *cuts], [*cuts, len(batch)]):
                 if begin == end:
                     continue
-                if (curve[begin], block[begin]) != place:
-                    place, held, x = (curve[begin], block[begin]), [], None
-                names, vectors = batch.column(3).to_numpy()[begin:end], _matrix(batch.column(4).slice(begin, end - begin), width)
-                if not query[begin]:
-                    held.append((names, vectors))
-                    continue
-                if x is None:
-                    ids, x = (np.concatenate(part) for part in zip(*held)) if held else (np.zeros(0, np.int64), np.zeros((0, width)))
-                    held = []
-                for start in range(0, len(names), 512):
-                    best, scores = _best(vectors[start : start + 512], x, ids, k)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names[start : start + 512], best.shape[1])), pa.array(ids[best].ravel()), pa.array(scores.ravel())], ["query", "vec_id", "score"])
+                if (curve[begin], number[begin]) != place:
+                    if group:
+                        yield group.answers()
+                    place, held, group = (curve[begin], number[begin]), [], None
+                part = block[begin:end], batch.column(4).to_numpy()[begin:end], _matrix(batch.column(5).slice(begin, end - begin), width)
+                if not vector[begin]:
+                    held.append(part)
+                elif held or group:
+                    group, held = group or Group(*map(np.concatenate, zip(*held)), k), []
+                    group.compare(*part, window)
+        if group:
+            yield group.answers()
 
     return search
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, block: int = BLOCK) -> DataFrame:
+class Group:
+    """Queries in the order of their blocks, with the best k vectors that each has met."""
+
+    def __init__(self, blocks: np.ndarray, names: np.ndarray, queries: np.ndarray, k: int):
+        self.blocks, self.names, self.queries, self.k = blocks, names, queries, k
+        self.ids, self.scores = np.zeros((len(names), k), np.int64), np.full((len(names), k), -np.inf)
+
+    def compare(self, blocks: np.ndarray, ids: np.ndarray, x: np.ndarray, window: int) -> None:
+        """Vectors in the order of their blocks pass by the queries that visit one of these."""
+        first, last = np.searchsorted(self.blocks, [blocks[0] - window, blocks[-1] + window + 1])
+        for start in range(first, last, 256):
+            some = slice(start, min(start + 256, last))
+            best, scores = _best(self.queries[some], x, ids, self.k)
+            met, scores = np.column_stack((self.ids[some], ids[best])), np.column_stack((self.scores[some], scores))
+            order = np.lexsort((met, -scores), axis=1)[:, : self.k]
+            self.ids[some], self.scores[some] = np.take_along_axis(met, order, 1), np.take_along_axis(scores, order, 1)
+
+    def answers(self) -> pa.RecordBatch:
+        found = self.scores > -np.inf
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(self.names, found.sum(1))), pa.array(self.ids[found]), pa.array(self.scores[found])], ["query", "vec_id", "score"])
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, block: int = BLOCK, group: int = GROUP) -> DataFrame:
     """(query_id, rank, vec_id, score): the k rows with the largest inner product for each query row.
 
     is_query marks the queries among vectors (vec_id, embedding). Every row but the query's own is
@@ -215,40 +280,35 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, b
 
     sample = rows.select("embedding", "tie").orderBy("tie").limit(FITTED).toArrow()
     curves = Curves.fitted(_matrix(sample["embedding"], width), norm, CURVES)
-    count, window = min(total // block, MOST_BLOCKS), 0
+    count, groups = min(total // block, MOST_BLOCKS), min(-(-asking.count() // group), MOST_BLOCKS)
     if count > 1:
-
-        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = curves.keys(_matrix(batch.column(0), width), batch.column(1).to_numpy())
-                yield pa.RecordBatch.from_arrays([pa.array(np.tile(np.arange(CURVES, dtype=np.int32), len(found))), pa.array(found.ravel())], ["curve", "key"])
-
-        places = candidates.select("embedding", "tie").mapInArrow(keys, "curve int, key long")
-        cuts = places.groupBy("curve").agg(F.percentile_approx("key", [i / count for i in range(1, count)], max(10_000, 20 * count)).alias("cuts"))
-        curves.cuts = [np.unique(row.cuts) for row in cuts.orderBy("curve").collect()]
-        window = _window(candidates, asking, curves, k)
+        curves.cuts = _cuts(candidates, curves, count, False)
+        curves.window = _window(candidates, asking, curves, k)
+    if groups > 1:
+        curves.groups = _cuts(asking, curves, groups, True)
 
     def dealt(query: bool):
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                blocks = curves.blocks(_matrix(batch.column(1), width), batch.column(2).to_numpy(), query)
-                lists = pa.ListArray.from_arrays(np.arange(0, blocks.size + 1, CURVES, dtype=np.int32), blocks.ravel())
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["vec_id", "embedding", "blocks"])
+                met = curves.met(_matrix(batch.column(1), width), batch.column(2).to_numpy(), query)
+                lists = [pa.ListArray.from_arrays(np.arange(0, part.size + 1, CURVES, dtype=np.int32), part.ravel()) for part in met]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["vec_id", "embedding", "block", "first", "last"])
 
         return deal
 
     kind = rows.schema["embedding"].dataType.simpleString()
-    last = F.element_at(F.lit([len(cuts) for cuts in curves.cuts]), F.col("curve") + 1)
-    blocks = F.col("blocks") if count > 1 else F.slice("blocks", 1, 1)  # a table of one block needs one order only
+    places = F.arrays_zip("block", "first", "last")
+    places = places if count > 1 else F.slice(places, 1, 1)  # a table of one block needs one order only
     parts = [
-        source.select("vec_id", "embedding", "tie").mapInArrow(dealt(query), f"vec_id long, embedding {kind}, blocks array<int>").select("vec_id", "embedding", F.posexplode(blocks).alias("curve", "block"), F.lit(query).alias("query"))
+        source.select("vec_id", "embedding", "tie")
+        .mapInArrow(dealt(query), f"vec_id long, embedding {kind}, block array<int>, first array<int>, last array<int>")
+        .select("vec_id", "embedding", F.posexplode(places).alias("curve", "at"), F.lit(not query).alias("vector"))
         for source, query in ((candidates, False), (asking, True))
     ]
-    visits = F.explode(F.sequence(F.greatest(F.col("block") - window, F.lit(0)), F.least(F.col("block") + window, last)))
-    parts[1] = parts[1].withColumn("block", visits)
-    order = ["curve", "block", "query"]
-    met = parts[0].unionByName(parts[1]).repartition("curve", "block").sortWithinPartitions(*order).select(*order, "vec_id", "embedding")
-    found = met.mapInArrow(_search(width, k + 1), "query long, vec_id long, score double").repartition("query").groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+    order = ["curve", "group", "vector", "block"]
+    met = parts[0].unionByName(parts[1]).select("curve", F.explode(F.sequence("at.first", "at.last")).alias("group"), "vector", "at.block", "vec_id", "embedding")
+    met = met.repartition("curve", "group").sortWithinPartitions(*order)
+    found = met.mapInArrow(_search(width, k + 1, curves.window), "query long, vec_id long, score double").repartition("query").groupBy("query", "vec_id").agg(F.max("score").alias("score"))
     best = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))).where(F.col("rank") <= k + 1)
     answers = best.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("near"))
     questions = asked.join(leaders, same).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("query").alias("query"))

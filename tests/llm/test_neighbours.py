@@ -1,9 +1,10 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from retainly.llm.neighbours import hilbert_places, nearest_vectors
+from retainly.llm.neighbours import _search, hilbert_places, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, query long, tie string, rank string"
 
@@ -61,6 +62,29 @@ def test_windows_reach_the_neighbours(spark):
         assert all(abs(score - float(np.float32(x[q]).astype(float) @ np.float32(x[i]).astype(float))) < 1e-9 for q in list(found)[:20] for i, score in found[q])
 
 
+def test_a_query_has_one_answer_for_all_blocks_it_visits():
+    x = np.random.default_rng(4).standard_normal((900, 5))
+    blocks = np.arange(900) // 100
+    asked = np.arange(0, 900, 30)
+
+    def batch(vector, rows):
+        columns = [np.zeros(len(rows), np.int32), np.zeros(len(rows), np.int32), np.full(len(rows), vector), blocks[rows], rows]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(list(x[rows]))], ["curve", "group", "vector", "block", "vec_id", "embedding"])
+
+    batches = [batch(False, asked), *(batch(True, np.flatnonzero(blocks == b)) for b in range(9))]
+    found = pa.Table.from_batches(_search(5, 7, 2)(iter(batches))).to_pydict()
+    assert len(found["query"]) == 7 * len(asked)
+    for i, q in enumerate(asked):
+        near = np.flatnonzero(abs(blocks - blocks[q]) <= 2)
+        assert found["vec_id"][7 * i : 7 * i + 7] == list(near[np.argsort(-(x[near] @ x[q]))[:7]])
+
+
+def test_groups_of_queries_find_the_same(spark):
+    x = np.random.default_rng(8).standard_normal((3000, 3)) @ np.random.default_rng(9).standard_normal((3, 16))
+    whole, cut = (answers(nearest_vectors(table(spark, x), F.col("vec_id") % 5 == 0, block=2000, group=size)) for size in (600, 70))
+    assert whole == cut == brute(x, range(3000), np.arange(3000) % 5 == 0, 20)
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     vectors = [None, [nan, 1], [inf, 1], [None, 1], [0, 0], [], [1, 2], [1, 2], [3], [-1, -2]]
